@@ -1,0 +1,24 @@
+"""Small helpers for building and stacking DataFrames."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], label: str = "dataset") -> DataFrame:
+    """Like ``union_all``, with a first column ``label`` that names the frame each row came from."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
