@@ -1,5 +1,6 @@
 """Forecasting each drug's weekly fills."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,9 @@ def demand_forecast(claims: DataFrame, as_of: date, weeks: int = 4) -> DataFrame
     """Forecast the ``weeks`` from ``as_of`` on from earlier claims, next to the fills that really came.
 
     Most drugs are filled so rarely that a month's count is mainly noise, while a few are seasonal. So the
-    forecast starts from the long-run weekly rate, and follows the last month's level and trend only as far
-    as they exceed the noise of a Poisson count.
+    weekly rate starts from the long run, and follows the last month's level and trend only as far as they
+    exceed the noise of a Poisson count. The forecast is the median count at that rate: a volume that will
+    be reached at least as often as not, and the one with the least absolute error.
     """
     week = F.col("week")
     weekly, history = materialize_observing(
@@ -54,14 +56,20 @@ def demand_forecast(claims: DataFrame, as_of: date, weeks: int = 4) -> DataFrame
 
     weeks_since_level = F.col("ahead") + (_RECENT_WEEKS + 1) / 2
     damped_weeks = (1 - F.pow(_WEEKLY_TREND_DAMPING, weeks_since_level)) / (1 / _WEEKLY_TREND_DAMPING - 1)
+    rate = F.col("level") + damped_weeks * F.col("trend")
     return drugs.select("*", F.posexplode("actuals").alias("ahead", "actual_fills")).select(
         "ndc",
         F.date_add(F.lit(as_of), 7 * F.col("ahead")).alias("week_start"),
-        F.greatest(F.col("level") + damped_weeks * F.col("trend"), F.lit(0.0)).alias("forecast_fills"),
+        _poisson_median(rate).alias("forecast_fills"),
         "actual_fills",
     )
 
 
+def _poisson_median(rate: Column) -> Column:
+    """The usual closed approximation (Choi, 1994)."""
+    return F.when(rate > math.log(2), F.floor(rate + 1 / 3 - 0.02 / rate)).otherwise(0.0)
+
+
 def _beyond_noise(difference: Column, variance: Column) -> Column:
     share = 1 - F.try_divide(_NOISE_MULTIPLE * variance, difference * difference)
     return difference * F.greatest(share, F.lit(0.0))

@@ -45,25 +45,24 @@ def pharmacy_segments(
 ) -> DataFrame:
     """The profiles of pharmacies with at least ``min_fills``, each with a ``segment`` from k-means.
 
-    Features are standardized. K-means can settle in a poor optimum, so the best of several starts is kept.
+    Features are standardized, and constant ones left out. K-means can settle in a poor optimum, so the
+    best of several starts is kept.
     """
     features = {"volume": F.log("fills"), "reverts": F.col("revert_rate"), "price": F.log("price_level")}
     profiles, moments = materialize_observing(
         pharmacy_profiles(claims, reverts).where(F.col("fills") >= min_fills),
         "pharmacy-profiles",
-        pharmacies=F.count("*"),
         **{f"{name}_mean": F.avg(value) for name, value in features.items()},
         **{f"{name}_spread": F.stddev_pop(value) for name, value in features.items()},
     )
-    if not moments["pharmacies"]:
-        return profiles.withColumn("segment", F.lit(0))
-
     standardized = [
-        (value - moments[f"{name}_mean"]) / spread
-        if (spread := moments[f"{name}_spread"]) > _NEGLIGIBLE_SPREAD
-        else F.lit(0.0)
+        (value - moments[f"{name}_mean"]) / moments[f"{name}_spread"]
         for name, value in features.items()
+        if (moments[f"{name}_spread"] or 0) > _NEGLIGIBLE_SPREAD
     ]
+    if not standardized:
+        return profiles.withColumn("segment", F.lit(0))
+
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     models = map_concurrently(
         claims.sparkSession,

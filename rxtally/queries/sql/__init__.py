@@ -8,23 +8,28 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 
-def statements() -> dict[str, str]:
-    """A self-contained statement for each query that has one, by query name."""
-    folder = resources.files(__name__)
-    shared = _read(folder / "shared")
-    return {name: _with_shared(select, shared) for name, select in _read(folder).items()}
+def selects() -> dict[str, str]:
+    """The statement of each query that has one, by query name, as it stands in its file."""
+    return _read(resources.files(__name__))
 
 
-def _read(folder: Traversable) -> dict[str, str]:
-    files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+def statements() -> dict[str, str]:
+    """The same, made self-contained."""
+    return {name: with_shared(select) for name, select in selects().items()}
 
 
-def _with_shared(select: str, shared: dict[str, str]) -> str:
+def with_shared(select: str) -> str:
+    """Put the definitions of the shared relations that a statement uses in front of it."""
+    shared = _read(resources.files(__name__) / "shared")
     definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _needed(select, shared))
     return f"WITH {definitions}\nSELECT * FROM (\n{select})" if definitions else select
 
 
+def _read(folder: Traversable) -> dict[str, str]:
+    files = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
+
+
 def _needed(select: str, shared: dict[str, str]) -> list[str]:
     """The shared relations that a statement mentions, each after those that it builds on."""
     mentioned = [word for word in re.findall(r"\w+", select) if word in shared]

@@ -11,7 +11,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these settings. They keep streaming state off the heap and let hot keys be split.
-_DEFAULTS = {
+DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +24,7 @@ _DEFAULTS = {
 def start_session(app_name: str = "rxtally") -> SparkSession:
     """Get or create a session, filling in the defaults that the cluster's own settings leave open."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in _DEFAULTS.items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -19,6 +19,9 @@ from rxtally.sources.records import STANDARD, Load, ReadOptions, parse_files
 from rxtally.storage import filesystem
 from rxtally.storage.scratch import scratch_folder
 
+# By default a file stream silently skips a file whose modification time is a week behind the newest.
+REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
+
 _FILES = StructType([StructField("file_path", TEXT), StructField("body", TEXT)])
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -85,23 +88,24 @@ class Folders:
     def load(self, dataset: Dataset) -> Load:
         """Parses at once: only then is it known which listed files the scan passed over."""
         files, listed = self._scan(dataset)
-        records = parse_files(files, dataset, self.options).stored().records
-        passed_over = listed.join(records.select("file_path").distinct(), "file_path", "left_anti").select(
-            "file_path",
-            F.lit("unreadable").alias("status"),
-            F.lit("the file is empty or could not be opened").alias("problem"),
-        )
-        return Load(dataset, union_all([records, passed_over]), is_stored=True)
+        return parse_files(files, dataset, self.options).stored().accounting_for(listed)
+
+    def listed(self, dataset: Dataset) -> DataFrame:
+        """The ``file_path`` of every input file there is now, whether or not it can be read."""
+        return self._scan(dataset)[1]
 
     def stream(self, dataset: Dataset) -> DataFrame:
-        """The input files as they land. Spark's file streams do not see empty files or ``_`` names."""
+        """The input files as they land, however old they look.
+
+        The folders must exist. Spark's file streams pass over files that are empty, cannot be opened or
+        have a name that starts with ``_``; compare with ``listed`` to find them.
+        """
         folders = self._qualified_folders(dataset)
+        if not folders:
+            raise ValueError(f"no folder was given for {dataset.name}")
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        scans = [
-            reader.options(**_listing_options(dataset)).load(filesystem.escape_glob(folder))
-            for folder in folders
-        ]
-        return union_all(_as_text(scan, [folder], dataset) for scan, folder in zip(scans, folders))
+        reader = reader.options(**_scan_options(dataset), **REMEMBER_ALL_FILES)
+        return union_all(_as_text(reader.load(filesystem.escape_glob(path)), path, dataset) for path in folders)
 
     def _qualified_folders(self, dataset: Dataset) -> list[str]:
         folders = self.folders.get(dataset.name, [])
@@ -114,7 +118,7 @@ class Folders:
             if not filesystem.exists(self.spark, folder):
                 continue
             scan = self._read_binary(folder, dataset)
-            files.append(_as_text(scan, [folder], dataset))
+            files.append(_as_text(scan, folder, dataset))
             listed += [_plain_path(uri) for uri in scan.inputFiles()]
             if hidden := filesystem.find_files(self.spark, folder, f"_*.{dataset.file_format}"):
                 files.append(self._read_hidden(folder, hidden, dataset))
@@ -124,8 +128,7 @@ class Folders:
         return union_all(files), paths.where(inputs)
 
     def _read_binary(self, folder: str, dataset: Dataset) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(**_listing_options(dataset))
-        return reader.load(filesystem.escape_glob(folder), ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        return self.spark.read.load(filesystem.escape_glob(folder), "binaryFile", **_scan_options(dataset))
 
     def _read_hidden(self, folder: str, paths: Sequence[str], dataset: Dataset) -> DataFrame:
         """Spark never reads a name that starts with ``_``, so such files are read from renamed copies."""
@@ -133,7 +136,7 @@ class Folders:
         for path in paths:
             filesystem.copy(self.spark, path, f"{copies}/copy{path.rpartition('/')[2]}")
         original = F.replace("file_path", F.lit(f"{copies}/copy"), F.lit(f"{folder}/"))
-        return _as_text(self._read_binary(copies, dataset), [copies], dataset).withColumn("file_path", original)
+        return _as_text(self._read_binary(copies, dataset), copies, dataset).withColumn("file_path", original)
 
 
 def spread_over_cores(files: DataFrame) -> DataFrame:
@@ -142,13 +145,18 @@ def spread_over_cores(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
 
-def _listing_options(dataset: Dataset) -> dict[str, str]:
+def _scan_options(dataset: Dataset) -> dict[str, str]:
     """The recursive lookup keeps a subfolder named ``key=value`` from being taken for a partition."""
-    return {"pathGlobFilter": f"*.{dataset.file_format}", "recursiveFileLookup": "true"}
+    return {
+        "pathGlobFilter": f"*.{dataset.file_format}",
+        "recursiveFileLookup": "true",
+        "ignoreCorruptFiles": "true",
+        "ignoreMissingFiles": "true",
+    }
 
 
-def _as_text(scan: DataFrame, folders: Sequence[str], dataset: Dataset) -> DataFrame:
-    return scan.where(is_input_file(F.col("path"), folders, dataset)).select(
+def _as_text(scan: DataFrame, folder: str, dataset: Dataset) -> DataFrame:
+    return scan.where(is_input_file(F.col("path"), [folder], dataset)).select(
         F.col("path").alias("file_path"), F.try_validate_utf8(F.col("content").cast("string")).alias("body")
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rxtally.datasets import NUMBER, TIME, Dataset, Field
 from rxtally.functions.conversion import strip_leading_zeros, to_number, to_time
+from rxtally.operators.frames import union_all
 from rxtally.sources.csv_files import csv_records
 from rxtally.sources.json_files import array_records, object_records
 from rxtally.storage.scratch import materialize
@@ -113,6 +114,15 @@ class Load:
             return self
         return replace(self, records=materialize(self.records, self.dataset.name), is_stored=True)
 
+    def accounting_for(self, listed: DataFrame) -> "Load":
+        """Add as unreadable each listed ``file_path`` that the scan passed over in silence."""
+        passed_over = listed.join(self.records.select("file_path").distinct(), "file_path", "left_anti").select(
+            "file_path",
+            F.lit("unreadable").alias("status"),
+            F.lit("the file is empty or could not be opened").alias("problem"),
+        )
+        return replace(self, records=union_all([self.records, passed_over]))
+
     def valid(self) -> DataFrame:
         """The typed valid records, repeats included, each with its file and its position there."""
         return self._with_status("valid").select("file_path", "row_index", *self.dataset.columns)

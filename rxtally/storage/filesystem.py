@@ -21,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-
-
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files that match a glob pattern relative to ``folder``; none if the folder is missing."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")

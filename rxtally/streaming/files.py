@@ -6,7 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS, Dataset
 from rxtally.operators.frames import stack
+from rxtally.sources.deliveries import Folders
 from rxtally.sources.records import STANDARD, Load, ReadOptions, checked_schema, parse_files
+from rxtally.storage.publishing import publish_table
 from rxtally.streaming.job import StreamJob
 
 
@@ -27,6 +29,18 @@ class FileIngestStream(StreamJob):
         """Everything ingested for a dataset, with the same views as a batch load has."""
         return Load(dataset, self._appended(dataset.name, checked_schema(dataset)), is_stored=True)
 
+    def drain_folders(self, folders: Folders) -> DataFrame:
+        """Ingest the files that have landed, then write and return the table of all ``unreadable_files``."""
+        listed = {dataset: folders.listed(dataset) for dataset in self.inputs}
+        self.drain(*map(folders.stream, self.inputs))
+        unreadable = {d.name: self.load(d).accounting_for(paths).unreadable() for d, paths in listed.items()}
+        return publish_table(stack(unreadable), self.path, "unreadable_files")
+
+    def events(self, dataset: Dataset) -> DataFrame:
+        """The valid records as a stream for other jobs. A row is ``received_at`` the time it is read."""
+        records = self.spark.readStream.schema(checked_schema(dataset)).parquet(f"{self.path}/{dataset.name}")
+        return Load(dataset, records).valid().withColumn("received_at", F.localtimestamp())
+
     def read(self) -> DataFrame:
         return stack({dataset.name: self.load(dataset).valid() for dataset in self.inputs}).select(
             "dataset", "file_path", "row_index", "id", "claim_id", "npi", "ndc", "price", "quantity", "ts"

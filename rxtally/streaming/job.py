@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rxtally.datasets import Dataset
 from rxtally.operators.validation import is_valid
+from rxtally.sources.deliveries import REMEMBER_ALL_FILES
 from rxtally.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,8 @@ log = logging.getLogger(__name__)
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``, each with its ``position`` in its file."""
-    return spark.readStream.schema(schema).parquet(folder).withColumn("position", F.col("_metadata.row_index"))
+    rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES).parquet(folder)
+    return rows.withColumn("position", F.col("_metadata.row_index"))
 
 
 def validated(stream: DataFrame, dataset: Dataset) -> DataFrame:

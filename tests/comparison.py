@@ -3,9 +3,11 @@
 import math
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rxtally.queries.sql import with_shared
 from tests.warehouses import TABLES
 
 
@@ -17,6 +19,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, statement: str) -> pd.DataFrame:
+    """Run a DuckDB statement that may use the shared relations, such as ``valid_claims``."""
+    return connect(data_dir).sql(with_shared(statement)).df()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return _ordered(frame.collect())
@@ -30,7 +37,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    expected = connect(data_dir).sql(statement).to_arrow_table()
+    expected = connect(data_dir).sql(with_shared(statement)).to_arrow_table()
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.schema.simpleString() == schema.simpleString()
     assert_same_rows(frame.collect(), expected.to_pylist())

@@ -51,6 +51,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Runs a test on each of the three warehouses."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def history_dir(request, data_root) -> str:
+    """Runs a test on the warehouses that have enough claims to learn from."""
+    return str(data_root / request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -50,6 +50,23 @@ def frame(spark: SparkSession, name: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files by relative path."""
+    for name, body in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
+    return str(folder)
+
+
+def claim_record(id="c", npi="01", ndc="001", price=10, quantity=1, timestamp="2025-01-01T00:00:00", **more) -> dict:
+    """A claim as it stands in a JSON file."""
+    return {"id": id, "npi": npi, "ndc": ndc, "price": price, "quantity": quantity, "timestamp": timestamp} | more
+
+
+def revert_record(id="r", claim_id="c", timestamp="2025-01-01T00:00:00") -> dict:
+    return {"id": id, "claim_id": claim_id, "timestamp": timestamp}
+
+
 def write_warehouse(folder: Path, **tables) -> str:
     """Write the given rows; the other tables are empty."""
     for name in TABLES:
