@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from rxtally.datasets import CLAIMS, NUMBER, TIME, Dataset, Field
 from rxtally.functions.money import money_sum, to_cents
 from rxtally.functions.times import whole_days_between
+from rxtally.operators.frames import stack
 from rxtally.operators.joins import lookup
 from rxtally.operators.pharmacies import listings
 from rxtally.operators.validation import is_present, is_valid
 
 
 def field_profile(raw_rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per required column of unvalidated rows: how many values are missing, distinct and doubtful."""
-    profiles = [
-        F.struct(
-            F.lit(field.column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(~is_present(field)).alias("missing"),
-            F.count_distinct(F.when(is_present(field), F.col(field.column))).alias("distinct_values"),
-            F.count_if(is_present(field) & _is_doubtful(field)).alias("doubtful"),
-        )
-        for field in dataset.fields
-    ]
-    return raw_rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    """Per required column of unvalidated rows: how many values are missing, distinct and doubtful.
+
+    Each column is scanned by itself, which reads no more Parquet than one scan and shuffles narrower rows.
+    """
+    return stack({field.column: _profile(raw_rows, field) for field in dataset.fields}, label="column_name")
+
+
+def _profile(raw_rows: DataFrame, field: Field) -> DataFrame:
+    return raw_rows.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(~is_present(field)).alias("missing"),
+        F.count_distinct(F.when(is_present(field), F.col(field.column))).alias("distinct_values"),
+        F.count_if(is_present(field) & _is_doubtful(field)).alias("doubtful"),
+    )
 
 
 def _is_doubtful(field: Field) -> Column:

@@ -18,12 +18,10 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
     that sharing out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
-    return (
-        facts.withColumn("_key_hash", key_hash)
-        .join(details.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
-    )
+    renamed = {key: f"_detail_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    same_keys = [F.col(key) == F.col(detail_key) for key, detail_key in renamed.items()]
+    return facts.join(details.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
 
 
 def prefilter(history: DataFrame, batch: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:

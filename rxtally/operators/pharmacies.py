@@ -22,8 +22,11 @@ def primary_chains(pharmacies: DataFrame) -> DataFrame:
 
 
 def only_listed(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
-    """The claims of pharmacies that are on the list."""
-    return lookup(claims, pharmacies.select("npi").distinct(), "npi", "left_semi")
+    """The claims of pharmacies that are on the list.
+
+    Not a semi join: the optimizer would push that in between earlier steps that share a shuffle.
+    """
+    return lookup(claims, pharmacies.select("npi").distinct(), "npi")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

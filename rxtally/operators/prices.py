@@ -20,8 +20,8 @@ def unit_price_quantiles(claims: DataFrame, **probabilities: float) -> DataFrame
 
 
 def median_prices(claims: DataFrame) -> DataFrame:
-    """Each drug's exact ``median_price`` per unit."""
-    return unit_price_quantiles(claims, median_price=0.5).drop("fills")
+    """Each drug's exact ``median_price`` per unit, stored so that a join with it knows how small it is."""
+    return materialize(unit_price_quantiles(claims, median_price=0.5).drop("fills"), "median-prices")
 
 
 def price_spread(claims: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rxtally.operators.joins import lookup
 from rxtally.operators.metrics import mean_unit_price, price_totals
 from rxtally.operators.pharmacies import chain_periods, listings, only_listed, with_chain_at_fill_time
 from rxtally.operators.quantities import most_frequent, quantity_counts
+from rxtally.storage.scratch import materialize
 
 DISPLAYED_CHAINS = 2
 
@@ -162,14 +163,17 @@ def recommendation_changes(
 
 
 def savings_at_cheapest_chain(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
-    """Per drug, what was paid above the average unit price of its cheapest chain."""
+    """Per drug, what was paid above the average unit price of its cheapest chain.
+
+    The best prices are stored first. Knowing how few they are spares the claims a shuffle.
+    """
     priced = claims.where(is_priced())
     cheapest = rank_by_price(chain_totals(priced, pharmacies), places=1).select(
         "ndc", "chain", mean_unit_price().alias("best_price")
     )
     overpaid = F.greatest(F.col("price") - F.col("quantity") * F.col("best_price"), F.lit(0.0))
     return (
-        lookup(priced, cheapest, "ndc")
+        lookup(priced, materialize(cheapest, "best-prices"), "ndc")
         .groupBy("ndc", "chain")
         .agg(
             F.count("*").alias("fills"),

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
+_ESCAPED_BRACE = r"\u007"
 
 
 def array_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -94,6 +95,6 @@ def _array_elements(body: Column) -> Column:
 
     return (
         F.when(~_opens_with(body, "["), None)
-        .when(body.rlike(_STRING_OPENING_WITH_BRACE), F.zip_with(elements, defaced, requoted))
+        .when(body.contains('"{') | body.contains(_ESCAPED_BRACE), F.zip_with(elements, defaced, requoted))
         .otherwise(elements)
     )

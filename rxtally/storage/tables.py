@@ -142,15 +142,13 @@ class UpsertTable(_KeyedTable):
     """A table in which a batch's row replaces the earlier row with its key."""
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
-        latest = (
-            self._scan(folders[1:])
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*self.values), "_version").alias("latest"))
-            .select(*self.keys, "latest.*")
-        )
+        changed = self._scan(folders[1:])
         # The oldest folder is the bulk of the table. It is not shuffled while the changes are few.
-        untouched = self._scan(folders[:1]).join(self._scan(folders[1:]), self.keys, "left_anti")
-        return untouched.drop("_version").unionByName(latest)
+        untouched = self._scan(folders[:1]).join(changed, self.keys, "left_anti")
+        if len(folders) > 2:
+            latest = F.max_by(F.struct(*self.values, "_version"), "_version")
+            changed = changed.groupBy(*self.keys).agg(latest.alias("latest")).select(*self.keys, "latest.*")
+        return untouched.unionByName(changed)
 
 
 class TotalsTable(_KeyedTable):

@@ -1,5 +1,9 @@
 """The peer search against a comparison of all pairs."""
 
+import logging
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from rxtally.operators.peers import similar_pharmacies
@@ -51,3 +55,19 @@ def test_a_drug_that_everybody_fills_does_not_pair_everybody(spark, second_drug,
     counts = similar_pharmacies(claims).groupBy("similarity").count()
 
     assert_same_rows(counts.collect(), [(similarity, 5 * 60_000)])
+
+
+def test_widely_overlapping_assortments_are_handled_by_audited_sweeps(spark, caplog):
+    random = np.random.default_rng(1)
+    fills = np.zeros((1500, 3000), dtype=np.float32)
+    fills[(random.random(600_000) ** 3 * 1500).astype(int), (3000 ** random.random(600_000)).astype(int)] = 1
+    shared, sizes = fills @ fills.T, fills.sum(axis=1)
+    similarities = shared / (sizes[:, None] + sizes - shared) - np.eye(len(fills))
+    claims = spark.createDataFrame(pd.DataFrame(np.argwhere(fills).astype(str), columns=["npi", "ndc"]))
+
+    with caplog.at_level(logging.INFO, "rxtally"):
+        result = similar_pharmacies(claims).toPandas()
+
+    assert "sweeps" in caplog.text
+    np.testing.assert_allclose(result.similarity, similarities[result.npi.astype(int), result.peer_npi.astype(int)], 1e-6)
+    assert result.similarity.sum() >= 0.9 * np.sort(similarities)[:, -5:].sum()
