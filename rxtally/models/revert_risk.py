@@ -74,7 +74,9 @@ def _fit_regression(known: DataFrame) -> Column:
     counts = known.groupBy(F.array(*features).alias("values"), "label").agg(F.count("*").alias("weight"))
     # One imagined claim of each outcome keeps the fit finite when the history has only one kind, or none.
     prior = known.sparkSession.range(2, numPartitions=1).select(
-        F.lit([0.0] * len(features)).alias("values"), F.col("id").cast("double").alias("label"), F.lit(1).alias("weight")
+        F.lit([0.0] * len(features)).alias("values"),
+        F.col("id").cast("double").alias("label"),
+        F.lit(1).alias("weight"),
     )
     examples = materialize(counts.unionByName(prior), "risk-examples")
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(

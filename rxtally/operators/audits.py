@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.datasets import CLAIMS, NUMBER, TIME, Dataset, Field
+from rxtally.frames import stack
 from rxtally.functions.money import money_sum, to_cents
 from rxtally.functions.times import whole_days_between
-from rxtally.operators.frames import stack
 from rxtally.operators.joins import lookup
 from rxtally.operators.pharmacies import listings
 from rxtally.operators.validation import is_present, is_valid

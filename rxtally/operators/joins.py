@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 # Eight-byte hashes, so the broadcast stays within a few hundred megabytes however long the keys are.
 MAX_BROADCAST_KEYS = 5_000_000
 
+_STREAM_SALTS = 32
+
 
 def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``facts``, whose keys may be skewed, to ``details``, which has few rows per key.
@@ -16,12 +20,27 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
     splits the hot keys of ``facts``, but only if the join has both shuffles to itself: not when an
     aggregation before or after it shares their partitioning. Also joining on a hash of the key rules
     that sharing out.
+
+    Stateful streams have no adaptive execution. For a stream of facts, ``details`` is therefore measured
+    now: it is broadcast up to ``MAX_BROADCAST_BYTES``, and beyond that the join is salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_detail_{key}" for key in keys}
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
-    same_keys = [F.col(key) == F.col(detail_key) for key, detail_key in renamed.items()]
-    return facts.join(details.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
+    if not facts.isStreaming:
+        return _join(facts, details, keys, how)
+    if _size_in_bytes(details) <= MAX_BROADCAST_BYTES:
+        return _join(facts, F.broadcast(details), keys, how)
+    salted = with_one_salt(facts, _STREAM_SALTS), with_every_salt(details, _STREAM_SALTS)
+    return _join(*salted, [*keys, "salt"], how).drop("salt")
+
+
+def with_one_salt(rows: DataFrame, salts: int) -> DataFrame:
+    """Add a ``salt`` that depends on all of a row's values, so a repeated task draws the same one."""
+    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+
+
+def with_every_salt(rows: DataFrame, salts: int) -> DataFrame:
+    """Copy each row once for every ``salt``, so that it meets all rows of ``with_one_salt``."""
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
 def prefilter(history: DataFrame, batch: DataFrame, key: str, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -34,3 +53,14 @@ def prefilter(history: DataFrame, batch: DataFrame, key: str, limit: int = MAX_B
         return history
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_key_hash")))
     return history.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
+def _join(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_detail_{key}" for key in keys}
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    same_keys = [F.col(key) == F.col(detail_key) for key, detail_key in renamed.items()]
+    return facts.join(details.withColumnsRenamed(renamed), [same_hash, *same_keys], how).drop(*renamed.values())
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]

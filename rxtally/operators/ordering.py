@@ -12,16 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtally.functions.partitions import is_first_in_partition
 from rxtally.storage.scratch import materialize
 
-# monotonically_increasing_id() keeps the row's number within its partition in the lower 33 bits.
-_ROW_NUMBER_MASK = 2**33 - 1
-
-
-def is_first_in_partition(row_id: Column) -> Column:
-    """True for the ``monotonically_increasing_id()`` of a partition's first row."""
-    return row_id.bitwiseAND(_ROW_NUMBER_MASK) == 0
-
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
@@ -29,6 +22,7 @@ def with_previous(
     """Add values of the row just before each row in its group; ``columns`` maps new names to sources.
 
     The last row of every slice is also sent to the next slice, where it serves only as a predecessor.
+    Range bounds are rows of the data, so no slice in between is empty.
     """
     ranges = (
         rows.repartitionByRange(*keys, *order)

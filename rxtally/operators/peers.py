@@ -48,7 +48,7 @@ def similar_pharmacies(claims: DataFrame, peers: int = 5, quality: float = 0.9)
         attainable = _total_similarity(search.true_peers(audited))
         for sweeps in range(1, _SWEEPS_BEFORE_EXACT_SEARCH):
             reached = _total_similarity(found.join(audited, "npi"))
-            log.info("After %d sweeps, audited pharmacies have a similarity of %.1f of %.1f", sweeps, reached, attainable)
+            log.info("After %d sweeps, the audited similarities sum to %.1f of %.1f", sweeps, reached, attainable)
             if reached >= target * attainable:
                 return found
             found = search.sweep(sweeps, _with_peers_of_peers(found))

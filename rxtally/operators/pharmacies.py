@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtally.frames import union_all
 from rxtally.functions.times import epoch_micros, month_start
-from rxtally.operators.frames import union_all
 from rxtally.operators.joins import lookup
 
 

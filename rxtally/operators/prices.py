@@ -1,9 +1,9 @@
 """How drug prices are spread, how they move, and where discounts are worth asking for."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtally.functions.money import denoised, is_priced, log_unit_price, to_cents, unit_price
+from rxtally.functions.money import denoised, is_priced, log_unit_price, money_sum, to_cents, unit_price
 from rxtally.functions.times import month_start
 from rxtally.operators.events import claim_outcomes, is_reverted, standing_claims, unique_claims
 from rxtally.operators.joins import lookup
@@ -66,12 +66,9 @@ def price_changes(claims: DataFrame) -> DataFrame:
 def monthly_drug_trends(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     """Each drug's metrics per month, with the change of ``avg_price`` since the calendar month before."""
     dated = claims.withColumn("month_start", month_start(F.col("ts")))
-    by_month = Window.partitionBy("ndc").orderBy("month_start")
-    follows_directly = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
-    change = F.when(follows_directly, F.col("avg_price") - F.lag("avg_price").over(by_month))
     return (
         claim_metrics(dated, reverts, by=("ndc", "month_start"))
-        .withColumn("change", change)
+        .withColumn("change", F.col("avg_price") - _month_before("avg_price"))
         .withColumn("price_change", to_cents(F.col("change")))
         .select("ndc", "month_start", "fills", "total_price", "avg_price", "price_change", "reverted")
     )
@@ -148,3 +145,37 @@ def pharmacy_scorecard(claims: DataFrame, reverts: DataFrame) -> DataFrame:
             F.try_divide(F.sum("price_sum"), market_value).alias("price_index"),
         )
     )
+
+
+def spend_changes(claims: DataFrame, reverts: DataFrame) -> DataFrame:
+    """Split each drug's change in spending since the calendar month before into volume and price.
+
+    The ``volume_effect`` is the change in units at the earlier month's price per unit, and the
+    ``price_effect`` is the rest. Only standing claims with positive price and quantity count.
+    """
+    monthly = (
+        standing_claims(claims, reverts)
+        .where(is_priced())
+        .groupBy("ndc", month_start(F.col("ts")).alias("month_start"))
+        .agg(money_sum("price").alias("spent"), F.sum("quantity").alias("units"))
+    )
+    change = F.col("spent") - _month_before("spent")
+    volume_effect = (F.col("units") / _month_before("units") - 1) * _month_before("spent")
+    figures = {
+        "total_price": F.col("spent"),
+        "change": change,
+        "volume_effect": volume_effect,
+        "price_effect": change - volume_effect,
+    }
+    return (
+        monthly.withColumns(figures)
+        .where(F.col("change").isNotNull())
+        .select("ndc", "month_start", *[to_cents(F.col(name)).alias(name) for name in figures])
+    )
+
+
+def _month_before(column: str) -> Column:
+    """The value for the same drug in the previous calendar month, among rows that are one per month."""
+    by_month = Window.partitionBy("ndc").orderBy("month_start")
+    follows_directly = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
+    return F.when(follows_directly, F.lag(column).over(by_month))

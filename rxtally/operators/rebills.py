@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.frames import union_all
 from rxtally.functions.times import epoch_micros
 from rxtally.operators.billing import cancel_time
 from rxtally.operators.events import claim_outcomes, is_reverted
-from rxtally.operators.frames import union_all
 from rxtally.operators.joins import lookup
 from rxtally.operators.ordering import with_running_min
 from rxtally.storage.scratch import materialize, materialize_observing

@@ -16,6 +16,7 @@ from rxtally.operators.events import standing_claims
 from rxtally.operators.joins import lookup
 from rxtally.operators.metrics import mean_unit_price, price_totals
 from rxtally.operators.pharmacies import chain_periods, listings, only_listed, with_chain_at_fill_time
+from rxtally.operators.quantiles import exact_quantiles
 from rxtally.operators.quantities import most_frequent, quantity_counts
 from rxtally.storage.scratch import materialize
 
@@ -45,16 +46,16 @@ def rank_by_price(
     places: int | None = None,
     within: Sequence[str] = ("ndc",),
     seller: str = "chain",
-    mean: Column | None = None,
+    price: Column | None = None,
 ) -> DataFrame:
     """Add ``price_rank`` and the rounded ``avg_price`` to price totals, keeping the first ``places``.
 
-    The lowest ``mean``, by default the mean unit price, comes first and a missing one last. Ties go by
+    The lowest ``price``, by default the mean unit price, comes first and a missing one last. Ties go by
     the ``seller``'s name.
     """
-    mean = mean_unit_price() if mean is None else mean
-    cheapest_first = Window.partitionBy(*within).orderBy(denoised(mean).asc_nulls_last(), seller)
-    ranked = totals.withColumns({"price_rank": F.row_number().over(cheapest_first), "avg_price": to_cents(mean)})
+    price = mean_unit_price() if price is None else price
+    cheapest_first = Window.partitionBy(*within).orderBy(denoised(price).asc_nulls_last(), seller)
+    ranked = totals.withColumns({"price_rank": F.row_number().over(cheapest_first), "avg_price": to_cents(price)})
     return ranked if places is None else ranked.where(F.col("price_rank") <= places)
 
 
@@ -113,7 +114,7 @@ def top_chains_at_common_quantity(
     dispensed = claims.where(F.col("quantity") > 0)
     usual_sizes = most_frequent(quantity_counts(dispensed), places=1).select("ndc", "quantity")
     totals = chain_totals(dispensed, pharmacies, "quantity").join(usual_sizes, ["ndc", "quantity"])
-    return rank_by_price(totals, places, mean=F.col("price_sum") / F.col("fills")).select(
+    return rank_by_price(totals, places, price=F.col("price_sum") / F.col("fills")).select(
         "ndc", "price_rank", "quantity", "chain", "fills", F.col("avg_price").alias("avg_total_price")
     )
 
@@ -181,3 +182,46 @@ def savings_at_cheapest_chain(claims: DataFrame, pharmacies: DataFrame) -> DataF
             to_cents(money_sum(overpaid)).alias("savings"),
         )
     )
+
+
+def median_top_chains(claims: DataFrame, pharmacies: DataFrame, places: int = DISPLAYED_CHAINS) -> DataFrame:
+    """The cheapest chains by median unit price, which one mistyped or negative price cannot overturn."""
+    counts = (
+        lookup(claims.where(is_priced()), listings(pharmacies), "npi")
+        .groupBy("ndc", "chain", unit_price().alias("value"))
+        .agg(F.sum("listings").alias("weight"))
+    )
+    medians = exact_quantiles(counts, ["ndc", "chain"], median=0.5)
+    return rank_by_price(medians, places, price=F.col("median")).select(
+        "ndc", "price_rank", "chain", F.col("weight").alias("fills"), F.col("avg_price").alias("median_price")
+    )
+
+
+def recommendation_margins(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
+    """Per drug with two priced chains or more, by how much the cheapest leads the runner-up per unit.
+
+    ``standard_error`` is that of the ``lead``, null if either chain has a single claim. A lead of less than
+    two standard errors may well be chance.
+    """
+    chains = (
+        lookup(claims.where(F.col("quantity") != 0), listings(pharmacies), "npi")
+        .groupBy("ndc", "chain")
+        .agg(
+            (F.sum(F.col("listings") * unit_price()) / F.sum("listings")).alias("mean"),
+            (F.var_samp(unit_price()) / F.count("*")).alias("variance_of_mean"),
+        )
+    )
+    first, second = F.col("leaders")[0], F.col("leaders")[1]
+    return (
+        rank_by_price(chains, places=2, price=F.col("mean"))
+        .groupBy("ndc")
+        .agg(_in_rank_order(F.struct("chain", "mean", "variance_of_mean")).alias("leaders"))
+        .where(F.size("leaders") == 2)
+        .select(
+            "ndc",
+            first["chain"].alias("chain"),
+            second["chain"].alias("runner_up"),
+            (second["mean"] - first["mean"]).alias("lead"),
+            F.sqrt(first["variance_of_mean"] + second["variance_of_mean"]).alias("standard_error"),
+        )
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.datasets import CLAIMS, REVERTS
+from rxtally.frames import union_all
 from rxtally.functions.times import epoch_micros, from_epoch_micros
 from rxtally.operators import metrics
 from rxtally.operators.events import reverts_per_claim
-from rxtally.operators.frames import union_all
 from rxtally.operators.joins import lookup, prefilter
 from rxtally.operators.validation import valid_rows
 from rxtally.session import map_concurrently
@@ -69,7 +69,7 @@ class MetricsStore:
 
     def _added_totals(self, load: int) -> DataFrame:
         """New claims with all reverts so far, plus earlier claims with the new reverts."""
-        new_claims, new_reverts = self._claims.changes(load), self._reverts.changes(load)
+        new_claims, new_reverts = self._claims.last_changes(), self._reverts.last_changes()
         all_reverts = (
             prefilter(self._reverts.read(), new_claims, "id").groupBy("id").agg(F.sum("reverted").alias("reverted"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.datasets import Dataset
-from rxtally.operators.frames import stack
+from rxtally.frames import stack
 from rxtally.session import map_concurrently
 from rxtally.sources.deliveries import Deliveries
 from rxtally.sources.records import Load

@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxtally.datasets import CLAIMS, DELIVERED, PHARMACIES, REVERTS, Dataset
+from rxtally.frames import stack
 from rxtally.operators.metrics import claim_metrics
 from rxtally.operators.pharmacies import only_listed
 from rxtally.operators.quantities import common_quantities
@@ -49,16 +51,14 @@ ALL_REPORTS = (METRICS, TOP_CHAINS, QUANTITIES)
 
 def validate(deliveries: Deliveries, output_dir: str) -> DataFrame:
     """Count each dataset's valid records. The check has ``passed`` if none of the three is without any."""
-    counts = take_in(deliveries, DELIVERED, f"{output_dir}/intake/validate").valid_rows
-    empty = [name for name, count in counts.items() if not count]
+    intake = take_in(deliveries, DELIVERED, f"{output_dir}/intake/validate")
+    empty = [name for name, count in intake.valid_rows.items() if not count]
     if empty:
         log.error("Validation failed: no valid records for %s", ", ".join(empty))
     else:
         log.info("Validation passed")
-    return deliveries.spark.createDataFrame(
-        [(name, count, count > 0, not empty) for name, count in counts.items()],
-        "dataset string, valid_rows long, has_data boolean, passed boolean",
-    )
+    counts = stack({d.name: intake.valid(d).agg(F.count("*").alias("valid_rows")) for d in DELIVERED})
+    return counts.withColumns({"has_data": F.col("valid_rows") > 0, "passed": F.lit(not empty)})
 
 
 def run_report(report: Report, deliveries: Deliveries, output_dir: str, parts: int | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.datasets import CLAIMS, PHARMACY_UPDATES, TEXT
+from rxtally.frames import union_all
 from rxtally.operators.events import CLAIM_ORDER, unique_claims
-from rxtally.operators.frames import union_all
 from rxtally.operators.joins import prefilter
 from rxtally.operators.pharmacies import latest_updates, primary_chains
 from rxtally.operators.validation import invalid_rows, valid_rows

@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.datasets import CLAIMS, DELIVERED, PHARMACIES, REVERTS, Dataset
-from rxtally.operators.frames import stack
+from rxtally.frames import stack
 from rxtally.plans import intake, reports
+from rxtally.sources import drift
 from rxtally.sources.deliveries import spread_over_cores
 from rxtally.sources.records import Load, recover_files
 from rxtally.sources.warehouse import Warehouse
@@ -91,6 +92,18 @@ def recover_skipped_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_files(files, CLAIMS).valid().withColumnRenamed("row_index", "line_index")
 
 
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input files that repeat an earlier file exactly, so that the reports count their records twice."""
+    archive = Warehouse(spark, data_dir).archive(*DELIVERED)
+    return drift.copied_files(stack({dataset.name: archive.files(dataset) for dataset in DELIVERED}))
+
+
+def unexpected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that senders have added or renamed, which loading drops without a word."""
+    archive = Warehouse(spark, data_dir).archive(*DELIVERED)
+    return stack({d.name: drift.unexpected_fields(spread_over_cores(archive.files(d)), d) for d in DELIVERED})
+
+
 def _report(
     report: reports.Report,
     spark: SparkSession,

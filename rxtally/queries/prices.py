@@ -42,3 +42,9 @@ def pharmacy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pharmacy's revert rate, and its prices as a multiple of the market's for the same fills."""
     tables = Warehouse(spark, data_dir)
     return prices.pharmacy_scorecard(tables.claims(), tables.reverts())
+
+
+def spend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why spending on each drug moved from one month to the next: more units, or dearer ones."""
+    tables = Warehouse(spark, data_dir)
+    return prices.spend_changes(tables.claims(), tables.reverts())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.datasets import CLAIMS, DELIVERED, REVERTS
-from rxtally.operators import audits, events
-from rxtally.operators.frames import stack
+from rxtally.frames import stack
+from rxtally.operators import audits, events, repairs
 from rxtally.operators.pharmacies import only_listed
 from rxtally.sources.warehouse import Warehouse
 
@@ -44,6 +44,17 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_lags(stack({CLAIMS.name: tables.claims(), REVERTS.name: tables.reverts()}))
 
 
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pharmacy and drug codes that look like a padded, dashed or shortened form of another."""
+    return repairs.code_spellings(Warehouse(spark, data_dir).claims())
+
+
+def mistyped_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reverts that miss their claim only by case or spaces, leaving it standing by mistake."""
+    tables = Warehouse(spark, data_dir)
+    return repairs.mistyped_reverts(tables.reverts(), tables.claims())
+
+
 def known_pharmacy_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim rows whose pharmacy is on the list."""
     tables = Warehouse(spark, data_dir)

@@ -60,3 +60,15 @@ def savings_at_cheapest_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much less each drug would have cost had nobody paid above its cheapest chain's average."""
     tables = Warehouse(spark, data_dir)
     return recommendations.savings_at_cheapest_chain(tables.claims(), tables.pharmacies())
+
+
+def median_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's two cheapest chains by median unit price, which billing errors do not move."""
+    tables = Warehouse(spark, data_dir)
+    return recommendations.median_top_chains(tables.claims(), tables.pharmacies())
+
+
+def recommendation_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each drug's cheapest chain is ahead of the next, and how uncertain that lead is."""
+    tables = Warehouse(spark, data_dir)
+    return recommendations.recommendation_margins(tables.claims(), tables.pharmacies())

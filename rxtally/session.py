@@ -26,12 +26,20 @@ DEFAULTS = {
 def start_session(app_name: str = "rxtally") -> SparkSession:
     """Get or create a session, filling in the defaults that the cluster's own settings leave open."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in DEFAULTS.items():
+    defaults = dict(DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rxtally.datasets import DELIVERED, TEXT, Dataset
-from rxtally.operators.frames import empty_frame, union_all
+from rxtally.frames import empty_frame, union_all
 from rxtally.sources.records import STANDARD, Load, ReadOptions, parse_files
 from rxtally.storage import filesystem
 from rxtally.storage.scratch import scratch_folder

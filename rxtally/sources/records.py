@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.datasets import NUMBER, TIME, Dataset, Field
+from rxtally.frames import union_all
 from rxtally.functions.conversion import strip_leading_zeros, to_number, to_time
-from rxtally.operators.frames import union_all
 from rxtally.sources.csv_files import csv_records
 from rxtally.sources.json_files import array_records, object_records
 from rxtally.storage.scratch import materialize

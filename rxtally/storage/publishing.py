@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.operators.ordering import is_first_in_partition
+from rxtally.functions.partitions import is_first_in_partition
 from rxtally.storage import filesystem
 
 _LAST_POSITION = 2**63 - 1
@@ -65,7 +65,11 @@ def _replacing(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]
     """
     version = f"{name}-{uuid.uuid4().hex[:12]}"
     staging, target = f"{output_dir}/_writing-{version}", f"{output_dir}/{name}"
-    yield staging
+    try:
+        yield staging
+    except Exception:
+        filesystem.remove(spark, staging)
+        raise
     if filesystem.exists(spark, target):
         filesystem.move(spark, target, f"{output_dir}/_previous/{version}")
     filesystem.move(spark, staging, target)

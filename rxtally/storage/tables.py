@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rxtally.datasets import NUMBER
+from rxtally.frames import empty_frame
 from rxtally.functions.money import money_sum
-from rxtally.operators.frames import empty_frame
 from rxtally.storage import filesystem
 
-_MARKER = re.compile(r"(.*/(changes|snapshot)-(-?\d+)-\w+)/_SUCCESS")
+_MARKER = re.compile(r"(?P<path>.*/batch-(?P<last>-?\d+)-from(?P<first>-?\d+)-\w+)/_SUCCESS")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Folder:
-    version: int
-    is_snapshot: bool
+    """Stands for the batches ``first`` to ``last``, and supersedes any narrower folder in that range."""
+
+    first: int
+    last: int
     path: str
 
 
 class AppendTable:
     """A table to which every batch adds its rows.
 
-    Once ``compact_after`` folders have piled up, the next write first rewrites them as one snapshot.
+    Once ``compact_after`` single batches have piled up, the next write first merges them into one folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, compact_after: int = 50):
@@ -44,7 +46,7 @@ class AppendTable:
 
     def version(self) -> int | None:
         """The number of the last complete batch, or None for a new table."""
-        return max((folder.version for folder in self._folders()), default=None)
+        return max((folder.last for folder in self._folders()), default=None)
 
     def has(self, version: int) -> bool:
         """Whether the table has got as far as batch ``version``. Batches come in ascending order."""
@@ -55,20 +57,15 @@ class AppendTable:
         """Apply batch ``version``, unless the table has it already."""
         if self.has(version):
             return
-        if len(self._live_folders()) >= self.compact_after:
-            self.compact()
-        self._write(changes, version, is_snapshot=False)
+        piled_up = self._to_compact(self._live_folders())
+        if len(piled_up) >= max(self.compact_after, 2):
+            self._write(self._combine(piled_up), piled_up[0].first, piled_up[-1].last)
+        self._write(changes, version, version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content as of batch ``version``, unless the table has that batch."""
         if not self.has(version):
-            self._write(rows, version, is_snapshot=True)
-
-    def compact(self) -> None:
-        """Rewrite the current content as one snapshot, which makes reads cheap again."""
-        folders = self._live_folders()
-        if len(folders) > 1:
-            self._write(self._combine(folders), folders[-1].version, is_snapshot=True)
+            self._write(rows, min((folder.first for folder in self._folders()), default=version), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content just before the latest batch, ``before``."""
@@ -76,15 +73,17 @@ class AppendTable:
         rows = self._combine(folders) if len(folders) > 1 else self._scan(folders)
         return rows.select(*self.schema.names)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that the latest batch, ``version``, brought."""
-        folders = [f for f in self._folders() if f.version == version and not f.is_snapshot]
-        return self._scan(folders).select(*self.schema.names)
+    def last_changes(self) -> DataFrame:
+        """The rows that the latest batch brought."""
+        return self._scan(self._live_folders()[-1:]).select(*self.schema.names)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. A writer clears only those that it wrote itself."""
         live = self._live_folders()
-        return [folder.path for folder in self._folders() if folder < live[0]]
+        return [folder.path for folder in self._folders() if folder not in live]
+
+    def _to_compact(self, live: list[_Folder]) -> list[_Folder]:
+        return [folder for folder in live[1:] if folder.first == folder.last]
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         return self._scan(folders)
@@ -97,46 +96,52 @@ class AppendTable:
 
     def _folders(self) -> list[_Folder]:
         markers = map(_MARKER.fullmatch, filesystem.find_files(self.spark, self.path, "*/_SUCCESS"))
-        return sorted(_Folder(int(m[3]), m[2] == "snapshot", m[1]) for m in markers if m)
+        folders = [_Folder(int(m["first"]), int(m["last"]), m["path"]) for m in markers if m]
+        return sorted(folders, key=lambda folder: (folder.last, -folder.first))
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
-        folders = [folder for folder in self._folders() if before is None or folder.version < before]
-        last_snapshot = max((i for i, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        return folders[last_snapshot:]
-
-    def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        if is_snapshot:
+        live = []
+        for folder in reversed(self._folders()):
+            if before is None or folder.last < before:
+                live.insert(0, folder)
+                before = folder.first
+        return live
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        if first < last:
             self._clear_own_superseded()
-        path = f"{self.path}/{'snapshot' if is_snapshot else 'changes'}-{version}-{uuid.uuid4().hex[:12]}"
+        path = filesystem.qualified(self.spark, f"{self.path}/batch-{last}-from{first}-{uuid.uuid4().hex[:12]}")
         (
-            rows.select(*self.schema.names, F.lit(version).cast("long").alias("_version"))
+            rows.select(*self.schema.names, F.lit(last).cast("long").alias("_version"))
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(path)
         )
-        self._written_here.append(_Folder(version, is_snapshot, path))
+        self._written_here.append(_Folder(first, last, path))
 
     def _clear_own_superseded(self) -> None:
-        """Runs before a snapshot, so the generation that readers may be using stays for one more."""
+        """Runs before more folders are superseded, so those that readers may be using stay a while longer."""
         live = self._live_folders()
-        while self._written_here and self._written_here[0].version < live[0].version:
-            filesystem.remove(self.spark, self._written_here.pop(0).path)
+        for folder in [folder for folder in self._written_here if folder not in live]:
+            filesystem.remove(self.spark, folder.path)
+            self._written_here.remove(folder)
 
 
 class _KeyedTable(AppendTable):
-    """A table with one row per key. Each batch must have at most one row per key, too."""
+    """A table with one row per key. Each batch must have at most one row per key, too.
+
+    Compaction rewrites the whole table, since that is what drops outdated rows.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        compact_after: int = 20,
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 50
     ):
         super().__init__(spark, path, schema, compact_after)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
 
+    def _to_compact(self, live: list[_Folder]) -> list[_Folder]:
+        return live
+
 
 class UpsertTable(_KeyedTable):
     """A table in which a batch's row replaces the earlier row with its key."""
@@ -155,5 +160,5 @@ class TotalsTable(_KeyedTable):
     """A table in which a batch's numbers are added to the earlier ones with their key."""
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
-        sums = [(money_sum if self.schema[name].dataType == NUMBER else F.sum)(name).alias(name) for name in self.values]
-        return self._scan(folders).groupBy(*self.keys).agg(*sums)
+        adders = {name: money_sum if self.schema[name].dataType == NUMBER else F.sum for name in self.values}
+        return self._scan(folders).groupBy(*self.keys).agg(*[add(name).alias(name) for name, add in adders.items()])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS, TEXT, TIME
+from rxtally.frames import stack, union_all
 from rxtally.functions.money import denoised, is_priced
 from rxtally.operators.events import CLAIM_ORDER
-from rxtally.operators.frames import stack, union_all
 from rxtally.operators.prices import median_prices, with_price_ratio
 from rxtally.storage.tables import AppendTable, UpsertTable
 from rxtally.streaming.job import StreamJob, upserting, validated

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS, Dataset
-from rxtally.operators.frames import stack
+from rxtally.frames import stack
 from rxtally.sources.deliveries import Folders
 from rxtally.sources.records import STANDARD, Load, ReadOptions, checked_schema, parse_files
 from rxtally.storage.publishing import publish_table

@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``, each with its ``position`` in its file."""
+    """The rows of the Parquet files that land in ``folder``.
+
+    Each has its ``position`` in its file, which lets a salted join spread even identical rows.
+    """
     rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES).parquet(folder)
     return rows.withColumn("position", F.col("_metadata.row_index"))
 

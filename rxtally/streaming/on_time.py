@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rxtally.datasets import CLAIMS, REVERTS, TEXT, Dataset
+from rxtally.frames import stack
 from rxtally.functions.money import money_sum, to_cents
 from rxtally.functions.times import as_instant
-from rxtally.operators.frames import stack
-from rxtally.operators.joins import lookup
+from rxtally.operators.joins import lookup, with_every_salt, with_one_salt
 from rxtally.operators.pharmacies import primary_chains
 from rxtally.operators.validation import is_valid
 from rxtally.storage.tables import UpsertTable
@@ -91,21 +91,11 @@ class RevertMatchesStream(_OnTimeJob):
         )
 
     def _writers(self, claims: DataFrame, reverts: DataFrame) -> dict[str, DataStreamWriter]:
-        filled = self._on_time(claims, CLAIMS, "filled_at").select(
-            F.col("id").alias("claim_id"),
-            F.pmod(F.hash(*claims.columns), self._salts).alias("salt"),
-            "npi",
-            "ndc",
-            "price",
-            F.col("ts").alias("claim_ts"),
-            "filled_at",
+        filled = with_one_salt(self._on_time(claims, CLAIMS, "filled_at"), self._salts).select(
+            F.col("id").alias("claim_id"), "salt", "npi", "ndc", "price", F.col("ts").alias("claim_ts"), "filled_at"
         )
-        cancelled = self._on_time(reverts, REVERTS, "reverted_at").select(
-            "claim_id",
-            F.explode(F.lit(list(range(self._salts)))).alias("salt"),
-            F.col("id").alias("revert_id"),
-            F.col("ts").alias("revert_ts"),
-            "reverted_at",
+        cancelled = with_every_salt(self._on_time(reverts, REVERTS, "reverted_at"), self._salts).select(
+            "claim_id", "salt", F.col("id").alias("revert_id"), F.col("ts").alias("revert_ts"), "reverted_at"
         )
         follows = F.col("revert_ts").between(F.col("claim_ts"), F.col("claim_ts") + self._max_delay)
         # This only tells Spark when to expire state. The spare day allows for the session's daylight saving.

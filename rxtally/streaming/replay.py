@@ -6,8 +6,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.frames import union_all
 from rxtally.functions.times import epoch_micros, from_epoch_micros
-from rxtally.operators.frames import union_all
 from rxtally.session import map_concurrently
 from rxtally.streaming.job import StreamJob, parquet_stream
 

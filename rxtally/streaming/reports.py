@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS
-from rxtally.operators.frames import stack
+from rxtally.frames import stack
 from rxtally.operators.quantities import quantity_counts, quantity_lists
 from rxtally.operators.recommendations import chain_totals, recommend
 from rxtally.plans.incremental import MetricsStore

@@ -47,7 +47,8 @@ def test_running_sums(rows, keys):
 
     group = Window.partitionBy(*keys)
     sums = [F.sum("position").over(window) for window in (group.orderBy(F.desc("position")), group)]
-    assert_same_rows(result.select(*rows.columns, "so_far", "so_far_total").collect(), rows.select("*", *sums).collect())
+    expected = rows.select("*", *sums)
+    assert_same_rows(result.select(*rows.columns, "so_far", "so_far_total").collect(), expected.collect())
 
 
 def test_exact_quantiles(rows):

@@ -69,5 +69,6 @@ def test_widely_overlapping_assortments_are_handled_by_audited_sweeps(spark, cap
         result = similar_pharmacies(claims).toPandas()
 
     assert "sweeps" in caplog.text
-    np.testing.assert_allclose(result.similarity, similarities[result.npi.astype(int), result.peer_npi.astype(int)], 1e-6)
+    exact = similarities[result.npi.astype(int), result.peer_npi.astype(int)]
+    np.testing.assert_allclose(result.similarity, exact, rtol=1e-6)
     assert result.similarity.sum() >= 0.9 * np.sort(similarities)[:, -5:].sum()

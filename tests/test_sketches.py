@@ -60,7 +60,8 @@ def test_frequent_prescriptions_are_all_found(spark, data_dir):
     counts = select(data_dir, "SELECT * FROM valid_claims").groupby(["ndc", "quantity"]).size()
     total = counts.sum()
 
-    result = {(row.ndc, row.quantity): row for row in estimates.approx_frequent_prescriptions(spark, data_dir).collect()}
+    rows = estimates.approx_frequent_prescriptions(spark, data_dir).collect()
+    result = {(row.ndc, row.quantity): row for row in rows}
 
     assert set(counts[counts >= 0.002 * total].index) <= set(result)
     for pair, row in result.items():

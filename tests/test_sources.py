@@ -177,8 +177,9 @@ def test_files_of_several_megabytes_are_read_whole(spark):
     listing = "chain,npi\n" + "alpha,01\n" * 300_000 + f'"{long_name}",02\n'
     claims = json.dumps([claim_record()] * 40_000 + [claim_record(id="x" * 3_000_000)])
 
-    assert rows_of(parse_files(archived(spark, {"a": listing}), PHARMACIES).file_quality()) == [("a", 300_001, 300_001, 0)]
-    assert rows_of(parse_files(archived(spark, {"a": claims}), CLAIMS).file_quality()) == [("a", 40_001, 40_001, 0)]
+    for body, dataset, records in [(listing, PHARMACIES, 300_001), (claims, CLAIMS, 40_001)]:
+        load = parse_files(archived(spark, {"a": body}), dataset)
+        assert rows_of(load.file_quality()) == [("a", records, records, 0)]
 
 
 def test_read_options_loosen_the_rules(spark):
@@ -240,13 +241,16 @@ def test_folders_and_archive_give_the_same_records(spark, sample_dir, tmp_path,
 def test_unreadable_files_query(spark, data_dir):
     result = file_queries.unreadable_files(spark, data_dir).where("reason <> ''").drop("reason")
 
-    assert_matches_sql(result, "SELECT dataset, file_path FROM parsed_files WHERE root = 'input' AND records IS NULL", data_dir)
+    assert_matches_sql(
+        result, "SELECT dataset, file_path FROM parsed_files WHERE root = 'input' AND records IS NULL", data_dir
+    )
 
 
 def test_rejected_rows_query(spark, data_dir):
     assert_matches_sql(
         file_queries.rejected_rows(spark, data_dir).where("record IS NOT NULL").drop("record"),
-        "SELECT dataset, file_path, row_index, bad_columns FROM file_records WHERE root = 'input' AND bad_columns <> []",
+        """SELECT dataset, file_path, row_index, bad_columns
+           FROM file_records WHERE root = 'input' AND bad_columns <> []""",
         data_dir,
     )
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxtally.datasets import CLAIMS
+from rxtally.operators import joins
 from rxtally.queries import catalog, streams
 from rxtally.queries.sql import selects
 from rxtally.session import DEFAULTS
@@ -58,6 +59,14 @@ def test_repeating_the_last_batch_after_every_run_changes_nothing(spark, awkward
     assert_matches_sql(catalog()[name](spark, awkward_dir), selects()[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_top_chains", "stream_daily_chain_totals", "stream_price_alerts"])
+def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, awkward_dir, settings, monkeypatch, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+    assert_matches_sql(catalog()[name](spark, awkward_dir), selects()[name], awkward_dir)
+
+
 def test_metrics_are_current_after_each_batch_of_a_running_stream(spark, tmp_path):
     job = MetricsStream(spark, str(tmp_path))
     [query] = job.start(*land(job, reverts=[revert("r1", "c")]))

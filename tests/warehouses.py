@@ -122,8 +122,9 @@ def write_awkward_warehouse(folder: Path, seed: int = 7) -> str:
         ]
         bodies = [json.dumps(records[part::6] + [None, 7, {}], indent=part or None) for part in range(6)]
         bodies += ["[]", "", None, bodies[0][:-9], json.dumps(records[0]), '[{"id": "lonely"}]']
-        places = ["input"] * 4 + ["backfill"] * 2 + ["input"] * 6
-        files = [(f"{root}/{dataset.name}/{n}.json", day(n), body) for n, (root, body) in enumerate(zip(places, bodies))]
+        bodies += [bodies[1], "", '[{"ID": "renamed", "note": null}]']
+        places = ["input"] * 4 + ["backfill"] * 2 + ["input"] * 9
+        files = [(f"{places[n]}/{dataset.name}/{n}.json", day(n), body) for n, body in enumerate(bodies)]
         ignored = [".hidden.json", "upper.JSON", "old/nested.json"]
         return files + [(f"input/{dataset.name}/{name}", NEW_YEAR, bodies[0]) for name in ignored]
 
