@@ -26,6 +26,7 @@ def price_quantiles(claims: DataFrame, pharmacies: DataFrame, **probabilities: f
 
     A claim counts once per listing, but Spark's sketch takes no weights. Instead of copying claims, those
     with the same number of listings share a sketch, and evenly spaced points of the sketches are mixed.
+    A chain has only a few different numbers of listings.
     """
     midpoints = [(i + 0.5) / _GRID_POINTS for i in range(_GRID_POINTS)]
     return (
@@ -90,6 +91,7 @@ def frequent_prescriptions(claims: DataFrame, min_share: float = 0.002, max_erro
         claims.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("fills"), F.call_function("approx_top_k_accumulate", item, tracked).alias("sketch"))
+        # Unlike a global aggregate, a constant key gives no row when there is nothing to combine.
         .groupBy(F.lit("all"))
         .agg(
             F.sum("fills").alias("total_fills"),

@@ -82,7 +82,8 @@ def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the quarantine table: each invalid record, where it stands and which columns are to blame."""
-    rejected = _for_each_dataset(Load.rejected, spark, data_dir).hint("rebalance")
+    archive = Warehouse(spark, data_dir).archive(*DELIVERED)
+    rejected = intake.rejected_rows({dataset.name: archive.load(dataset) for dataset in DELIVERED})
     return publish_table(rejected, output_dir or scratch_folder(spark, "output"), intake.QUARANTINE)
 
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtally.frames import with_columns_once
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 # A quote is special only at the start of a field. All repeats are possessive, so matching is linear.
@@ -40,7 +42,7 @@ def csv_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .withColumn("header", _values(F.get(lines, 0)))
         .select("file_path", problem.alias("problem"), "header", "lines")
         .select("file_path", "problem", "header", F.posexplode_outer(records).alias("row_index", "record"))
-        .withColumn("values", _values(F.col("record")))
+        .transform(with_columns_once, {"values": _values(F.col("record"))})
         .withColumns({"texts": F.struct(*texts), "field_names": header})
         .drop("header", "values")
     )

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rxtally.frames import with_columns_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 _ESCAPED_BRACE = r"\u007"
@@ -31,7 +33,7 @@ def array_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         files.withColumn("elements", _array_elements(body))
         .select("file_path", problem.alias("problem"), "elements")
         .select("file_path", "problem", F.posexplode_outer(elements).alias("row_index", "record"))
-        .withColumns(_fields(F.col("record"), names))
+        .transform(_with_fields, names)
     )
 
 
@@ -46,14 +48,16 @@ def object_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         files.where(body.isNotNull() & _array_elements(body).isNull())
         .select("file_path", F.posexplode(F.transform(lines, _sole_object)).alias("row_index", "record"))
         .where(F.col("record").isNotNull())
-        .withColumns({"problem": F.lit(None).cast("string"), **_fields(F.col("record"), names)})
+        .withColumn("problem", F.lit(None).cast("string"))
+        .transform(_with_fields, names)
     )
 
 
-def _fields(record: Column, names: Sequence[str]) -> dict[str, Column]:
+def _with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in names])
-    document = F.when(record.startswith("{"), record)
-    return {"texts": F.from_json(document, as_text, _STRICT), "field_names": F.json_object_keys(document)}
+    document = F.when(F.col("record").startswith("{"), F.col("record"))
+    parsed = with_columns_once(records, {"texts": F.from_json(document, as_text, _STRICT)})
+    return parsed.withColumn("field_names", F.json_object_keys(document))
 
 
 def _opens_with(text: Column, bracket: str) -> Column:

@@ -10,13 +10,15 @@ The format modules split files into *raw records*:
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtally.datasets import NUMBER, TIME, Dataset, Field
-from rxtally.frames import union_all
+from rxtally.frames import union_all, with_columns_once
 from rxtally.functions.conversion import strip_leading_zeros, to_number, to_time
 from rxtally.sources.csv_files import csv_records
 from rxtally.sources.json_files import array_records, object_records
@@ -59,11 +61,12 @@ def check_records(raw: DataFrame, dataset: Dataset, options: ReadOptions = STAND
     Rejected rows keep their ``record`` text and list their ``bad_columns``. ``absent_columns`` are the
     required fields that a row does not mention at all. Works on batches and streams.
     """
-    # The generators are barriers: without them the optimizer repeats the parsing for every later filter.
-    typed = [_converted(field, options).alias(field.column) for field in dataset.fields]
-    converted = raw.withColumn("texts", F.explode(F.array("texts"))).select(
-        "*", F.inline(F.array(F.struct(*typed)))
-    )
+    required = F.lit(dataset.names_in_files)
+    # Only a record with an empty field needs its field names listed, which for JSON is a second parse.
+    has_gap = reduce(or_, [F.col("texts")[name].isNull() for name in dataset.names_in_files])
+    absent = F.when(F.col("problem").isNull() & has_gap, F.coalesce(F.array_except(required, "field_names"), required))
+    typed = {field.column: _converted(field, options) for field in dataset.fields}
+    converted = with_columns_once(raw.withColumn("absent_columns", absent), typed)
 
     faults = [F.when(F.col(field.column).isNull(), field.name_in_files) for field in dataset.fields]
     status = (
@@ -73,8 +76,6 @@ def check_records(raw: DataFrame, dataset: Dataset, options: ReadOptions = STAND
         .otherwise("valid")
     )
     rejected = F.col("status") == "rejected"
-    required = F.lit(dataset.names_in_files)
-    absent = F.coalesce(F.array_except(required, "field_names"), required)
     return converted.withColumn("status", status).select(
         "file_path",
         F.col("row_index").cast("long"),
@@ -83,7 +84,7 @@ def check_records(raw: DataFrame, dataset: Dataset, options: ReadOptions = STAND
         "problem",
         F.when(rejected, F.array_compact(F.array(*faults))).alias("bad_columns"),
         F.when(rejected, F.coalesce("record", F.lit("null"))).alias("record"),
-        F.when(rejected | (F.col("status") == "no_records"), absent).alias("absent_columns"),
+        "absent_columns",
     )
 
 
@@ -132,8 +133,9 @@ class Load:
         return self._with_status("rejected").select("file_path", "row_index", "bad_columns", "record")
 
     def unreadable(self) -> DataFrame:
-        """The files that were skipped whole, and why."""
-        return self._with_status("unreadable").select("file_path", F.col("problem").alias("reason"))
+        """The files that were skipped whole, and why. The filter on ``problem`` spares parsing any record."""
+        skipped = self._with_status("unreadable").where(F.col("problem").isNotNull())
+        return skipped.select("file_path", F.col("problem").alias("reason"))
 
     def file_report(self) -> DataFrame:
         """Per file: the ``reason`` if it is unreadable, its record counts and the columns it lacks."""

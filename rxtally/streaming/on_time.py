@@ -48,7 +48,9 @@ class _OnTimeJob(StreamJob):
             dataset.name: rows.select(*dataset.event_schema.names, self._reason_to_set_aside(dataset).alias("reason"))
             for dataset, rows in zip(self.inputs, streams)
         }
-        return self._appending(stack(judged).where(F.col("reason").isNotNull()), "set_aside")
+        counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in ("invalid", "early", "late")]
+        unused = stack(judged).where(F.col("reason").isNotNull()).observe("set_aside", *counts)
+        return self._appending(unused, "set_aside")
 
     def _on_time(self, rows: DataFrame, dataset: Dataset, event_time: str) -> DataFrame:
         # The extra second keeps a row that is exactly as late as allowed ahead of the watermark.
