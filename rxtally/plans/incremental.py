@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from rxtally.datasets import CLAIMS, REVERTS
 from rxtally.frames import union_all
-from rxtally.functions.times import epoch_micros, from_epoch_micros
+from rxtally.functions.times import wall_clock
 from rxtally.operators import metrics
-from rxtally.operators.events import reverts_per_claim
 from rxtally.operators.joins import lookup, prefilter
 from rxtally.operators.validation import valid_rows
 from rxtally.session import map_concurrently
@@ -17,28 +16,26 @@ from rxtally.storage.tables import AppendTable, TotalsTable
 
 log = logging.getLogger(__name__)
 
+_CLAIMS = "id string, npi string, ndc string, price double, quantity double, received_at timestamp_ntz"
+_REVERTS = "id string, reverted long, received_at timestamp_ntz"
+_TOTALS = (
+    "npi string, ndc string, fills long, price_sum double, unit_price_sum double, unit_price_count long, reverted long"
+)
+
 
 class MetricsStore:
     """Stored metric totals, and the claims and reverts that later loads must still be matched against.
 
     A revert may come any time before or after its claim, so neither can ever be forgotten. A load
-    appends to all three tables and rewrites none. It scans the ids of earlier loads, but shuffles only
-    the rows that it has partners for.
+    appends to all three tables. It scans the ids of earlier loads, and unless it is very large itself,
+    shuffles only the rows that it has partners for.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._claims = AppendTable(
-            spark, f"{path}/claims", "id string, npi string, ndc string, price double, quantity double"
-        )
-        self._reverts = AppendTable(spark, f"{path}/reverts", "id string, reverted long")
-        self._totals = TotalsTable(
-            spark,
-            f"{path}/totals",
-            "npi string, ndc string, fills long, price_sum double, unit_price_sum double, "
-            "unit_price_count long, reverted long",
-            keys=metrics.PHARMACY_AND_DRUG,
-        )
+        self._claims = AppendTable(spark, f"{path}/claims", _CLAIMS)
+        self._reverts = AppendTable(spark, f"{path}/reverts", _REVERTS)
+        self._totals = TotalsTable(spark, f"{path}/totals", _TOTALS, keys=metrics.PHARMACY_AND_DRUG)
 
     def read(self) -> DataFrame:
         """The metrics over all finished loads."""
@@ -52,6 +49,13 @@ class MetricsStore:
         started = {self._claims.version(), self._reverts.version()} - {None, self.last_finished()}
         return max(started, default=None)
 
+    def unseen(self, claims: DataFrame, reverts: DataFrame) -> list[DataFrame]:
+        """The valid claims and reverts that were received after the last stored ones of their kind."""
+        return [
+            _received_after(valid_rows(claims, CLAIMS), self._claims),
+            _received_after(valid_rows(reverts, REVERTS), self._reverts),
+        ]
+
     def apply(self, load: int, claims: DataFrame, reverts: DataFrame) -> None:
         """Validate and merge a load. Loads are numbered in ascending order; a repeated one is ignored."""
         if self._totals.has(load):
@@ -60,10 +64,12 @@ class MetricsStore:
         if (unfinished := self.unfinished()) not in (None, load):
             raise ValueError(f"load {unfinished} was interrupted and must be applied before load {load}")
 
-        batches = {
-            self._claims: valid_rows(claims, CLAIMS),
-            self._reverts: reverts_per_claim(valid_rows(reverts, REVERTS)),
-        }
+        revert_counts = (
+            valid_rows(reverts, REVERTS)
+            .groupBy(F.col("claim_id").alias("id"))
+            .agg(F.count("*").alias("reverted"), F.max("received_at").alias("received_at"))
+        )
+        batches = {self._claims: valid_rows(claims, CLAIMS), self._reverts: revert_counts}
         map_concurrently(self.spark, lambda table: table.merge(batches[table], load), batches)
         self._totals.merge(self._added_totals(load), load)
 
@@ -81,25 +87,28 @@ class MetricsStore:
         )
 
 
+def _received_after(rows: DataFrame, table: AppendTable) -> DataFrame:
+    latest = None if table.version() is None else table.read().agg(F.max("received_at")).first()[0]
+    return rows if latest is None else rows.where(F.col("received_at") > wall_clock(latest))
+
+
 def catch_up(store: MetricsStore, claims: DataFrame, reverts: DataFrame, period: str = "quarter") -> DataFrame:
     """Merge the rows that the store has not seen, one load per ``period`` of ``received_at``, oldest first.
 
-    A load is numbered by its latest ``received_at``, so a rerun also picks up what has arrived since
-    within a period that was still open. Returns the metrics after the last load.
+    A rerun first finishes an interrupted load from what it had stored. It also picks up later deliveries
+    in a period that was still open, even if one table lags behind the other. Returns the new metrics.
     """
-    received_at = F.col("received_at")
-    start = store.last_finished()
-
-    def after(rows: DataFrame, mark: int | None) -> DataFrame:
-        return rows if mark is None else rows.where(received_at > from_epoch_micros(mark))
+    if (unfinished := store.unfinished()) is not None:
+        store.apply(unfinished, claims.limit(0), reverts.limit(0))
 
+    received_at = F.col("received_at")
+    unseen = store.unseen(claims, reverts)
     periods = (
-        after(claims.select(received_at).union(reverts.select(received_at)), start)
+        union_all(rows.select(received_at) for rows in unseen)
         .groupBy(F.trunc(received_at.cast("date"), period))
-        .agg(epoch_micros(F.max(received_at)).alias("end"))
+        .agg(F.min(received_at), F.max(received_at))
     )
-    for end in sorted({store.unfinished(), *(row.end for row in periods.collect())} - {None}):
-        in_load = [after(rows, start).where(received_at <= from_epoch_micros(end)) for rows in (claims, reverts)]
-        store.apply(end, *in_load)
-        start = end
+    for load, (_, first, last) in enumerate(sorted(periods.collect()), start=(store.last_finished() or 0) + 1):
+        log.info("Load %d has the deliveries from %s to %s", load, first, last)
+        store.apply(load, *[rows.where(received_at.between(wall_clock(first), wall_clock(last))) for rows in unseen])
     return store.read()

@@ -5,6 +5,7 @@ the report as written. An empty report is not written.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,15 @@ from rxtally.plans.intake import Intake, take_in
 from rxtally.session import map_concurrently
 from rxtally.sources.deliveries import Deliveries
 from rxtally.storage.publishing import publish_json
-from rxtally.storage.scratch import materialize
+from rxtally.storage.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5
 
+# Whoever reads a JSON array must hold all of it, so a part is kept to some tens of megabytes.
+_RECORDS_PER_PART = 250_000
+
 
 @dataclass(frozen=True)
 class Report:
@@ -83,10 +87,12 @@ def run_all(deliveries: Deliveries, output_dir: str, parts: int | None = None) -
 
 
 def _write(report: Report, intake: Intake, output_dir: str, parts: int | None) -> DataFrame:
-    rows = materialize(report.compute(*map(intake.valid, report.inputs)), report.name)
-    if rows.isEmpty():
+    computed = report.compute(*map(intake.valid, report.inputs))
+    rows, counts = materialize_observing(computed, report.name, records=F.count("*"))
+    if not counts["records"]:
         log.error("The %s report is empty and was not written", report.name)
         return rows
+    parts = parts or math.ceil(counts["records"] / _RECORDS_PER_PART)
     written = publish_json(rows, output_dir, f"{report.name}.json", report.order, parts)
     log.info("Wrote %s/%s.json", output_dir, report.name)
     return written

@@ -2,7 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from rxtally.datasets import Dataset
 from rxtally.operators.validation import is_valid
+from rxtally.session import is_local
 from rxtally.sources.deliveries import REMEMBER_ALL_FILES
 from rxtally.storage.tables import AppendTable
 
@@ -54,12 +56,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        return [
-            writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
-                checkpointLocation=f"{self.path}/checkpoints/{name}"
-            )
-            for name, writer in self._writers(*streams).items()
-        ]
+        writers = self._writers(*streams)
+        trigger = trigger or {"processingTime": "0 seconds"}
+        with _local_state_partitions(self.spark):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+                for name, writer in writers.items()
+            ]
 
     def drain(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Process everything that has arrived since the last run, then stop."""
@@ -89,6 +92,20 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
 
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """State partitions are never coalesced, so one machine gets one per core instead of Spark's default 200."""
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def upserting(changes: DataFrame, table: AppendTable) -> DataStreamWriter:
     """Merge the groups of a streaming aggregation that each batch has changed into ``table``."""
     return changes.writeStream.outputMode("update").foreachBatch(_once(table, table.merge))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.operators import audits, billing, metrics, recommendations
-from rxtally.operators.events import without_reverted
+from rxtally.operators.events import claim_outcomes, without_reverted
 from rxtally.operators.joins import prefilter
 from rxtally.queries import catalog
+from rxtally.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 
 
@@ -61,6 +62,14 @@ def test_deduplicated_claims_meet_their_reverts_without_another_shuffle(spark, s
     assert len(re.findall(r"Exchange hashpartitioning\((?:claim_)?id#", plan)) == 2
 
 
+def test_tables_bucketed_by_claim_id_need_no_shuffle_at_all(spark, sample_dir, tmp_path, nothing_is_small):
+    tables = Warehouse(spark, sample_dir)
+    for rows, key in [(tables.claims(), "id"), (tables.reverts(), "claim_id")]:
+        rows.write.bucketBy(4, key).saveAsTable(f"by_{key}", path=str(tmp_path / key))
+
+    assert "Exchange" not in final_plan(claim_outcomes(spark.table("by_id"), spark.table("by_claim_id")))
+
+
 @pytest.mark.parametrize("name", ["monthly_top_chains", "cheapest_pharmacies", "top_five_quantities"])
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(catalog()[name](spark, sample_dir)))

@@ -100,6 +100,19 @@ def test_metrics_catch_up_within_a_period_and_after_a_stop(spark, awkward_dir, t
     assert_same_rows(run(until=999).read().collect(), claim_metrics(tables.claims(), tables.reverts()).collect())
 
 
+@pytest.mark.parametrize("unwritten", [[], ["totals", "claims"], ["totals", "reverts"]], ids=str)
+def test_reverts_may_lag_behind_claims_and_a_load_may_stop_anywhere(spark, tmp_path, unwritten):
+    store = MetricsStore(spark, str(tmp_path))
+    claims = frame(spark, "claims", [claim("c", ts=day(9))])
+    reverts = [revert("r1", "c", day(1)), revert("r2", "c", day(2))]
+
+    catch_up(store, claims, frame(spark, "reverts", reverts[:1]))
+    for table in unwritten:
+        interrupt(tmp_path / table, 1)
+
+    assert rows_of(catch_up(store, claims, frame(spark, "reverts", reverts))) == [("01", "001", 1, 10.0, 10.0, 2)]
+
+
 def test_an_interrupted_load_cannot_be_skipped(spark, tmp_path):
     store = MetricsStore(spark, str(tmp_path))
     load = frame(spark, "claims", [claim("c")]), frame(spark, "reverts", [revert("r", "c")])

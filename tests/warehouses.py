@@ -107,6 +107,7 @@ def write_awkward_warehouse(folder: Path, seed: int = 7) -> str:
         ts = moment()
         values = map(pick.choice, (npis, ndcs, prices, quantities))
         claims.append(claim(id, *values, datetime(2000, 1, 1) if number % 200 == 1 else ts, ts + gap()))
+    claims += [claim(f"again{n}", *row[1:5], row[5] + gap()) for n, row in enumerate(pick.choices(claims, k=200))]
     reverts = []
     for id, *_, received_at in pick.sample(claims, 450):
         ts = received_at + gap() - gap()
