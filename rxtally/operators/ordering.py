@@ -16,31 +16,40 @@ from rxtally.functions.partitions import is_first_in_partition
 from rxtally.storage.scratch import materialize
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Add values of the row just before each row in its group; ``columns`` maps new names to sources."""
+    return _with_neighbour(rows, keys, order, columns, offset=-1)
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Add values of the row just after each row in its group; ``columns`` maps new names to sources."""
+    return _with_neighbour(rows, keys, order, columns, offset=1)
+
+
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str], offset: int
 ) -> DataFrame:
-    """Add values of the row just before each row in its group; ``columns`` maps new names to sources.
+    """The row at the edge of each slice is also sent to the adjoining one, where it serves only as a neighbour.
 
-    The last row of every slice is also sent to the next slice, where it serves only as a predecessor.
     Range bounds are rows of the data, so no slice in between is empty.
     """
     ranges = (
         rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order, ascending=False)
+        .sortWithinPartitions(*keys, *order, ascending=offset > 0)
         .select(
             "*",
             F.spark_partition_id().alias("_home"),
-            is_first_in_partition(F.monotonically_increasing_id()).alias("_is_last"),
+            is_first_in_partition(F.monotonically_increasing_id()).alias("_is_edge"),
         )
     )
     home = F.col("_home")
-    slices = F.when(F.col("_is_last"), F.array(home, home + 1)).otherwise(F.array(home))
+    slices = F.when(F.col("_is_edge"), F.array(home, home - offset)).otherwise(F.array(home))
     within_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
         ranges.withColumn("_slice", F.explode(slices))
-        .withColumns({name: F.lag(source).over(within_slice) for name, source in columns.items()})
+        .withColumns({name: F.lead(source, offset).over(within_slice) for name, source in columns.items()})
         .where(F.col("_slice") == home)
-        .drop("_home", "_is_last", "_slice")
+        .drop("_home", "_is_edge", "_slice")
     )
 
 

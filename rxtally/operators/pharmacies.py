@@ -1,11 +1,13 @@
 """The pharmacy list: which pharmacies are on it, and in which chain they are or were."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.frames import union_all
 from rxtally.functions.times import epoch_micros, month_start
 from rxtally.operators.joins import lookup
+from rxtally.operators.ordering import with_next, with_previous, with_running_sums
+from rxtally.storage.scratch import materialize
 
 
 def listings(pharmacies: DataFrame) -> DataFrame:
@@ -40,26 +42,19 @@ def _prevailing_update() -> Column:
 
 
 def chain_periods(pharmacies: DataFrame, updates: DataFrame) -> DataFrame:
-    """The periods in which each pharmacy was in each chain; a null bound is an open end.
-
-    The windows run over one pharmacy's entries in the list, which do not grow with the claims.
-    """
-    entries = updates.groupBy("npi", F.col("ts").alias("valid_from")).agg(
-        _prevailing_update()["chain"].alias("chain")
-    )
-    in_time_order = Window.partitionBy("npi").orderBy(F.asc_nulls_first("valid_from"))
-    return (
-        union_all([primary_chains(pharmacies), entries])
-        .withColumn("chain_before", F.lag("chain").over(in_time_order))
-        .where(~F.col("chain").eqNullSafe(F.col("chain_before")))
-        .select(
-            "npi",
-            F.row_number().over(in_time_order).alias("period_no"),
-            "chain",
-            "valid_from",
-            F.lead("valid_from").over(in_time_order).alias("valid_to"),
-        )
+    """The periods in which each pharmacy was in each chain; a null bound is an open end."""
+    entries = updates.groupBy("npi", F.col("ts").alias("valid_from")).agg(_prevailing_update()["chain"].alias("chain"))
+    timeline = union_all([primary_chains(pharmacies), entries])
+    moves = with_previous(timeline, ["npi"], ["valid_from"], {"chain_before": "chain"}).where(
+        ~F.col("chain").eqNullSafe(F.col("chain_before"))
     )
+    return with_next(moves.drop("chain_before"), ["npi"], ["valid_from"], {"valid_to": "valid_from"})
+
+
+def chain_history(pharmacies: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``chain_periods``, with a ``period_no`` that counts each pharmacy's from 1."""
+    numbered = with_running_sums(chain_periods(pharmacies, updates), ["npi"], ["valid_from"], period_no=F.lit(1))
+    return numbered.select("npi", F.col("period_no").cast("int"), "chain", "valid_from", "valid_to")
 
 
 def with_chain_at_fill_time(claims: DataFrame, periods: DataFrame) -> DataFrame:
@@ -70,6 +65,7 @@ def with_chain_at_fill_time(claims: DataFrame, periods: DataFrame) -> DataFrame:
     """
     valid_from, valid_to, ts = F.col("valid_from"), F.col("valid_to"), F.col("ts")
     any_month = F.lit("1970-01-01").cast("date")
+    periods = materialize(periods, "chain-periods")
     spans = periods.groupBy("npi").agg(
         F.coalesce(F.min(month_start(valid_from)), any_month).alias("first_month"),
         F.coalesce(F.max(month_start(valid_from)), any_month).alias("last_month"),
@@ -86,7 +82,7 @@ def with_chain_at_fill_time(claims: DataFrame, periods: DataFrame) -> DataFrame:
         "month", F.least(F.greatest(month_start(ts), "first_month"), "last_month")
     )
     return (
-        lookup(placed, monthly_periods, ["npi", "month"])
+        lookup(placed, materialize(monthly_periods, "monthly-periods"), ["npi", "month"])
         .where((valid_from.isNull() | (valid_from <= ts)) & (valid_to.isNull() | (ts < valid_to)))
         .select(*claims.columns, "chain")
     )

@@ -7,7 +7,7 @@ one, the table is built anew in a scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.datasets import CLAIMS, PHARMACY_UPDATES, REVERTS
-from rxtally.operators.pharmacies import chain_periods
+from rxtally.operators.pharmacies import chain_history
 from rxtally.plans.incremental import MetricsStore, catch_up
 from rxtally.plans.upserts import ClaimStore, PharmacyStore
 from rxtally.sources.warehouse import Warehouse
@@ -42,5 +42,5 @@ def upsert_pharmacies(spark: SparkSession, data_dir: str, output_dir: str | None
 def pharmacy_chain_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write from when to when each pharmacy was in each chain."""
     tables = Warehouse(spark, data_dir)
-    periods = chain_periods(tables.pharmacies(), tables.pharmacy_updates())
+    periods = chain_history(tables.pharmacies(), tables.pharmacy_updates())
     return publish_table(periods, output_dir or scratch_folder(spark, "output"), "pharmacy_chain_history")

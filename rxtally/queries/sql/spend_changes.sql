@@ -7,5 +7,5 @@ SELECT m.ndc, m.month_start,
        round_even(round(m.spent * 1e8) / 1e6, 0) / 100 AS total_price,
        round_even(round((m.spent - p.spent) * 1e8) / 1e6, 0) / 100 AS change,
        round_even(round((m.units - p.units) * p.spent / p.units * 1e8) / 1e6, 0) / 100 AS volume_effect,
-       round_even(round((m.spent / m.units - p.spent / p.units) * m.units * 1e8) / 1e6, 0) / 100 AS price_effect
+       round_even(round((m.spent / m.units - p.spent / p.units) * m.units * 1e8) / 1e6, 0) / 100 + 0.0 AS price_effect
 FROM monthly m JOIN monthly p ON p.ndc = m.ndc AND p.month_start + INTERVAL 1 MONTH = m.month_start

@@ -66,9 +66,10 @@ class _OnTimeJob(StreamJob):
 class RevertMatchesStream(_OnTimeJob):
     """Pairs each on-time revert with the on-time claim rows that it follows by at most ``max_delay``.
 
-    Rows leave the state once the watermark shows that they cannot match any more. Claims are spread over
-    ``salts`` state partitions per id and reverts are copied to each, which splits a hot claim id. The
-    number of salts is part of the state and must not change between runs.
+    Rows leave the state once the watermark shows that they cannot match any more. The claims of one id are
+    spread over ``claim_salts`` state partitions and its reverts over ``revert_salts``, each at the price of
+    copying the other side. That is cheap for the first, since reverts are few; raise the second only if
+    reverts pile up on one id. The salts are part of the state and must not change between runs.
     """
 
     inputs = (CLAIMS, REVERTS)
@@ -79,11 +80,13 @@ class RevertMatchesStream(_OnTimeJob):
         path: str,
         max_delay: timedelta = timedelta(days=14),
         lateness: timedelta = ALLOWED_LATENESS,
-        salts: int = 4,
+        claim_salts: int = 4,
+        revert_salts: int = 1,
     ):
         super().__init__(spark, path, lateness)
         self._max_delay = max_delay
-        self._salts = salts
+        self._claim_salts = claim_salts
+        self._revert_salts = revert_salts
 
     def read(self) -> DataFrame:
         return self._appended(
@@ -93,17 +96,23 @@ class RevertMatchesStream(_OnTimeJob):
         )
 
     def _writers(self, claims: DataFrame, reverts: DataFrame) -> dict[str, DataStreamWriter]:
-        filled = with_one_salt(self._on_time(claims, CLAIMS, "filled_at"), self._salts).select(
-            F.col("id").alias("claim_id"), "salt", "npi", "ndc", "price", F.col("ts").alias("claim_ts"), "filled_at"
+        filled = (
+            self._on_time(claims, CLAIMS, "filled_at")
+            .transform(with_one_salt, self._claim_salts, "claim_salt")
+            .transform(with_every_salt, self._revert_salts, "revert_salt")
+            .withColumnsRenamed({"id": "claim_id", "ts": "claim_ts"})
         )
-        cancelled = with_every_salt(self._on_time(reverts, REVERTS, "reverted_at"), self._salts).select(
-            "claim_id", "salt", F.col("id").alias("revert_id"), F.col("ts").alias("revert_ts"), "reverted_at"
+        cancelled = (
+            self._on_time(reverts, REVERTS, "reverted_at")
+            .transform(with_one_salt, self._revert_salts, "revert_salt")
+            .transform(with_every_salt, self._claim_salts, "claim_salt")
+            .withColumnsRenamed({"id": "revert_id", "ts": "revert_ts"})
         )
         follows = F.col("revert_ts").between(F.col("claim_ts"), F.col("claim_ts") + self._max_delay)
         # This only tells Spark when to expire state. The spare day allows for the session's daylight saving.
         horizon = F.col("filled_at") + (self._max_delay + timedelta(days=1))
         may_follow = F.col("reverted_at").between(F.col("filled_at"), horizon)
-        same_claim = [filled[key] == cancelled[key] for key in ("claim_id", "salt")]
+        same_claim = [filled[key] == cancelled[key] for key in ("claim_id", "claim_salt", "revert_salt")]
         matches = filled.join(cancelled, [*same_claim, follows, may_follow]).select(
             filled["claim_id"], "revert_id", "npi", "ndc", "price", "claim_ts", "revert_ts"
         )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rxtally.operators.ordering import with_previous, with_running_min, with_running_sums
+from rxtally.operators.ordering import with_next, with_previous, with_running_min, with_running_sums
 from rxtally.operators.quantiles import exact_quantiles, histogram
 from tests.comparison import assert_same_rows
 
@@ -35,6 +35,12 @@ def test_previous_row(rows):
     assert_same_rows(result.collect(), rows.select("*", F.lag("value").over(in_order())).collect())
 
 
+def test_next_row(rows):
+    result = with_next(rows, ["key"], ["position"], {"after": "value"})
+
+    assert_same_rows(result.collect(), rows.select("*", F.lead("value").over(in_order())).collect())
+
+
 def test_running_min(rows):
     result = with_running_min(rows, ["key"], ["position"], least=F.col("value"))
 

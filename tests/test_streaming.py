@@ -14,6 +14,7 @@ from rxtally.queries import catalog, streams
 from rxtally.queries.sql import selects
 from rxtally.session import DEFAULTS
 from rxtally.sources.deliveries import Folders, standard_folders
+from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming.events import ClaimStatusStream, DistinctEventsStream
 from rxtally.streaming.files import FileIngestStream
 from rxtally.streaming.job import StreamJob, parquet_stream
@@ -117,6 +118,14 @@ def test_matching_waits_as_long_as_allowed_and_then_forgets(spark, tmp_path):
     assert rows_in_state(advance_to(200)) == waiting
 
 
+def test_matching_can_spread_both_sides_of_a_hot_id(spark, awkward_dir, tmp_path):
+    job = RevertMatchesStream(spark, str(tmp_path), claim_salts=3, revert_salts=2)
+
+    matches = replay(job, *map(Warehouse(spark, awkward_dir).raw, job.inputs))
+
+    assert_matches_sql(matches, selects()["stream_revert_matches"], awkward_dir)
+
+
 def test_closed_days_leave_the_state_and_stragglers_are_reported(spark, tmp_path, caplog):
     job = DailyChainTotalsStream(spark, str(tmp_path), frame(spark, "pharmacies", [("alpha", "01")]))
 
