@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -20,7 +21,7 @@ from rxtally.storage.publishing import publish_table
 from rxtally.storage.scratch import release_scratch
 from rxtally.streaming.events import ClaimStatusStream, DistinctEventsStream, PriceAlertsStream
 from rxtally.streaming.files import FileIngestStream
-from rxtally.streaming.job import StreamJob
+from rxtally.streaming.job import StreamJob, supervise
 from rxtally.streaming.on_time import DailyChainTotalsStream, RevertMatchesStream
 from rxtally.streaming.reports import MetricsStream, QuantitiesStream, TopChainsStream
 
@@ -50,8 +51,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxtally").setLevel(logging.INFO)
     spark = start_session(f"rxtally {args.command}")
+    # PySpark's own handler for Ctrl-C calls into the JVM, which fails while another call is waiting there.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     try:
         return args.run(spark, args) or 0
+    except KeyboardInterrupt:
+        return 128 + signal.SIGINT
     finally:
         release_scratch(spark)
 
@@ -134,10 +139,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest = FileIngestStream(spark, f"{args.output}/ingest", deliveries.options)
     followers = [] if args.job == "ingest" else [_stream_job(deliveries, args)]
     if args.every:
-        ingest.start(*map(deliveries.stream, ingest.inputs), processingTime=args.every)
+        queries = ingest.start(*map(deliveries.stream, ingest.inputs), processingTime=args.every)
         for job in followers:
-            job.start(*map(ingest.events, job.inputs), processingTime=args.every)
-        spark.streams.awaitAnyTermination()
+            queries += job.start(*map(ingest.events, job.inputs), processingTime=args.every)
+        supervise(queries)
     else:
         ingest.drain_folders(deliveries)
         for job in followers:

@@ -31,11 +31,11 @@ class MetricsStore:
     shuffles only the rows that it has partners for.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50):
         self.spark = spark
-        self._claims = AppendTable(spark, f"{path}/claims", _CLAIMS)
-        self._reverts = AppendTable(spark, f"{path}/reverts", _REVERTS)
-        self._totals = TotalsTable(spark, f"{path}/totals", _TOTALS, keys=metrics.PHARMACY_AND_DRUG)
+        self._claims = AppendTable(spark, f"{path}/claims", _CLAIMS, compact_after)
+        self._reverts = AppendTable(spark, f"{path}/reverts", _REVERTS, compact_after)
+        self._totals = TotalsTable(spark, f"{path}/totals", _TOTALS, metrics.PHARMACY_AND_DRUG, compact_after)
 
     def read(self) -> DataFrame:
         """The metrics over all finished loads."""

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -10,6 +11,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read literal paths with a known schema, which saves the job that would infer it."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, as file scans report it."""
     system, location = _resolve(spark, path)

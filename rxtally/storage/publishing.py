@@ -18,7 +18,7 @@ def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     with _replacing(spark, output_dir, name) as staging:
         rows.write.parquet(staging)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(f"{output_dir}/{name}"))
+    return filesystem.read_parquet(spark, rows.schema, f"{output_dir}/{name}")
 
 
 def publish_json(

@@ -26,7 +26,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return filesystem.read_parquet(spark, rows.schema, path)
 
 
 def materialize_observing(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -92,7 +92,7 @@ class AppendTable:
         schema = StructType([*self.schema.fields, StructField("_version", LongType())])
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[filesystem.escape_glob(f.path) for f in folders])
+        return filesystem.read_parquet(self.spark, schema, *[folder.path for folder in folders])
 
     def _folders(self) -> list[_Folder]:
         markers = map(_MARKER.fullmatch, filesystem.find_files(self.spark, self.path, "*/_SUCCESS"))

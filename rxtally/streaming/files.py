@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS, Dataset
 from rxtally.frames import stack
+from rxtally.operators.validation import valid_rows
 from rxtally.sources.deliveries import Folders
 from rxtally.sources.records import STANDARD, Load, ReadOptions, checked_schema, parse_files
 from rxtally.storage.publishing import publish_table
-from rxtally.streaming.job import StreamJob
+from rxtally.streaming.job import StreamJob, parquet_stream
 
 
 class FileIngestStream(StreamJob):
@@ -38,8 +39,10 @@ class FileIngestStream(StreamJob):
 
     def events(self, dataset: Dataset) -> DataFrame:
         """The valid records as a stream for other jobs. A row is ``received_at`` the time it is read."""
-        records = self.spark.readStream.schema(checked_schema(dataset)).parquet(f"{self.path}/{dataset.name}")
-        return Load(dataset, records).valid().withColumn("received_at", F.localtimestamp())
+        records = parquet_stream(self.spark, f"{self.path}/{dataset.name}", checked_schema(dataset))
+        # Not filtered by status: a stream that starts on an empty table never learns of its partition column.
+        valid = valid_rows(records, dataset).select("file_path", "row_index", *dataset.columns)
+        return valid.withColumn("received_at", F.localtimestamp())
 
     def read(self) -> DataFrame:
         return stack({dataset.name: self.load(dataset).valid() for dataset in self.inputs}).select(

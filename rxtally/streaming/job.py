@@ -14,17 +14,20 @@ from rxtally.datasets import Dataset
 from rxtally.operators.validation import is_valid
 from rxtally.session import is_local
 from rxtally.sources.deliveries import REMEMBER_ALL_FILES
+from rxtally.storage.filesystem import escape_glob, read_parquet
 from rxtally.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
+_SECONDS_BETWEEN_CHECKS = 5
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``.
 
     Each has its ``position`` in its file, which lets a salted join spread even identical rows.
     """
-    rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES).parquet(folder)
+    rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES).parquet(escape_glob(folder))
     return rows.withColumn("position", F.col("_metadata.row_index"))
 
 
@@ -34,6 +37,34 @@ def validated(stream: DataFrame, dataset: Dataset) -> DataFrame:
     return stream.observe(dataset.name, *counts).where(is_valid(dataset))
 
 
+def supervise(queries: Sequence[StreamingQuery]) -> None:
+    """Log each batch's counts until all queries have ended. A failure or an interrupt stops them all."""
+    last_logged = dict.fromkeys(queries, -1)
+    try:
+        while last_logged:
+            for query in list(last_logged):
+                has_ended = query.awaitTermination(timeout=_SECONDS_BETWEEN_CHECKS)
+                last_logged[query] = _log_batches(query, after=last_logged[query])
+                if has_ended:
+                    del last_logged[query]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches that follow batch ``after``, and return the number of the last one."""
+    for progress in query.recentProgress:
+        if progress.batchId <= after or not progress.numInputRows:
+            continue
+        after = progress.batchId
+        counts = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+        log.info("Batch %d of %s: %s", progress.batchId, progress.name, counts)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.error("%s ignored %d rows that were delivered out of received_at order", progress.name, dropped)
+    return after
+
+
 class StreamJob(ABC):
     """One or more streaming queries whose tables and checkpoints all live under ``path``.
 
@@ -43,6 +74,9 @@ class StreamJob(ABC):
     inputs: tuple[Dataset, ...]
 
     def __init__(self, spark: SparkSession, path: str):
+        if escape_glob(path) != path:
+            # Spark would read such a path without the file sink's log, and so see uncommitted files.
+            raise ValueError(f"the folder of a streaming job cannot have wildcard characters: {path}")
         self.spark = spark
         self.path = path
 
@@ -60,36 +94,24 @@ class StreamJob(ABC):
         trigger = trigger or {"processingTime": "0 seconds"}
         with _local_state_partitions(self.spark):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+                writer.trigger(**trigger).start(
+                    queryName=f"{self.path}/{name}", checkpointLocation=f"{self.path}/checkpoints/{name}"
+                )
                 for name, writer in writers.items()
             ]
 
     def drain(self, *streams: DataFrame) -> list[StreamingQuery]:
         """Process everything that has arrived since the last run, then stop."""
         queries = self.start(*streams, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        self._log_progress(queries)
+        supervise(queries)
         return queries
 
-    def _log_progress(self, queries: Sequence[StreamingQuery]) -> None:
-        job = type(self).__name__
-        for progress in (progress for query in queries for progress in query.recentProgress):
-            for name, counts in progress.observedMetrics.items():
-                log.info("%s, batch %d, %s: %s", job, progress.batchId, name, counts.asDict())
-            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                log.error("%s ignored %d rows that were delivered out of received_at order", job, dropped)
-
     def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append to the Parquet table ``name``. Spark's file sink keeps a log that makes this exactly once."""
         return rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
 
     def _appended(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return read_parquet(self.spark, schema, f"{self.path}/{name}")
 
 
 @contextmanager

@@ -100,6 +100,16 @@ def test_metrics_catch_up_within_a_period_and_after_a_stop(spark, awkward_dir, t
     assert_same_rows(run(until=999).read().collect(), claim_metrics(tables.claims(), tables.reverts()).collect())
 
 
+def test_metrics_survive_repeated_compaction(spark, awkward_dir, tmp_path):
+    tables = Warehouse(spark, awkward_dir)
+    store = MetricsStore(spark, str(tmp_path / "store [a]"), compact_after=2)
+
+    result = catch_up(store, tables.raw(CLAIMS), tables.raw(REVERTS), period="month")
+
+    assert_same_rows(result.collect(), claim_metrics(tables.claims(), tables.reverts()).collect())
+    assert len(list((tmp_path / "store [a]/totals").iterdir())) < store.last_finished()
+
+
 @pytest.mark.parametrize("unwritten", [[], ["totals", "claims"], ["totals", "reverts"]], ids=str)
 def test_reverts_may_lag_behind_claims_and_a_load_may_stop_anywhere(spark, tmp_path, unwritten):
     store = MetricsStore(spark, str(tmp_path))

@@ -152,3 +152,24 @@ def test_ingest_sets_faults_aside_and_goes_on(spark, tmp_path):
     assert rows_of(job.read().select("id")) == [("good",)] * 2
     assert rows_of(job.load(CLAIMS).rejected().select("bad_columns")) == [(["price"],)] * 2
     assert sorted(Path(row.file_path).name for row in unreadable.collect()) == ["cut.json", "empty.json"]
+
+
+def test_a_job_can_follow_an_ingest_that_has_no_rows_yet(spark, tmp_path):
+    folders = Folders(spark, standard_folders(write_files(tmp_path / "in", {"claims/.keep": "", "reverts/.keep": ""})))
+    ingest, job = FileIngestStream(spark, str(tmp_path / "ingest")), MetricsStream(spark, str(tmp_path / "job"))
+    ingest.drain_folders(folders)
+
+    [query] = job.start(*map(ingest.events, job.inputs))
+    try:
+        write_files(tmp_path / "in", {"claims/a.json": json.dumps([claim_record(), claim_record(price=None)])})
+        ingest.drain_folders(folders)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows_of(job.read()) == [("01", "001", 1, 10.0, 10.0, 0)]
+
+
+def test_a_folder_that_spark_would_take_for_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="wildcard"):
+        MetricsStream(spark, "live[1]")
