@@ -25,7 +25,8 @@ def unusual_pharmacies(claims: DataFrame, reverts: DataFrame, pharmacies: DataFr
     The departure is then measured against both the real spread between pharmacies and the chance
     variation of so few fills, so neither tiny nor huge pharmacies top the list for their size alone.
     """
-    departures = _within_chains(_departures(claim_outcomes(claims, reverts).where(is_priced())), pharmacies)
+    outcomes = claim_outcomes(claims, reverts).where(is_priced())
+    departures = _within_chains(_departures(outcomes, _hour_rarity(claims)), pharmacies)
     fills = F.col("fills")
     variances = {}
     for signal in SIGNALS:
@@ -53,16 +54,19 @@ def unusual_pharmacies(claims: DataFrame, reverts: DataFrame, pharmacies: DataFr
     return ranked.select("review_rank", *scored.columns)
 
 
-def _departures(outcomes: DataFrame) -> DataFrame:
-    """Per pharmacy and signal: the mean departure from the drug's average, and the squares around it."""
+def _hour_rarity(claims: DataFrame) -> Column:
+    """The fewer of all claims are filled in a claim's hour of the day, the higher."""
     hour = F.hour("ts")
-    outcomes, counts = materialize_observing(
-        outcomes, "claim-outcomes", **{f"at_{h}": F.count_if(hour == h) for h in range(24)}
-    )
+    counts = dict(claims.groupBy(hour).count().collect())
+    return -F.log(F.lit([counts.get(number, 0) for number in range(24)])[hour])
+
+
+def _departures(outcomes: DataFrame, hour_rarity: Column) -> DataFrame:
+    """Per pharmacy and signal: the mean departure from the drug's average, and the squares around it."""
     signals = {
         "price": log_unit_price(),
         "quantity": F.log("quantity"),
-        "hours": -F.log(F.lit([counts[f"at_{h}"] for h in range(24)])[hour]),
+        "hours": hour_rarity,
         "reverts": is_reverted().cast("double"),
     }
     cells = materialize(

@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.datasets import Dataset
 from rxtally.frames import stack
-from rxtally.session import map_concurrently
+from rxtally.session import map_concurrently, run_concurrently
 from rxtally.sources.deliveries import Deliveries
 from rxtally.sources.records import Load
 from rxtally.storage.publishing import publish_table
@@ -21,12 +20,13 @@ FILE_REPORT = "file_report"
 _FILES_NAMED_IN_LOG = 20
 
 
-@dataclass(frozen=True)
 class Intake:
-    """Parsed datasets by name, and the number of valid records in each."""
+    """The files of some datasets, parsed and validated once."""
 
-    loads: Mapping[str, Load]
-    valid_rows: Mapping[str, int]
+    def __init__(self, deliveries: Deliveries, datasets: Sequence[Dataset]):
+        self.spark = deliveries.spark
+        stored = map_concurrently(self.spark, lambda dataset: deliveries.load(dataset).stored(), datasets)
+        self.loads = {load.dataset.name: load for load in stored}
 
     def valid(self, dataset: Dataset) -> DataFrame:
         return self.loads[dataset.name].valid()
@@ -36,23 +36,26 @@ class Intake:
         for name, load in self.loads.items():
             load.valid().createOrReplaceTempView(name)
 
+    def account(self, report_dir: str) -> dict[str, int]:
+        """Report what was left out, and return the number of valid records per dataset.
+
+        Writes two tables to ``report_dir``: ``rejected_rows`` with every record that failed, and
+        ``file_report`` with each file's counts, missing columns or reason for being skipped. Logs a summary.
+        """
+        files = stack({name: load.file_report() for name, load in self.loads.items()})
+        valid_rows, _ = run_concurrently(
+            self.spark,
+            lambda: _log_summary(publish_table(files, report_dir, FILE_REPORT), report_dir),
+            lambda: publish_table(rejected_rows(self.loads), report_dir, QUARANTINE),
+        )
+        return {name: valid_rows.get(name, 0) for name in self.loads}
+
 
 def take_in(deliveries: Deliveries, datasets: Sequence[Dataset], report_dir: str) -> Intake:
-    """Read and validate the datasets' files.
-
-    Writes two tables to ``report_dir``: ``rejected_rows`` with every record that failed, and
-    ``file_report`` with each file's counts, missing columns or reason for being skipped. Logs a summary.
-    """
-    spark = deliveries.spark
-    stored = map_concurrently(spark, lambda dataset: deliveries.load(dataset).stored(), datasets)
-    loads = {load.dataset.name: load for load in stored}
-    tables = {
-        FILE_REPORT: stack({name: load.file_report() for name, load in loads.items()}),
-        QUARANTINE: rejected_rows(loads),
-    }
-    file_report, _ = map_concurrently(spark, lambda name: publish_table(tables[name], report_dir, name), tables)
-    valid_rows = _log_summary(file_report, report_dir)
-    return Intake(loads, {name: valid_rows.get(name, 0) for name in loads})
+    """Read and validate the datasets' files, and account for what was left out in ``report_dir``."""
+    intake = Intake(deliveries, datasets)
+    intake.account(report_dir)
+    return intake
 
 
 def rejected_rows(loads: Mapping[str, Load]) -> DataFrame:

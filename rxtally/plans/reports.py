@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from rxtally.operators.metrics import claim_metrics
 from rxtally.operators.pharmacies import only_listed
 from rxtally.operators.quantities import common_quantities
 from rxtally.operators.recommendations import top_chains
-from rxtally.plans.intake import Intake, take_in
-from rxtally.session import map_concurrently
+from rxtally.plans.intake import Intake
+from rxtally.session import run_concurrently
 from rxtally.sources.deliveries import Deliveries
 from rxtally.storage.publishing import publish_json
 from rxtally.storage.scratch import materialize_observing
@@ -55,8 +56,8 @@ ALL_REPORTS = (METRICS, TOP_CHAINS, QUANTITIES)
 
 def validate(deliveries: Deliveries, output_dir: str) -> DataFrame:
     """Count each dataset's valid records. The check has ``passed`` if none of the three is without any."""
-    intake = take_in(deliveries, DELIVERED, f"{output_dir}/intake/validate")
-    empty = [name for name, count in intake.valid_rows.items() if not count]
+    intake = Intake(deliveries, DELIVERED)
+    empty = [name for name, count in intake.account(f"{output_dir}/intake/validate").items() if not count]
     if empty:
         log.error("Validation failed: no valid records for %s", ", ".join(empty))
     else:
@@ -67,25 +68,29 @@ def validate(deliveries: Deliveries, output_dir: str) -> DataFrame:
 
 def run_report(report: Report, deliveries: Deliveries, output_dir: str, parts: int | None = None) -> DataFrame:
     """Read only the datasets that ``report`` needs, and write it to ``<output>/<name>.json``."""
-    intake = take_in(deliveries, report.inputs, f"{output_dir}/intake/{report.name}")
-    return _write(report, intake, output_dir, parts)
+    [written] = _write_all([report], Intake(deliveries, report.inputs), report.name, output_dir, parts)
+    return written
 
 
 def run_all(deliveries: Deliveries, output_dir: str, parts: int | None = None) -> dict[str, DataFrame]:
     """Read each dataset once, write all three reports, and log the first rows of datasets and reports."""
-    intake = take_in(deliveries, DELIVERED, f"{output_dir}/intake/all")
-
-    def write_and_preview(report: Report) -> DataFrame:
-        written = _write(report, intake, output_dir, parts)
-        _preview(report.name, written, report.order)
-        return written
-
+    intake = Intake(deliveries, DELIVERED)
+    written = _write_all(ALL_REPORTS, intake, "all", output_dir, parts)
     for dataset in DELIVERED:
         _preview(dataset.name, intake.valid(dataset))
-    written = map_concurrently(deliveries.spark, write_and_preview, ALL_REPORTS)
+    for report, rows in zip(ALL_REPORTS, written):
+        _preview(report.name, rows, report.order)
     return {report.name: rows for report, rows in zip(ALL_REPORTS, written)}
 
 
+def _write_all(
+    reports: Sequence[Report], intake: Intake, job: str, output_dir: str, parts: int | None
+) -> list[DataFrame]:
+    writes = [partial(_write, report, intake, output_dir, parts) for report in reports]
+    _, *written = run_concurrently(intake.spark, partial(intake.account, f"{output_dir}/intake/{job}"), *writes)
+    return written
+
+
 def _write(report: Report, intake: Intake, output_dir: str, parts: int | None) -> DataFrame:
     computed = report.compute(*map(intake.valid, report.inputs))
     rows, counts = materialize_observing(computed, report.name, records=F.count("*"))
