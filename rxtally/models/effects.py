@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.operators.joins import lookup
+from rxtally.storage.filesystem import escape_glob
+from rxtally.storage.publishing import replacing
 from rxtally.storage.scratch import materialize
 
 
@@ -40,6 +43,24 @@ class Effects:
             tables[term.keys] = materialize(fitted, "effects")
         return cls(tables)
 
+    def save(self, output_dir: str, name: str, **parameters: Any) -> None:
+        """Publish the tables as ``output_dir/name``, together with a model's other ``parameters``."""
+        spark = next(iter(self.tables.values())).sparkSession
+        scalars = [F.lit(value).alias(key) for key, value in parameters.items()]
+        terms = F.lit([list(keys) for keys in self.tables]).alias("terms")
+        with replacing(spark, output_dir, name) as staging:
+            spark.range(1, numPartitions=1).select(terms, *scalars).write.parquet(f"{staging}/parameters")
+            for keys, table in self.tables.items():
+                table.write.parquet(f"{staging}/{'-'.join(keys)}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str, name: str) -> tuple["Effects", Row]:
+        """The effects and the parameters that ``save`` has written."""
+        path = escape_glob(f"{output_dir}/{name}")
+        parameters = spark.read.parquet(f"{path}/parameters").first()
+        tables = {tuple(keys): spark.read.parquet(f"{path}/{'-'.join(keys)}") for keys in parameters.terms}
+        return cls(tables), parameters
+
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the column ``effects``, their sum. Unseen and null keys contribute nothing."""
         rows = rows.withColumn("effects", F.lit(0.0))

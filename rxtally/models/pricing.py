@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.money import is_priced, log_unit_price, unit_price
@@ -58,6 +58,14 @@ class PriceModel:
         target = F.col("log_price") - sum(slope * F.col(name) for name, slope in slopes.items())
         return cls(as_of, slopes, Effects.fit(cells.withColumn("target", target), terms))
 
+    def save(self, output_dir: str, name: str = "price_model") -> None:
+        self.effects.save(output_dir, name, as_of=self.as_of, **self.slopes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str, name: str = "price_model") -> "PriceModel":
+        effects, saved = Effects.load(spark, output_dir, name)
+        return cls(saved.as_of, {covariate: saved[covariate] for covariate in _covariates(saved.as_of)}, effects)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``expected_price`` to rows with a quantity, a ``ts`` and the model's keys; drop unseen drugs."""
         known = lookup(rows, self.effects.tables[_DRUG.keys], "ndc", "left_semi")

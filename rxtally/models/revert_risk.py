@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.functions.times import wall_clock
@@ -25,7 +25,7 @@ _DAYS_TO_REVERT = 7
 class RevertModel:
     """Log-odds of a revert: a logistic regression on the claim, plus effects of chain, pharmacy and drug."""
 
-    base_log_odds: Column
+    coefficients: list[float]
     effects: Effects
 
     @classmethod
@@ -39,21 +39,29 @@ class RevertModel:
                 "undecided": F.exp(-days_known / _DAYS_TO_REVERT),
             }
         )
-        base_log_odds = _fit_regression(known)
+        coefficients = _fit_regression(known)
 
         # One Newton step from the regression turns the effects into a weighted least-squares problem.
-        risk = _probability(base_log_odds)
+        risk = _probability(_base_log_odds(coefficients))
         information = F.sum(risk * (1 - risk))
         cells = known.groupBy("npi", "chain", "ndc").agg(
             information.alias("weight"), (F.sum(F.col("label") - risk) / information).alias("target")
         )
-        return cls(base_log_odds, Effects.fit(materialize(cells, "risk-cells"), _TERMS))
+        return cls(coefficients, Effects.fit(materialize(cells, "risk-cells"), _TERMS))
+
+    def save(self, output_dir: str, name: str = "revert_model") -> None:
+        self.effects.save(output_dir, name, coefficients=self.coefficients)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str, name: str = "revert_model") -> "RevertModel":
+        effects, saved = Effects.load(spark, output_dir, name)
+        return cls(saved.coefficients, effects)
 
     def predict(self, claims: DataFrame) -> DataFrame:
         """Add ``risk``, strictly between 0 and 1, to claims with a ``chain``, which may be null."""
         return (
             self.effects.add_to(claims.withColumn("undecided", F.lit(0.0)))
-            .withColumn("risk", _probability(self.base_log_odds + F.col("effects")))
+            .withColumn("risk", _probability(_base_log_odds(self.coefficients) + F.col("effects")))
             .drop("effects", "undecided")
         )
 
@@ -69,7 +77,8 @@ def _features() -> list[Column]:
     return [F.rint(feature.cast("double") * 10) / 10 for feature in features]
 
 
-def _fit_regression(known: DataFrame) -> Column:
+def _fit_regression(known: DataFrame) -> list[float]:
+    """The intercept, followed by a weight for each of the ``_features``."""
     features = _features()
     counts = known.groupBy(F.array(*features).alias("values"), "label").agg(F.count("*").alias("weight"))
     # One imagined claim of each outcome keeps the fit finite when the history has only one kind, or none.
@@ -82,7 +91,11 @@ def _fit_regression(known: DataFrame) -> Column:
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(
         examples.withColumn("features", array_to_vector("values"))
     )
-    return fitted.intercept + sum(float(weight) * feature for weight, feature in zip(fitted.coefficients, features))
+    return [fitted.intercept, *map(float, fitted.coefficients)]
+
+
+def _base_log_odds(coefficients: list[float]) -> Column:
+    return sum(weight * feature for weight, feature in zip(coefficients, [F.lit(1.0), *_features()], strict=True))
 
 
 def _probability(log_odds: Column) -> Column:

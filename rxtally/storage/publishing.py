@@ -16,7 +16,7 @@ _LAST_POSITION = 2**63 - 1
 def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``output_dir/name``, replacing an earlier one, and read it back."""
     spark = rows.sparkSession
-    with _replacing(spark, output_dir, name) as staging:
+    with replacing(spark, output_dir, name) as staging:
         rows.write.parquet(staging)
     return filesystem.read_parquet(spark, rows.schema, f"{output_dir}/{name}")
 
@@ -31,7 +31,7 @@ def publish_json(
     """
     spark = rows.sparkSession
     ranges = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
-    with _replacing(spark, output_dir, name) as staging:
+    with replacing(spark, output_dir, name) as staging:
         _array_lines(ranges.sortWithinPartitions(*order)).write.text(staging)
         for number, part in enumerate(filesystem.find_files(spark, staging, "part-*")):
             filesystem.move(spark, part, f"{staging}/part-{number:05}.json")
@@ -59,7 +59,7 @@ def _array_lines(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _replacing(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+def replacing(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
     """Yield a staging path, and put what was written there in the place of ``output_dir/name``.
 
     A run that fails while writing leaves the earlier output in place. A replaced output is never

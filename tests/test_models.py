@@ -4,17 +4,21 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from rxtally.functions.money import is_priced
 from rxtally.functions.times import wall_clock
 from rxtally.models.anomalies import unusual_pharmacies
 from rxtally.models.demand import demand_forecast
-from rxtally.models.pricing import expected_unit_prices
-from rxtally.models.revert_risk import revert_risks
+from rxtally.models.pricing import PriceModel, expected_unit_prices
+from rxtally.models.revert_risk import RevertModel, revert_risks
 from rxtally.models.segments import pharmacy_segments
-from rxtally.operators.events import unique_claims
+from rxtally.operators.events import claim_outcomes, unique_claims
+from rxtally.operators.pharmacies import primary_chains
 from rxtally.queries import estimates
 from rxtally.sources.warehouse import Warehouse
+from rxtally.storage.scratch import release_scratch
 from tests.comparison import assert_matches_sql, assert_same_rows, select
 from tests.warehouses import claim, day, frame
 
@@ -187,6 +191,20 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, data_root):
         assert_same_rows(*[result.drop("reverted", "unit_price", "actual_fills").collect() for result in results])
 
 
+@pytest.mark.parametrize("kind", [PriceModel, RevertModel])
+def test_a_saved_model_predicts_the_same_without_its_scratch_tables(spark, awkward_dir, tmp_path, kind):
+    tables = Warehouse(spark, awkward_dir)
+    outcomes = claim_outcomes(tables.claims(), tables.reverts()).where(is_priced())
+    claims = outcomes.join(primary_chains(tables.pharmacies()), "npi", "left")
+    model = kind.fit(claims, AS_OF)
+    expected = model.predict(claims).collect()
+
+    model.save(str(tmp_path))
+    release_scratch(spark)
+
+    assert_same_rows(kind.load(spark, str(tmp_path)).predict(claims).collect(), expected)
+
+
 def test_review_list_ranks_every_pharmacy_by_score(spark, data_dir):
     result = estimates.unusual_pharmacies(spark, data_dir)
 
