@@ -75,10 +75,12 @@ def _accumulate(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    if not keys:
+        # Spark warns of every window without keys, even though the one below sees only a row per slice.
+        return _accumulate(rows.withColumn("_all", F.lit(0)), ["_all"], order, values, aggregate, combine).drop("_all")
+
     # Range bounds are sampled, so the slices are stored to make both readers below see the same ones.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices"
-    )
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
 
     # A group has at most one row per slice here, however many rows it has in all.
     across_slices = Window.partitionBy(*keys).orderBy("_slice")

@@ -181,7 +181,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """These rows are small but costly, so adaptive execution must not pack them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def _total_similarity(found: DataFrame) -> float:

@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -27,13 +28,30 @@ DEFAULTS = {
 def start_session(app_name: str = "rxtally") -> SparkSession:
     """Get or create a session, filling in the defaults that the cluster's own settings leave open."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark
+
+
+@contextmanager
+def defaults_in_force(spark: SparkSession) -> Iterator[None]:
+    """Lend the defaults to somebody else's session. A stream that is started meanwhile keeps them."""
+    filled_in = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
     defaults = dict(DEFAULTS)
     if is_local(spark):
+        # Partitions of streaming state are never coalesced, and Spark's 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -16,7 +16,7 @@ from rxtally.streaming.job import StreamJob, upserting, validated
 class DistinctEventsStream(StreamJob):
     """Appends each claim and revert when it is first seen, and drops its redeliveries.
 
-    State has one entry per distinct event and never expires, so use the RocksDB state store.
+    State has one entry per distinct event and never expires. It is kept in RocksDB by default.
     """
 
     inputs = (CLAIMS, REVERTS)
@@ -50,7 +50,7 @@ class DistinctEventsStream(StreamJob):
 class ClaimStatusStream(StreamJob):
     """Says for every claim id whether it is ``active``, ``reverted``, or ``awaiting_claim``.
 
-    State has one entry per id and never expires, so use the RocksDB state store.
+    State has one entry per id and never expires. It is kept in RocksDB by default.
     """
 
     inputs = (CLAIMS, REVERTS)

@@ -2,8 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rxtally.datasets import Dataset
 from rxtally.operators.validation import is_valid
-from rxtally.session import is_local
+from rxtally.session import defaults_in_force
 from rxtally.sources.deliveries import REMEMBER_ALL_FILES
 from rxtally.storage.filesystem import escape_glob, read_parquet
 from rxtally.storage.tables import AppendTable
@@ -92,7 +91,7 @@ class StreamJob(ABC):
         """Start or resume the job. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         writers = self._writers(*streams)
         trigger = trigger or {"processingTime": "0 seconds"}
-        with _local_state_partitions(self.spark):
+        with defaults_in_force(self.spark):
             return [
                 writer.trigger(**trigger).start(
                     queryName=f"{self.path}/{name}", checkpointLocation=f"{self.path}/checkpoints/{name}"
@@ -114,20 +113,6 @@ class StreamJob(ABC):
         return read_parquet(self.spark, schema, f"{self.path}/{name}")
 
 
-@contextmanager
-def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """State partitions are never coalesced, so one machine gets one per core instead of Spark's default 200."""
-    setting = "spark.sql.shuffle.partitions"
-    if not is_local(spark) or spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
-
-
 def upserting(changes: DataFrame, table: AppendTable) -> DataStreamWriter:
     """Merge the groups of a streaming aggregation that each batch has changed into ``table``."""
     return changes.writeStream.outputMode("update").foreachBatch(_once(table, table.merge))
