@@ -1,6 +1,7 @@
 """Connected components of a graph whose links stay on the cluster."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +12,28 @@ from rxtally.llm.arrays import gathered
 from rxtally.llm.frames import Workspace
 from rxtally.operators.joins import lookup
 
-_LINKS_PER_CONTRACTION = 2_000_000
+LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
+def connected_components(links: DataFrame, space: Workspace, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``root`` for every node that links lead to a smaller one: its root is the smallest of those.
 
-    ``links`` has two columns of long ids, in either direction. The result is itself such a table, so it can be
-    joined by more links and passed in again.
+    ``links`` has two columns of long ids, in either direction and with any repeats. The result is itself such a
+    table, so it can be joined by more links and passed in again.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which takes few
-    passes even on long paths. In between, each task contracts the links that it happens to hold. A hub's
-    links are pre-aggregated, and its joins split.
+    passes even on long paths. In between, each task contracts the ``links_per_task`` links that it happens to
+    hold. A hub's links are pre-aggregated, and its joins split.
     """
     while True:
-        links = space.save(links.toDF("node", "root").mapInArrow(_contract, "node long, root long"))
-        if _only_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+        links = space.save(links.toDF("node", "root"))
+        links = links.coalesce(1 + links.count() // links_per_task)
+        links = space.save(links.mapInArrow(partial(_contract, links_per_task), "node long, root long"))
+        around = _both_ways(links).groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
+        around = space.save(around.where("least < node"))
+        if around.where("least < greatest").isEmpty():
+            return around.select("node", F.col("least").alias("root"))
+        links = _small_star(_large_star(links, around))
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -43,27 +48,21 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
     return root
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in gathered(batches, _LINKS_PER_CONTRACTION):
+def _contract(links_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in gathered(batches, links_per_task):
         nodes, ends = np.unique(np.concatenate([links["node"], links["root"]]), return_inverse=True)
         roots = nodes[smallest_reachable(*np.split(ends, 2), len(nodes))]
         yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("root", "node")).toDF("node", "neighbour")
+    return links.union(links.select("root", "node"))
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other."""
-    around = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("links"))
-    return around.where("least < node AND links > 1").count() == 0
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, around: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest one."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return lookup(links, least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    least = around.select(F.col("node").alias("root"), "least")
+    return lookup(links, least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
