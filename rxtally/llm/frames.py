@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from rxtally.storage import filesystem
 from rxtally.storage.scratch import scratch_folder
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go as soon as the table that they led to is written, and Python gets texts in small batches.
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _LOTS = 2**40
 
 
@@ -29,14 +33,16 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
-    """A workspace that is removed at the end. Meanwhile, shuffle files go as soon as their table is written."""
+    """A workspace that is removed at the end. Until then, the session is set to spare disk and memory."""
     folder = scratch_folder(spark, label)
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    unset = [key for key in _WORKSPACE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _WORKSPACE_SETTINGS[key])
     try:
         yield Workspace(folder)
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+        for key in unset:
+            spark.conf.unset(key)
         filesystem.remove(spark, folder)
 
 

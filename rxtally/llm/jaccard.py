@@ -124,7 +124,7 @@ def _combinations(
 
 
 def _index_entries(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for sets in (batch[part] for batch in batches for part in slices(batch["bands"])):
+    for sets in (batch[part] for batch in batches for part in slices(batch["bands"], 2**17)):
         sizes = sets["size"].to_numpy()
         bands = [np.frombuffer(own, np.uint8) for own in sets["bands"].to_pylist()]
         tokens = sets["tokens"].to_numpy(zero_copy_only=False)

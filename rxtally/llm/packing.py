@@ -21,7 +21,7 @@ SEQUENCE_LENGTH = 2048
 OPEN_BINS = 1024
 DOCUMENTS_PER_SHARD = 12_000
 
-_TOKENIZER_BYTES = 2**23
+_TOKENIZER_BYTES = 2**22
 
 
 class BestFit:

@@ -22,7 +22,7 @@ from rxtally.llm.arrays import GOLDEN, flat_bytes, from_parcels, mix, offsets_of
 from rxtally.llm.frames import Workspace
 from rxtally.llm.texts import slices, whole_text
 
-TOKENS_PER_TASK = 2_000_000
+TOKENS_PER_TASK = 1_000_000
 HOT_DOCUMENTS = 1000
 MAX_HOT_TOKENS = 1_000_000
 
