@@ -11,6 +11,7 @@ words. One walk then serves items of all sizes, every part of an item is sampled
 more harm than any other.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -28,10 +29,14 @@ from rxtally.llm.frames import spare_name
 from rxtally.llm.texts import CharacterTable, Words, map_texts, whole_text
 from rxtally.storage.scratch import materialize
 
-BLOCK_CHARACTERS = 2_000_000
+log = logging.getLogger(__name__)
+
+BLOCK_CHARACTERS = 1_000_000
 SAMPLES_PER_HASH = 10
 
-_MAX_WALKS = 200
+_MAX_WALKS = 100
+# A walk passes three characters between samples, so with this many for each a short item still has several windows.
+_CHARACTERS_PER_SAMPLE = 5
 _CALIBRATION_COPIES = 2000
 # Scripts from Thai on are often written without spaces, so each of their characters starts a window.
 _UNSPACED_SCRIPTS = 0x0E00
@@ -140,12 +145,13 @@ class Walk(NamedTuple):
 
 
 class _HashTable:
-    """The windows of all items under one walk. An item that ends too early for all samples uses those it has."""
+    """The windows of all items under one walk. A short item uses only the first samples."""
 
     def __init__(self, walk: Walk, items: Words, tape: Tape):
         hashes, places = map(np.array, zip(*[(hashes.copy(), places.copy()) for hashes, places in walk.hashes(tape)]))
         item = items.rows_at(tape.starts)
-        samples = (places < items.offsets[item + 1]).sum(axis=0)
+        affordable = -(-np.diff(items.offsets)[item] // _CHARACTERS_PER_SAMPLE)
+        samples = np.minimum((places < items.offsets[item + 1]).sum(axis=0), affordable)
         windows = np.flatnonzero((samples == samples[np.searchsorted(item, item)]) & (samples > 0))
         windows = windows[np.argsort(hashes[samples[windows] - 1, windows])]
         self._walk = walk
@@ -203,7 +209,8 @@ class ItemIndex:
         # Two standard errors keep a lucky draw of copies from ending the search early.
         while not self.tables or found.mean() - 2 * found.std() / math.sqrt(len(found)) < recall:
             if len(self.tables) == _MAX_WALKS:
-                raise ValueError(f"{_MAX_WALKS} walks reach a recall of only {found.mean():.3f}; allow fewer edits")
+                log.warning("%d walks reach a recall of only %.3f at this many edits", _MAX_WALKS, found.mean())
+                break
             self.tables.append(_HashTable(Walk.random(rng), items, item_tape))
             item, start, _ = self.tables[-1].collisions(copy_tape).T
             copy = copies.rows_at(start)
