@@ -40,7 +40,7 @@ MAX_ENTRIES = 50_000
 # Added to a text's number of words, so that one match in a very short text is not overwhelming.
 _LENGTH_PRIOR = 50
 _STEM_LENGTHS = range(4, 13)
-_MIN_PRECISION = 0.8
+_MIN_PRECISION = 0.6
 _MIN_WEIGHT = 0.1
 _MAX_MIXED_ONES = 5
 # Before seeing labels: one term in a thousand is toxic, and such a term has 95% of its uses in toxic documents.
