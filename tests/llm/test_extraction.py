@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def test_everything_around_an_article_goes(extract):
     assert extract(page) == ["Fish & chips\nOne bold ! 1 < 2\nYes.\nNo way"]
 
 
+def test_plain_text_in_an_article_stays_whatever_its_neighbours(extract):
+    neighbours = ["", MENU, "<p>short</p>", f"<p>{prose(1)}</p>", f"<a href=x>{prose(2)}</a>"]
+    pages = [(before, prose(3, words), after) for before, after in product(neighbours, repeat=2) for words in (1, 9, 90)]
+
+    assert extract(*["{}<article>{}</article>{}".format(*page) for page in pages]) == [text for _, text, _ in pages]
+
+
 def test_without_markup_the_neighbours_decide(extract):
     main = [prose(1, 70), "A short line in between.", prose(2, 80)]
     body = "".join(f"<div>{text}</div>" for text in main)
