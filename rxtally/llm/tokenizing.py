@@ -12,7 +12,10 @@ from tokenizers import Tokenizer
 
 from rxtally.llm.arrays import flat_bytes, offsets_of, ranges, to_binaries
 
-_WORDS_PER_CALL = 128
+MAX_REMEMBERED_BYTES = 2**23
+
+_WORDS_PER_STRING = 128
+_STRINGS_PER_CALL = 64
 # The bytes that a white-space character can begin with in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -26,6 +29,7 @@ class BatchTokenizer:
     def __init__(self, path: str | os.PathLike):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _splits_before_words(json.loads(self._definition))
+        self._forget_words()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
@@ -33,8 +37,9 @@ class BatchTokenizer:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = []
-        for first in range(0, len(texts), 256):
-            encodings = self._tokenizer.encode_batch_fast(texts[first : first + 256].to_pylist(), add_special_tokens=False)
+        for first in range(0, len(texts), _STRINGS_PER_CALL):
+            strings = texts.slice(first, _STRINGS_PER_CALL).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids += [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(np.array(list(map(len, ids))))
 
@@ -44,18 +49,30 @@ class BatchTokenizer:
         is_cut = _begins_word(data, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = to_binaries(data, cuts).dictionary_encode()
-
+        if self._words.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_words()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, to_binaries(data, cuts)]).dictionary_encode()
+        self._learn_words(numbered.dictionary)
+
+        numbers = numbered.indices.to_numpy()[known:]
+        lengths = np.diff(self._id_offsets)[numbers]
+        ids = self._ids[ranges(self._id_offsets[numbers], lengths)]
+        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids, self._id_offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn_words(self, words: pa.Array) -> None:
+        """Encode the new ones among ``words``, which begin with those already known."""
+        data, word_offsets = flat_bytes(words[len(self._words) :])
         # Words that bring their own space can be joined into longer strings without changing their tokens.
-        data, word_offsets = flat_bytes(words.dictionary)
         apart = ~_begins_word(data, word_offsets)[word_offsets]
-        apart[::_WORDS_PER_CALL] = True
+        apart[::_WORDS_PER_STRING] = True
         ids, _ = self._encode(to_binaries(data, word_offsets[apart]).cast(pa.string()))
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-
-        numbers = words.indices.to_numpy()
-        lengths = np.diff(id_offsets)[numbers]
-        return ids[ranges(id_offsets[numbers], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ends = len(self._ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets[1:])
+        self._words, self._ids, self._id_offsets = words, np.append(self._ids, ids), np.append(self._id_offsets, ends)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -79,12 +96,13 @@ def _splits_before_words(definition: dict) -> bool:
     """Whether the tokens spell the text byte for byte, and none reaches across the space before a word."""
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
+    departures = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(definition["model"].get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(definition["model"].get(key) for key in departures)
         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
 
