@@ -223,7 +223,7 @@ class ItemIndex:
         candidates = defaultdict(set)
         for table in self.tables:
             items, starts, shifts = table.collisions(tape).T
-            for row, item, start in set(zip(words.rows_at(starts).tolist(), items.tolist(), (starts - shifts).tolist())):
+            for row, item, start in np.column_stack([words.rows_at(starts), items, starts - shifts]).tolist():
                 candidates[row, item].add(start)
         return candidates
 

@@ -141,7 +141,8 @@ def near_duplicate_vectors(
         roots = connected_components(found.select("vec_id", "root").union(copies.select("vec_id", "original")), space)
 
         links = found.groupBy(F.col("vec_id").alias("original")).agg(F.sum("links").alias("links"))
-        vectors = embeddings.select("vec_id").join(copies, "vec_id", "left").join(roots.toDF("vec_id", "root"), "vec_id", "left")
+        vectors = embeddings.select("vec_id").join(copies, "vec_id", "left")
+        vectors = vectors.join(roots.toDF("vec_id", "root"), "vec_id", "left")
         vectors = lookup(vectors.withColumn("original", F.coalesce("original", "vec_id")), links, "original", "left")
         result = vectors.select(
             "vec_id",

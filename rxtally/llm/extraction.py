@@ -109,7 +109,7 @@ def starter_blocks(spark: SparkSession) -> DataFrame:
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:
-    """A table like ``starter_blocks`` from pages whose main ``text`` is known: a block is main if it is a line of it."""
+    """A table like ``starter_blocks`` from pages whose main ``text`` is known; its lines are the main blocks."""
 
     def flatten(htmls: pa.Array) -> pa.Array:
         types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string()]

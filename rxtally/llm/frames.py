@@ -81,4 +81,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     share = min(1.0, (2 * limit + 100) / max(labels.count(), 1))
     drawn = labels.where(lot < share * _LOTS).orderBy(lot, "doc_id", F.desc("label")).limit(limit)
     drawn = drawn.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return one_row_per_id(documents, "doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

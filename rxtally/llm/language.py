@@ -123,7 +123,8 @@ def train_language_model(
     sample = labelled_sample(documents, documents, "lang", max_documents).where(F.col("text").rlike(r"\p{L}"))
     sample = sample.withColumn("text", whole_text().cast("binary"))
     stride = F.greatest(F.ceil(F.length("text") / TRAINING_WINDOWS_PER_DOCUMENT), F.lit(WINDOW_BYTES)).cast("int")
-    pieces = F.transform(F.sequence(F.lit(1), F.length("text"), stride), lambda at: F.substring("text", at, WINDOW_BYTES))
+    starts = F.sequence(F.lit(1), F.length("text"), stride)
+    pieces = F.transform(starts, lambda start: F.substring("text", start, WINDOW_BYTES))
     table = sample.select("doc_id", "label", F.posexplode(pieces).alias("place", "piece")).toArrow()
 
     rng = np.random.default_rng(seed)
@@ -166,7 +167,7 @@ def _guess(model: LanguageModel) -> Column:
 
 def _taps() -> np.ndarray:
     """Which entries of the filter matrix lie within their filter's width."""
-    return np.arange(_WIDEST * _EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH) * _EMBEDDING_SIZE
+    return np.repeat(np.arange(_WIDEST), _EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)
 
 
 def _padded(windows: np.ndarray) -> np.ndarray:
@@ -174,7 +175,9 @@ def _padded(windows: np.ndarray) -> np.ndarray:
     return np.concatenate([windows, np.zeros((len(windows), _WIDEST - 1), windows.dtype)], axis=1)
 
 
-def _train(network: Network, windows: np.ndarray, languages: np.ndarray, steps: int, rng: np.random.Generator) -> Network:
+def _train(
+    network: Network, windows: np.ndarray, languages: np.ndarray, steps: int, rng: np.random.Generator
+) -> Network:
     """Adam on random batches, with a learning rate that falls to nothing."""
     means, squares = [np.zeros_like(weight) for weight in network], [np.zeros_like(weight) for weight in network]
     for step in range(1, steps + 1):

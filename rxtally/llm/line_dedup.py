@@ -63,7 +63,8 @@ def drop_repeated_lines(
         lines = space.save(texts.mapInArrow(partial(_keyed_lines, min_length), _LINES_SCHEMA))
         suspects = space.save(suspected_repeats(lines, max_broadcast_words))
         holders = suspects.select("key", "doc_id").distinct().groupBy("key")
-        repeats = holders.agg(F.count("*").alias("holders"), (F.min if keep == "first" else F.max)("doc_id").alias("keeper"))
+        keeper = F.min("doc_id") if keep == "first" else F.max("doc_id")
+        repeats = holders.agg(F.count("*").alias("holders"), keeper.alias("keeper"))
         dropped = lookup(suspects, repeats.where(F.col("holders") >= min_documents), "key").where("doc_id != keeper")
         dropped = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
         dropped = materialize(dropped, "dropped-lines")
@@ -91,7 +92,9 @@ def suspected_repeats(lines: DataFrame, max_broadcast_words: int = MAX_BROADCAST
     folded_words = min(words, 1 << (max_broadcast_words.bit_length() - 1))
     buckets = max(words // _WORDS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    parts = keys.mapInArrow(partial(_own_filters, words, buckets), "bucket long, word binary, once binary, twice binary")
+    parts = keys.mapInArrow(
+        partial(_own_filters, words, buckets), "bucket long, word binary, once binary, twice binary"
+    )
     merged = parts.groupBy("bucket").applyInArrow(_seen_twice, "word long, bits long")
     folded = merged.groupBy((F.col("word") % folded_words).alias("word")).agg(F.bit_or("bits").alias("bits")).toArrow()
     seen_twice = np.zeros(folded_words, np.int64)
@@ -108,7 +111,8 @@ def _keyed_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         keys = keys.take(chosen).cast(pa.large_binary()).to_pylist()
         digests = pa.array([hashlib.sha256(key).digest() for key in keys], pa.binary())
         first_in_text = np.zeros(len(rows), dtype=bool)
-        first_in_text[np.unique(rows << 32 | digests.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+        _, firsts = np.unique(rows << 32 | digests.dictionary_encode().indices.to_numpy(), return_index=True)
+        first_in_text[firsts] = True
         yield pa.record_batch(
             {
                 "doc_id": texts["doc_id"].take(rows),

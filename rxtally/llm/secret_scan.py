@@ -21,7 +21,9 @@ from rxtally.operators.joins import lookup
 from rxtally.storage import filesystem
 from rxtally.storage.scratch import materialize
 
-LEDGER_SCHEMA = "blob binary, rule_versions array<string>, findings array<struct<rule_version:string,start:long,end:long>>"
+LEDGER_SCHEMA = (
+    "blob binary, rule_versions array<string>, findings array<struct<rule_version:string,start:long,end:long>>"
+)
 
 _FINDINGS_TYPE = pa.list_(pa.struct({"rule_version": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -30,7 +32,7 @@ _FINDINGS_TYPE = pa.list_(pa.struct({"rule_version": pa.string(), "start": pa.in
 class Rule:
     """The leftmost matches of ``pattern`` that do not overlap, less those whose ``group`` is under ``min_length``.
 
-    The pattern must mean the same to RE2, which finds the texts that match at all, and to ``re``.
+    The pattern must suit both RE2, which finds the texts that match at all, and ``re`` in its ASCII mode.
     """
 
     kind: str
@@ -45,15 +47,14 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        return [match.span() for match in re.finditer(self.pattern, text) if len(match[self.group]) >= self.min_length]
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return [match.span() for match in matches if len(match[self.group]) >= self.min_length]
 
 
 BASE_RULES = (
     Rule(
         "assign",
-        # Case is spelled out, because the flag for it would also admit the Kelvin sign and the long s.
-        r"([Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
-        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),

@@ -60,7 +60,8 @@ def shingle_sets(documents: DataFrame, width: int, min_shared_percent: int, spac
     buckets = _next_prime(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     by_token = texts.mapInArrow(partial(_by_token, width, buckets, hot), "bucket long, doc_id binary, token binary")
     by_document = by_token.groupBy("bucket").applyInArrow(
-        lambda parcels: _shared_by_document(parcels, buckets, hot), "bucket long, doc_id binary, token binary, band binary"
+        lambda parcels: _shared_by_document(parcels, buckets, hot),
+        "bucket long, doc_id binary, token binary, band binary",
     )
     sized = sizes.where("size > 0").withColumn("bucket", F.pmod("doc_id", buckets))
     shared = by_document.groupBy("bucket").cogroup(sized.groupBy("bucket"))

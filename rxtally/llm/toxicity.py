@@ -119,7 +119,7 @@ def fold(texts: list[str]) -> Words:
 
 
 def _plain_form(character: str) -> int:
-    if unicodedata.category(character) == "Cf" or "̀" <= character <= "ͯ":
+    if unicodedata.category(character) == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     if unicodedata.category(character)[0] not in "LMN":
         return ord(" ")

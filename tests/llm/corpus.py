@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "12 34", "\x00", "naïve 東京 🙂 İß ǅ", "a" * 300_000]
+ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "12 34", "\x00", "naïve 東京 🙂 İß\u00a0ǅ", "a" * 300_000]
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]
 

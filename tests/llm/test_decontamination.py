@@ -69,7 +69,9 @@ def test_recall_on_copies_with_all_edits_allowed():
 
 def test_places_edits_and_the_limit_of_the_tolerance(spark):
     item, unspaced = "what is the tallest mountain on the moon", "東京は日本の首都であり世界で最も人口の多い都市の一つです"
-    benchmark = table(spark, [(1, item), (1, item), (2, item.title() + "?"), (3, "yes"), (4, None), (5, unspaced)], ITEMS)
+    benchmark = table(
+        spark, [(1, item), (1, item), (2, item.title() + "?"), (3, "yes"), (4, None), (5, unspaced)], ITEMS
+    )
     texts = [
         f"🙂  Quiz: {item.upper()}!",
         "so, what is the tallest mountain on the XXXX and more",
@@ -82,13 +84,17 @@ def test_places_edits_and_the_limit_of_the_tolerance(spark):
     for block_characters in (10_000, 50):
         leaks = rows_of(find_leaks(documents(spark, texts), benchmark, block_characters=block_characters))
 
-        assert [leak for leak in leaks if leak[1] != 2] == [(0, 1, 0, 9, 49), (1, 1, 4, 4, 40), (3, 5, 0, 8, 36), (4, 1, 0, end - 40, end)]
+        assert [leak for leak in leaks if leak[1] != 2] == [
+            (0, 1, 0, 9, 49), (1, 1, 4, 4, 40), (3, 5, 0, 8, 36), (4, 1, 0, end - 40, end)
+        ]
         assert [leak[0] for leak in leaks if leak[1] == 2] == [0, 1, 4]
 
 
 def test_odd_rows_and_empty_tables(spark):
     benchmark = table(spark, [(None, prose(1, 20)), (2, "")], ITEMS)
-    rows = documents(spark, [*ODD_TEXTS, (50, prose(1)), (50, prose(1)), (None, prose(1))]).withColumn("leaking_id", F.lit(0))
+    rows = documents(
+        spark, [*ODD_TEXTS, (50, prose(1)), (50, prose(1)), (None, prose(1))]
+    ).withColumn("leaking_id", F.lit(0))
 
     assert rows_of(drop_contaminated(rows, benchmark).drop("text")) == [(number, 0) for number in range(len(ODD_TEXTS))]
     assert drop_contaminated(rows, benchmark.limit(0)).count() == rows.count()

@@ -46,7 +46,9 @@ def test_pairs_at_the_threshold_reach_the_recall_at_any_size(vectors):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    usable = {20: [1.0, 0.0], 21: [1.0, -0.0], 22: [1e300, 1e298], 23: [1e-300, 0.0], 24: [-1.0, 0.0], 25: [1.0, 0.0, 0.0]}
+    usable = {
+        20: [1.0, 0.0], 21: [1.0, -0.0], 22: [1e300, 1e298], 23: [1e-300, 0.0], 24: [-1.0, 0.0], 25: [1.0, 0.0, 0.0]
+    }
     rows = [*enumerate(unusable), *usable.items(), (20, [1.0, 0.0]), (None, [1.0, 0.0])]
 
     result = near_duplicate_vectors(table(spark, rows, VECTORS).withColumn("copies", F.lit("mine")))

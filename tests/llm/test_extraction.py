@@ -41,7 +41,9 @@ def test_everything_around_an_article_goes(extract):
 
 def test_plain_text_in_an_article_stays_whatever_its_neighbours(extract):
     neighbours = ["", MENU, "<p>short</p>", f"<p>{prose(1)}</p>", f"<a href=x>{prose(2)}</a>"]
-    pages = [(before, prose(3, words), after) for before, after in product(neighbours, repeat=2) for words in (1, 9, 90)]
+    pages = [
+        (before, prose(3, words), after) for before, after in product(neighbours, repeat=2) for words in (1, 9, 90)
+    ]
 
     assert extract(*["{}<article>{}</article>{}".format(*page) for page in pages]) == [text for _, text, _ in pages]
 
@@ -55,7 +57,9 @@ def test_without_markup_the_neighbours_decide(extract):
 
 def test_odd_pages(extract):
     long = [f"line {number}" for number in range(30_000)]
-    htmls = [None, "", "<", "<!--", "<script>x", "</p></div>", "<article>cut <a href='", "<article><div><b>" + "<div><b>".join(long)]
+    htmls = [
+        None, "", "<", "<!--", "<script>x", "</p></div>", "<article>cut <a href='", "<article><div><b>" + "<div><b>".join(long)
+    ]
 
     assert extract(*htmls) == ["", "", "", "", "", "", "cut", "\n".join(long)]
     assert extract() == []
@@ -83,4 +87,6 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
 
     htmls = by_id(read_table(spark, sample_dir, "pages"), "html", "page_id")
 
-    assert by_id(page_texts(spark, sample_dir), "text", "page_id") == {page: article(html) for page, html in htmls.items()}
+    assert by_id(page_texts(spark, sample_dir), "text", "page_id") == {
+        page: article(html) for page, html in htmls.items()
+    }

@@ -29,7 +29,9 @@ def edited(original: list[str], edits: int, rng: random.Random) -> list[str]:
     copy = list(original)
     for _ in range(edits):
         at = rng.randrange(len(copy))
-        copy[at : at + 1] = rng.choice([[], ["the"], [f"w{rng.random()}"], [copy[at], "and"]]) or copy[at:at + (len(copy) < 2)]
+        copy[at : at + 1] = rng.choice(
+            [[] if len(copy) > 1 else copy, ["the"], [f"w{rng.random()}"], [copy[at], "and"]]
+        )
     return copy
 
 
@@ -66,7 +68,9 @@ def test_sets_at_the_threshold_share_a_signature_that_reaches_their_overlap(perc
         tokens, bands = rng.integers(2**63, size=union), np.sort(rng.integers(rng.integers(1, 14), 14, size=union))
         # The worst case has the differences in front.
         differing = (rng.permutation(union) if union % 2 else np.arange(union))[: union - overlap]
-        sides = [np.delete(np.arange(union), lacking) for lacking in np.split(differing, [rng.integers(len(differing) + 1)])]
+        sides = [
+            np.delete(np.arange(union), lacking) for lacking in np.split(differing, [rng.integers(len(differing) + 1)])
+        ]
         indexed = [prefix_signatures(tokens[side], bands[side], len(side), percent) for side in sides]
 
         assert set.intersection(*[set(signatures[reaches >= overlap].tolist()) for signatures, reaches in indexed])
@@ -84,7 +88,9 @@ def test_one_frequent_token_in_common_makes_no_candidate():
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng, verify, compared = random.Random(1), jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     texts = [" ".join(edited(words(1, 150), rng.randint(0, 3), rng)) for _ in range(3000)]
 
     classes = near_duplicate_classes(documents(spark, texts))
@@ -102,7 +108,9 @@ def test_odd_texts_and_the_exact_threshold(spark):
 
 
 def test_dropping_keeps_rows_and_columns_of_the_first_copy(spark):
-    rows = documents(spark, [(-5, prose(1)), (-5, prose(1)), (2, prose(1)), (3, "a"), (3, prose(1)), (None, prose(1)), (4, None)])
+    rows = documents(
+        spark, [(-5, prose(1)), (-5, prose(1)), (2, prose(1)), (3, "a"), (3, prose(1)), (None, prose(1)), (4, None)]
+    )
 
     kept = drop_near_duplicates(rows.withColumns({"surplus_id": F.lit(1), "size": F.lit(2)}))
 

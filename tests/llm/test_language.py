@@ -5,9 +5,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxtally.llm.language import Network, cut_windows, identify_language, keep_identified, new_network, train_language_model
+from rxtally.llm.language import (
+    Network,
+    cut_windows,
+    identify_language,
+    keep_identified,
+    new_network,
+    train_language_model,
+)
 from rxtally.llm.queries import document_languages, read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 LABELLED = "doc_id long, text string, lang string"
 # The same letters in another order, so that single bytes tell nothing.
@@ -58,7 +65,9 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
 
     identified = identify_language(rows, model).collect()
 
-    assert sorted((row.doc_id, row.score) for row in identified if row.lang_pred == "und") == [(n, 0) for n in (0, 1, 2, 3, 5, 6)]
+    assert sorted(
+        (row.doc_id, row.score) for row in identified if row.lang_pred == "und"
+    ) == [(n, 0) for n in (0, 1, 2, 3, 5, 6)]
     assert sorted(keep_identified(rows, model).drop("text").collect()) == [(n, "mine") for n in (4, 4, 7, 8)]
 
 

@@ -23,7 +23,9 @@ def plain_dedup(texts: dict[int, str | None], keeper) -> list[tuple]:
             holders[key(line)].add(doc_id)
     keepers = {line: keeper(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
     kept = {doc_id: [line for line in own if keepers.get(key(line), doc_id) == doc_id] for doc_id, own in lines.items()}
-    return sorted((doc_id, "\n".join(kept[doc_id]), len(own), len(own) - len(kept[doc_id])) for doc_id, own in lines.items())
+    return sorted(
+        (doc_id, "\n".join(kept[doc_id]), len(own), len(own) - len(kept[doc_id])) for doc_id, own in lines.items()
+    )
 
 
 def test_sample_equals_a_plain_count(spark, sample_dir):
@@ -36,7 +38,7 @@ def test_sample_equals_a_plain_count(spark, sample_dir):
 
 @pytest.mark.parametrize(("keep", "keeper", "filter_words"), [("first", min, 2**20), ("last", max, 1)])
 def test_odd_texts_equal_a_plain_count_with_any_filter(spark, keep, keeper, filter_words):
-    edges = "\n".join(["é" * 19, "é" * 20, f" {NOTICE}", ""])
+    edges = "\n".join(["é" * 19, "é" * 20, f"\u00a0{NOTICE}", ""])
     long = "\n".join(f"line number {number} of very many" for number in range(40_000))
     twice = "only two documents have this\n" * 3
     texts = [*ODD_TEXTS * 3, NOTICE, f" {NOTICE.upper()}\r\n\n{NOTICE}\x0b", f"{NOTICE}\n{NOTICE}\nown", "É" * 20]
@@ -55,15 +57,21 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
         return rows_of(drop_repeated_lines(documents(spark, rows).withColumns(extra), counts=False))
 
     assert [row[1] for row in clean(rows)] == [NOTICE] * 4 + [f"own\n{NOTICE}"]
-    assert clean([*rows, (3, NOTICE)]) == [(*row, 1, 2, 3) for row in [rows[4], *rows[:2], (2, ""), (2, "own"), (3, "")]]
+    assert clean([*rows, (3, NOTICE)]) == [
+        (*row, 1, 2, 3) for row in [rows[4], *rows[:2], (2, ""), (2, "own"), (3, "")]
+    ]
     assert clean([]) == []
 
 
 def test_the_filters_pass_all_repeats_and_few_others(spark):
     numbers = spark.range(50_000, numPartitions=5).union(spark.range(1000))
-    lines = numbers.select("id", F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("key"), F.lit(True).alias("first_in_text"))
+    lines = numbers.select(
+        "id", F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("key"), F.lit(True).alias("first_in_text")
+    )
 
-    repeats, others = suspected_repeats(lines).agg(F.count_if(F.col("id") < 1000), F.count_if(F.col("id") >= 1000)).first()
+    repeats, others = suspected_repeats(lines).agg(
+        F.count_if(F.col("id") < 1000), F.count_if(F.col("id") >= 1000)
+    ).first()
 
     assert repeats == 2000
     assert others < 500

@@ -17,7 +17,9 @@ from rxtally.llm.tokenizing import BatchTokenizer
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "a", "the", "'s", "7", "!", "é", "東", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "'s", "7", "!", "é", "東", "<|endoftext|>"
+]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -42,7 +44,9 @@ def test_batches_get_the_ids_of_single_texts(both_tokenizers, texts):
 
     ids, offsets = batched(pa.array(texts))
 
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 @pytest.mark.parametrize("open_bins", [1, 2, 10])
@@ -63,10 +67,14 @@ def test_best_fit_equals_a_search_through_the_open_bins(open_bins):
 
 def test_sequences_give_back_every_document(spark, plain_ids):
     texts = [*ODD_TEXTS, *[prose(n, n) for n in range(80)], " a" * 63, " a" * 64, " a" * 127]
-    pieces = cut_into_pieces(documents(spark, texts).withColumn("length", F.lit(1)), load_tokenizer(), sequence_length=64)
+    pieces = cut_into_pieces(
+        documents(spark, texts).withColumn("length", F.lit(1)), load_tokenizer(), sequence_length=64
+    )
 
     placed = pack_pieces(pieces, shards=3, sequence_length=64, open_bins=4)
-    sequences = {row.sequence_id: np.frombuffer(row.tokens, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.tokens, "<u4").tolist() for row in assemble_sequences(placed).collect()
+    }
 
     rebuilt = defaultdict(list)
     for piece in sorted(placed.drop("tokens").collect()):
@@ -90,11 +98,15 @@ def test_packing_does_not_depend_on_partitions_and_takes_odd_rows(spark):
 
 
 def test_sample_is_packed_tightly_with_the_right_ids(spark, sample_dir, plain_ids):
-    ids = {doc_id: plain_ids(text) for doc_id, text in by_id(read_table(spark, sample_dir, "documents"), "text").items()}
+    ids = {
+        doc_id: plain_ids(text) for doc_id, text in by_id(read_table(spark, sample_dir, "documents"), "text").items()
+    }
 
     pieces = packed_pieces(spark, sample_dir).collect()
 
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        assert piece.ids_crc32 == zlib.crc32(
+            np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        )
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert len({piece.sequence_id for piece in pieces}) < 1.02 * sum(map(len, ids.values())) / 2048

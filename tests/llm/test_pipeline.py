@@ -11,14 +11,18 @@ NOTICE = "this notice is on very many pages"
 
 
 def write_tables(spark, folder, texts: list) -> str:
-    rows = [(number, text, "xx" if number else None, None, len(text or ""), "mine") for number, text in enumerate(texts)]
+    rows = [
+        (number, text, "xx" if number else None, None, len(text or ""), "mine") for number, text in enumerate(texts)
+    ]
     table(spark, rows, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
     table(spark, [(1, prose(9, 20))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
 def test_each_stage_acts_on_what_the_last_one_kept_and_a_run_can_be_resumed(spark, tmp_path, monkeypatch):
-    texts = [f"{prose(1)}\n{NOTICE}", None, "1234", f"{NOTICE}\n{prose(1)} more", f"{prose(2)} {prose(9, 20)}", f"{prose(3)}\n{NOTICE}"]
+    texts = [
+        f"{prose(1)}\n{NOTICE}", None, "1234", f"{NOTICE}\n{prose(1)} more", f"{prose(2)} {prose(9, 20)}", f"{prose(3)}\n{NOTICE}"
+    ]
     folder, output = write_tables(spark, tmp_path, texts), str(tmp_path / "out")
     stages = corpus_pipeline.STAGES
 

@@ -16,7 +16,9 @@ def test_statistics_by_hand(spark):
 
     statistics = by_id(measured, "all")
 
-    assert list(statistics[0]) == pytest.approx([9, 19 / 9, 1, 6 / 9, 4 / 9, 3 / 9, 3, 2 / 3, 14 / 19, 1 / 14, 2 / 19, 1 / 19, 2 / 19])
+    assert list(statistics[0]) == pytest.approx(
+        [9, 19 / 9, 1, 6 / 9, 4 / 9, 3 / 9, 3, 2 / 3, 14 / 19, 1 / 14, 2 / 19, 1 / 19, 2 / 19]
+    )
     assert list(statistics[1]) == [0] * len(STATISTICS)
 
 
@@ -31,7 +33,9 @@ def test_a_tree_finds_a_conjunction():
 
 
 def test_rules_compile_to_a_column(spark):
-    long, quiet = Condition(STATISTICS.index("words"), 2, True), Condition(STATISTICS.index("upper_case_share"), 0.5, False)
+    long, quiet = Condition(STATISTICS.index("words"), 2, True), Condition(
+        STATISTICS.index("upper_case_share"), 0.5, False
+    )
     model = RuleEnsemble(-1.0, {(long,): 1.0, (long, quiet): 2.0})
 
     scores = by_id(score_quality(documents(spark, ["a b", "A B C", "a b c"]), model), "score")
@@ -52,9 +56,13 @@ def test_the_lasso_keeps_few_rules_and_the_sample_is_bounded(spark):
     assert all((scores[n] >= 0.5) == (n % 3 == 0) for n in range(240, 300))
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(0, 1), (1, None), (None, 0)], 2 / 3), ([(0, 1), (1, 0)], 1 / 2)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 1 / 2), ([(0, 1), (1, None), (None, 0)], 2 / 3), ([(0, 1), (1, 0)], 1 / 2)]
+)
 def test_odd_rows_with_nothing_to_learn(spark, labels, score):
-    rows = documents(spark, [*ODD_TEXTS, (None, "a"), (0, None)]).withColumns({"statistics": F.lit(1), "label": F.lit(2)})
+    rows = documents(
+        spark, [*ODD_TEXTS, (None, "a"), (0, None)]
+    ).withColumns({"statistics": F.lit(1), "label": F.lit(2)})
 
     scored = score_quality(rows, fit_rule_ensemble(rows, table(spark, labels, LABELS)))
 

@@ -30,7 +30,7 @@ def test_findings_equal_a_plain_search(spark, sample_dir, tmp_path):
     texts = [
         *ODD_TEXTS,
         '🙂 PassWd" : "0123456789abcdef" and API_key=abcdefghijkl, apikey=abcdefghijk',
-        "token=secret= abcdefghijklmnop toKen=abcdefghijklmnop",
+        "token=secret= abcdefghijklmnop to\u212aen=abcdefghijklmnop",
         f"{ACCESS_KEY[:17]} {ACCESS_KEY[:18]} {'f' * 15} {'f' * 16} {'0' * 15}apikey=abcdefghijkl",
         *[row.text for row in read_table(spark, sample_dir, "documents").collect()],
     ]
@@ -41,7 +41,9 @@ def test_findings_equal_a_plain_search(spark, sample_dir, tmp_path):
     assert len(rows) == len(texts)
     for row in rows:
         spans = ",".join(plain_spans(texts[row.doc_id] or ""))
-        assert row[1:] == (*map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest(), spans)
+        assert row[1:] == (
+            *map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest(), spans
+        )
 
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
@@ -56,7 +58,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     first = scan(history, BASE_RULES)
     assert first == ([("a.py", 1, ["access"]), ("a.py", 2, []), ("copy.py", 1, ["access"])], 6)
     assert scan(history, BASE_RULES) == first
-    assert scan([("moved.py", 3, ACCESS_KEY), ("b.py", 3, "")], BASE_RULES) == ([("b.py", 3, []), ("moved.py", 3, ["access"])], 9)
+    assert scan(
+        [("moved.py", 3, ACCESS_KEY), ("b.py", 3, "")], BASE_RULES
+    ) == ([("b.py", 3, []), ("moved.py", 3, ["access"])], 9)
     assert scan(history[2:], (*BASE_RULES, Rule("pin", "[0-9]{4}"))) == ([("a.py", 2, ["pin"])], 10)
     assert scan(history[2:], (*BASE_RULES, Rule("pin", "[0-9]{6}"))) == ([("a.py", 2, [])], 11)
 

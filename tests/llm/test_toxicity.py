@@ -17,7 +17,7 @@ def test_disguises_are_folded_and_exceptions_respected(spark):
         "you 1d10t, you 1o$3r": ["idiot", "loser"],
         "іdіоt": ["idiot"],
         "ｉｄｉｏｔ and 𝐥𝐨𝐬𝐞𝐫": ["idiot", "loser"],
-        "id​iot": ["idiot"],
+        "id\u200biot": ["idiot"],
         "idiot$$$ a$$": ["ass", "idiot"],
         "morons": ["moron*"],
         "a moronic\n plan": ["moronic plan"],
@@ -78,7 +78,9 @@ def test_too_few_labels_give_an_empty_lexicon(spark, labels):
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
 
-    judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+    judged = toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    ).toPandas()
 
     assert judged[judged.toxic == 1].predicted.mean() > 0.9
     assert judged[judged.predicted == 1].toxic.mean() > 0.9
