@@ -57,9 +57,8 @@ def test_without_markup_the_neighbours_decide(extract):
 
 def test_odd_pages(extract):
     long = [f"line {number}" for number in range(30_000)]
-    htmls = [
-        None, "", "<", "<!--", "<script>x", "</p></div>", "<article>cut <a href='", "<article><div><b>" + "<div><b>".join(long)
-    ]
+    htmls = [None, "", "<", "<!--", "<script>x", "</p></div>", "<article>cut <a href='"]
+    htmls += ["<article><div><b>" + "<div><b>".join(long)]
 
     assert extract(*htmls) == ["", "", "", "", "", "", "cut", "\n".join(long)]
     assert extract() == []

@@ -17,9 +17,8 @@ from rxtally.llm.tokenizing import BatchTokenizer
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [
-    " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "the", "'s", "7", "!", "é", "東", "<|endoftext|>"
-]
+BLANKS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+FRAGMENTS = [*BLANKS, "a", "the", "'s", "7", "!", "é", "東", "<|endoftext|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:

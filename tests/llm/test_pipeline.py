@@ -20,9 +20,8 @@ def write_tables(spark, folder, texts: list) -> str:
 
 
 def test_each_stage_acts_on_what_the_last_one_kept_and_a_run_can_be_resumed(spark, tmp_path, monkeypatch):
-    texts = [
-        f"{prose(1)}\n{NOTICE}", None, "1234", f"{NOTICE}\n{prose(1)} more", f"{prose(2)} {prose(9, 20)}", f"{prose(3)}\n{NOTICE}"
-    ]
+    texts = [f"{prose(1)}\n{NOTICE}", None, "1234", f"{NOTICE}\n{prose(1)} more"]
+    texts += [f"{prose(2)} {prose(9, 20)}", f"{prose(3)}\n{NOTICE}"]
     folder, output = write_tables(spark, tmp_path, texts), str(tmp_path / "out")
     stages = corpus_pipeline.STAGES
 
