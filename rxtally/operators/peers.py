@@ -1,188 +1,95 @@
 """Each pharmacy's closest peers by the Jaccard similarity of the drugs they fill.
 
-Pairing all pharmacies that share a drug is out of the question, since nearly all fill the common ones.
-Two kinds of pass replace it:
-
-- A *sweep* compares each pharmacy with its neighbours in several MinHash orders. Its cost is linear.
-- An *exact search* uses a prefix filter to find every pair that could improve on the peers found so far.
-  It is cheap while assortments are narrow, and expensive once they overlap widely.
+Pairing all pharmacies that share a drug is out of the question, since nearly all fill the common ones. The search
+works in *sweeps* instead. Each sweep compares a pharmacy with its neighbours in new MinHash orders, where similar
+assortments tend to be adjacent, and with the peers of its peers. That is a fixed number of pairs per pharmacy.
 
 A pharmacy's drugs are kept as one array of numbers, which the drug catalogue bounds.
 """
 
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.operators.joins import lookup
 from rxtally.operators.ordering import with_previous
-from rxtally.storage.scratch import materialize
+from rxtally.storage.scratch import materialize, materialize_observing
 
 log = logging.getLogger(__name__)
 
-_ORDERS_PER_SWEEP = 16
-_SWEEPS_BEFORE_EXACT_SEARCH = 10
-
-# At about this many, an exact search costs as much as an audit and one more sweep.
-_CHEAP_PAIRS_PER_PHARMACY = 7000
+ORDERS_PER_SWEEP = 32
 
-# Quality measured on this many pharmacies is off by well under the margin.
-_AUDITED_PHARMACIES = 200
-_AUDIT_MARGIN = 0.03
 
-
-def similar_pharmacies(claims: DataFrame, peers: int = 5, quality: float = 0.9) -> DataFrame:
+def similar_pharmacies(claims: DataFrame, peers: int = 5, tolerance: float = 0.02) -> DataFrame:
     """Up to ``peers`` other pharmacies for each, with their exact ``similarity`` and ``peer_rank``.
 
-    The similarities sum to at least ``quality`` times those of the true best peers; 1 gives exactly those.
-    Where the exact search is cheap, it makes that certain for each single pharmacy. Otherwise sweeps are
-    repeated until an exactly searched sample shows it to hold overall, and if they do not get there, the
-    exact search is run after all.
+    Sweeps are repeated until one raises the sum of all similarities by no more than the share ``tolerance``. The
+    choice of peers is approximate, but repeatable.
     """
-    search = _PeerSearch(_assortments(claims), peers)
-    found = search.sweep(0, search.narrowest_sellers())
-    target = quality + _AUDIT_MARGIN
-    if target < 1 and not search.is_exact_search_cheap(found, quality):
-        audited = materialize(search.assortments.select("npi").orderBy(F.xxhash64("npi")).limit(_AUDITED_PHARMACIES))
-        attainable = _total_similarity(search.true_peers(audited))
-        for sweeps in range(1, _SWEEPS_BEFORE_EXACT_SEARCH):
-            reached = _total_similarity(found.join(audited, "npi"))
-            log.info("After %d sweeps, the audited similarities sum to %.1f of %.1f", sweeps, reached, attainable)
-            if reached >= target * attainable:
-                return found
-            found = search.sweep(sweeps, _with_peers_of_peers(found))
-    return search.exact_search(found, quality)
+    assortments = _assortments(claims)
+    found, total = None, 0.0
+    for sweep in count():
+        pairs = _adjacent(assortments, sweep)
+        if found is not None:
+            pairs = pairs.union(_with_peers_of_peers(found))
+        best = _best_of(_compared(pairs, assortments), peers)
+        found, reached = materialize_observing(best, "peers", total=F.zeroifnull(F.sum("similarity")))
+        log.info("After %d sweeps, the similarities sum to %.1f", sweep + 1, reached["total"])
+        if reached["total"] <= (1 + tolerance) * total + 1e-9:
+            return found
+        total = reached["total"]
 
 
 def _assortments(claims: DataFrame) -> DataFrame:
-    """Each pharmacy's ``drugs``, as numbers that ascend from the rarest drug to the most common."""
-    stocked = materialize(claims.select("npi", "ndc").distinct(), "stocked")
-    by_rarity = stocked.groupBy("ndc").count().repartitionByRange("count", "ndc").sortWithinPartitions("count", "ndc")
-    numbers = materialize(by_rarity.select("ndc", F.monotonically_increasing_id().alias("drug")), "drug-numbers")
-    return materialize(
-        lookup(stocked, numbers, "ndc").groupBy("npi").agg(F.sort_array(F.collect_list("drug")).alias("drugs")),
-        "assortments",
-    )
+    """Each pharmacy's ``drugs``, by a 64-bit hash of their code."""
+    stocked = claims.select("npi", F.xxhash64("ndc").alias("drug")).distinct()
+    return materialize(stocked.groupBy("npi").agg(F.collect_list("drug").alias("drugs")), "assortments")
 
 
-class _PeerSearch:
-    def __init__(self, assortments: DataFrame, peers: int):
-        self.assortments = assortments
-        self._peers = peers
-        # Of pharmacies with identical drugs only the first few can be anyone's peer, as ties go by npi.
-        twin_no = F.row_number().over(Window.partitionBy("drugs").orderBy("npi"))
-        eligible = assortments.withColumn("twin_no", twin_no).where(F.col("twin_no") <= peers + 1)
-        self._sellers = materialize(_postings(eligible.drop("twin_no")), "sellers").withColumnsRenamed(
-            {name: f"peer_{name}" for name in ("npi", "size", "left")}
-        )
-
-    def narrowest_sellers(self) -> DataFrame:
-        """Pair each pharmacy with the smallest assortments that have its most common drug.
-
-        No pharmacy that shares only that drug can beat these, so the exact search can skip it.
-        """
-        place = F.row_number().over(Window.partitionBy("drug").orderBy("peer_size", "peer_npi"))
-        narrowest = self._sellers.withColumn("place", place).where(F.col("place") <= self._peers + 1)
-        most_common = self.assortments.select("npi", F.array_max("drugs").alias("drug"))
-        return lookup(most_common, narrowest, "drug").select("npi", "peer_npi")
-
-    def sweep(self, number: int, pairs: DataFrame) -> DataFrame:
-        """The best peers among ``pairs`` and the pharmacies that are adjacent in this sweep's orders."""
-
-        def minhash(seed: int) -> Column:
-            return F.array_min(F.transform("drugs", lambda drug: F.xxhash64(F.lit([number, seed]), "order", drug)))
-
-        signatures = self.assortments.withColumn("order", F.explode(F.lit(list(range(_ORDERS_PER_SWEEP))))).select(
-            "npi", "order", minhash(0).alias("bucket"), minhash(1).alias("hash"), F.size("drugs").alias("size")
-        )
-        adjacent = with_previous(signatures, ["order", "bucket"], ["hash", "size", "npi"], {"peer_npi": "npi"})
-        return materialize(self._best_of(_both_ways(adjacent).union(pairs)), "peers")
-
-    def is_exact_search_cheap(self, found: DataFrame, quality: float) -> bool:
-        """Judged by an upper bound on the pairs it would look at, which takes only counts per drug."""
-        probes = self._probes(found, quality).groupBy("drug").agg(F.count("*").alias("probes"))
-        pairs = lookup(self._sellers, probes, "drug").agg(F.zeroifnull(F.sum("probes"))).first()[0]
-        return pairs <= _CHEAP_PAIRS_PER_PHARMACY * self.assortments.count()
-
-    def exact_search(self, found: DataFrame, quality: float) -> DataFrame:
-        """Improve the peers of each pharmacy in ``found`` so that they are certain to have ``quality``.
-
-        From their rarest shared drug on, two pharmacies can share no more drugs than either has left. That
-        bound is tested once per distinct (drug, size, left), before any pharmacies are paired.
-        """
-        shape = ["drug", "peer_size", "peer_left"]
-        most_shared = F.least("left", "peer_left")
-        probes = _spread(self._probes(found, quality), "npi")
-        promising = lookup(probes, self._sellers.select(*shape).distinct(), "drug").where(
-            most_shared >= F.col("bar") * (F.col("size") + F.col("peer_size") - most_shared)
-        )
-        rivals = lookup(promising, self._sellers, shape).select("npi", "peer_npi").distinct()
-        return self._best_of(rivals.union(found.select("npi", "peer_npi")))
-
-    def true_peers(self, few: DataFrame) -> DataFrame:
-        """The best peers of a few pharmacies, by counting shared drugs in one pass over all sellers."""
-        overlaps = (
-            lookup(self._sellers, _postings(self.assortments.join(few, "npi")), "drug")
-            .where(F.col("npi") != F.col("peer_npi"))
-            .groupBy("npi", "size", "peer_npi", "peer_size")
-            .agg(F.count("*").alias("shared"))
-        )
-        return self._ranked(overlaps)
-
-    def _probes(self, found: DataFrame, quality: float) -> DataFrame:
-        """The drugs of which a pharmacy must share one to reach the ``bar``, below which it cannot matter."""
-
-        def bar_if_outranking_all_but(kept: int) -> Column:
-            similarity_kept = F.sum(F.when(F.col("peer_rank") <= kept, F.col("similarity")).otherwise(0))
-            return (F.sum("similarity") / quality - similarity_kept) / (self._peers - kept)
-
-        bar = F.array_min(F.array(*map(bar_if_outranking_all_but, range(self._peers)))) - 1e-12
-        searchers = self.assortments.join(found.groupBy("npi").agg(bar.alias("bar")), "npi")
-        return _postings(searchers).where(F.col("left") >= F.col("bar") * F.col("size"))
-
-    def _best_of(self, pairs: DataFrame) -> DataFrame:
-        distinct_pairs = _spread(pairs.where(F.col("npi") != F.col("peer_npi")), "npi", "peer_npi").distinct()
-        peer_assortments = self.assortments.withColumnsRenamed({"npi": "peer_npi", "drugs": "peer_drugs"})
-        compared = lookup(lookup(distinct_pairs, self.assortments, "npi"), peer_assortments, "peer_npi")
-        sets = {"size": "drugs", "peer_size": "peer_drugs", "shared": F.array_intersect("drugs", "peer_drugs")}
-        return self._ranked(compared.withColumns({name: F.size(drugs) for name, drugs in sets.items()}))
-
-    def _ranked(self, overlaps: DataFrame) -> DataFrame:
-        similarity = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
-        most_similar_first = Window.partitionBy("npi").orderBy(F.desc("similarity"), "peer_npi")
-        return (
-            overlaps.withColumn("similarity", similarity)
-            .select("npi", "peer_npi", F.row_number().over(most_similar_first).alias("peer_rank"), "similarity")
-            .where(F.col("peer_rank") <= self._peers)
-        )
-
-
-def _postings(assortments: DataFrame) -> DataFrame:
-    """One row per pharmacy and drug, with the assortment's ``size`` and the drugs ``left`` from this one on."""
-    return (
-        assortments.withColumn("size", F.size("drugs"))
-        .select("*", F.posexplode("drugs").alias("position", "drug"))
-        .withColumn("left", F.col("size") - F.col("position"))
-        .drop("drugs", "position")
-    )
+def _adjacent(assortments: DataFrame, sweep: int) -> DataFrame:
+    """The pharmacies that follow each other in one of this sweep's orders. They share at least one drug."""
+
+    def hashed(seed: int, value: Column | str) -> Column:
+        return F.xxhash64(F.lit(seed), "order", value)
+
+    def minhash(seed: int) -> Column:
+        return F.array_min(F.transform("drugs", lambda drug: hashed(seed, drug)))
+
+    orders = F.sequence(F.lit(sweep * ORDERS_PER_SWEEP), F.lit((sweep + 1) * ORDERS_PER_SWEEP - 1))
+    keys = {"bucket": minhash(0), "hash": minhash(1), "size": F.size("drugs"), "lot": hashed(2, "npi")}
+    signatures = _spread(assortments, "npi").withColumn("order", F.explode(orders)).withColumns(keys).drop("drugs")
+    adjacent = with_previous(signatures, ["order", "bucket"], ["hash", "size", "lot", "npi"], {"peer_npi": "npi"})
+    return adjacent.select("npi", "peer_npi")
 
 
 def _with_peers_of_peers(found: DataFrame) -> DataFrame:
     pairs = found.select("npi", "peer_npi")
-    indirect = lookup(pairs.toDF("npi", "via"), pairs.toDF("via", "peer_npi"), "via").drop("via")
-    return _both_ways(pairs.union(indirect))
+    return pairs.union(lookup(pairs.toDF("npi", "via"), pairs.toDF("via", "peer_npi"), "via").drop("via"))
+
 
+def _compared(pairs: DataFrame, assortments: DataFrame) -> DataFrame:
+    """The ``similarity`` of each pair, computed once for both directions."""
+    ends = ("npi", "peer_npi")
+    unordered = pairs.where("npi != peer_npi").select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+    with_own = lookup(_spread(unordered, *ends).distinct(), assortments, "npi")
+    with_both = lookup(with_own, assortments.toDF("peer_npi", "peer_drugs"), "peer_npi")
+    counted = with_both.withColumn("shared", F.size(F.array_intersect("drugs", "peer_drugs")))
+    either = F.size("drugs") + F.size("peer_drugs") - F.col("shared")
+    return counted.select(*ends, (F.col("shared") / either).alias("similarity"))
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    both = F.create_map("npi", "peer_npi", "peer_npi", "npi")
-    return pairs.where(F.col("npi") != F.col("peer_npi")).select(F.explode(both).alias("npi", "peer_npi"))
+
+def _best_of(compared: DataFrame, peers: int) -> DataFrame:
+    both_ways = F.explode(F.create_map("npi", "peer_npi", "peer_npi", "npi")).alias("npi", "peer_npi")
+    most_similar_first = Window.partitionBy("npi").orderBy(F.desc("similarity"), "peer_npi")
+    return (
+        compared.select(both_ways, "similarity")
+        .select("npi", "peer_npi", F.row_number().over(most_similar_first).alias("peer_rank"), "similarity")
+        .where(F.col("peer_rank") <= peers)
+    )
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """These rows are small but costly, so adaptive execution must not pack them into few tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def _total_similarity(found: DataFrame) -> float:
-    return found.agg(F.zeroifnull(F.sum("similarity"))).first()[0]

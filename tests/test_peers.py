@@ -1,51 +1,35 @@
 """The peer search against a comparison of all pairs."""
 
-import logging
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from rxtally.operators import peers
 from rxtally.operators.peers import similar_pharmacies
 from rxtally.queries import estimates
-from rxtally.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, select
 
 
-def assortments_in(data_dir: str) -> dict[str, set[str]]:
-    return {npi: set(drugs) for npi, drugs in select(data_dir, "SELECT * FROM valid_claims").groupby("npi").ndc}
-
-
-def jaccard(left: set[str], right: set[str]) -> float:
-    return len(left & right) / len(left | right)
-
-
-def best_peers(npi: str, assortments: dict[str, set[str]]) -> list[tuple]:
-    own = assortments[npi]
-    ranked = sorted((-jaccard(own, drugs), peer) for peer, drugs in assortments.items() if peer != npi and own & drugs)
-    return [(npi, peer, rank, -negated) for rank, (negated, peer) in enumerate(ranked[:5], start=1)]
-
-
-def test_every_pharmacy_gets_peers_within_the_promised_quality(spark, data_dir):
-    assortments = assortments_in(data_dir)
-    found = {npi: [] for npi in assortments}
-    for row in estimates.similar_pharmacies(spark, data_dir).collect():
-        found[row.npi].append(row)
-
-    for npi, rows in found.items():
-        rows.sort(key=lambda row: (-row.similarity, row.peer_npi))
-        assert [row.peer_rank for row in rows] == [1, 2, 3, 4, 5][: len(rows)]
-        assert len({row.peer_npi for row in rows} - {npi}) == len(rows)
-        assert all(0 < row.similarity == jaccard(assortments[npi], assortments[row.peer_npi]) for row in rows)
-        assert sum(row.similarity for row in rows) >= 0.9 * sum(peer[3] for peer in best_peers(npi, assortments))
+def assert_close_to_the_best(found: pd.DataFrame, claims: pd.DataFrame) -> None:
+    """The similarities are exact, ranked in order, and reach 95% of what the true best five would."""
+    (rows, npis), (columns, drugs) = claims.npi.factorize(), claims.ndc.factorize()
+    fills = np.zeros((len(npis), len(drugs)), dtype=np.float32)
+    fills[rows, columns] = 1
+    shared, sizes = (fills @ fills.T).astype(float), fills.sum(axis=1, dtype=float)
+    similarities = shared / (sizes[:, None] + sizes - shared) - np.eye(len(fills))
 
+    found = found.sort_values(["similarity", "peer_npi"], ascending=[False, True])
+    assert (found.peer_rank == found.groupby("npi").cumcount() + 1).all() and (found.peer_rank <= 5).all()
+    assert not found.duplicated(["npi", "peer_npi"]).any() and (found.similarity > 0).all()
+    assert (found.similarity == similarities[npis.get_indexer(found.npi), npis.get_indexer(found.peer_npi)]).all()
+    assert found.similarity.sum() >= 0.95 * np.sort(similarities)[:, -5:].sum()
 
-def test_full_quality_gives_exactly_the_best_peers(spark, data_dir):
-    assortments = assortments_in(data_dir)
 
-    result = similar_pharmacies(Warehouse(spark, data_dir).claims(), quality=1.0)
+def test_peers_are_close_to_the_best(spark, data_dir):
+    found = estimates.similar_pharmacies(spark, data_dir).toPandas()
 
-    assert_same_rows(result.collect(), [peer for npi in assortments for peer in best_peers(npi, assortments)])
+    assert_close_to_the_best(found, select(data_dir, "SELECT * FROM valid_claims"))
 
 
 @pytest.mark.parametrize(("second_drug", "similarity"), [("string(id)", 1 / 3), ("'also common'", 1.0)])
@@ -57,18 +41,17 @@ def test_a_drug_that_everybody_fills_does_not_pair_everybody(spark, second_drug,
     assert_same_rows(counts.collect(), [(similarity, 5 * 60_000)])
 
 
-def test_widely_overlapping_assortments_are_handled_by_audited_sweeps(spark, caplog):
-    random = np.random.default_rng(1)
-    fills = np.zeros((1500, 3000), dtype=np.float32)
-    fills[(random.random(600_000) ** 3 * 1500).astype(int), (3000 ** random.random(600_000)).astype(int)] = 1
-    shared, sizes = fills @ fills.T, fills.sum(axis=1)
-    similarities = shared / (sizes[:, None] + sizes - shared) - np.eye(len(fills))
-    claims = spark.createDataFrame(pd.DataFrame(np.argwhere(fills).astype(str), columns=["npi", "ndc"]))
+def test_widely_overlapping_assortments_take_a_steady_number_of_comparisons_each(spark, monkeypatch):
+    best_of, compared = peers._best_of, []
+    monkeypatch.setattr(peers, "_best_of", lambda pairs, count: compared.append(pairs.count()) or best_of(pairs, count))
 
-    with caplog.at_level(logging.INFO, "rxtally"):
-        result = similar_pharmacies(claims).toPandas()
+    def comparisons(pharmacies: int) -> int:
+        draws = np.random.default_rng(1).random((2, 400 * pharmacies))
+        codes = {"npi": draws[0] ** 3 * pharmacies, "ndc": 3000 ** draws[1]}
+        claims = pd.DataFrame(codes).astype(int).drop_duplicates().astype(str)
+        compared.clear()
+        found = similar_pharmacies(spark.createDataFrame(pa.Table.from_pandas(claims, preserve_index=False)))
+        assert_close_to_the_best(found.toPandas(), claims)
+        return max(compared)
 
-    assert "sweeps" in caplog.text
-    exact = similarities[result.npi.astype(int), result.peer_npi.astype(int)]
-    np.testing.assert_allclose(result.similarity, exact, rtol=1e-6)
-    assert result.similarity.sum() >= 0.9 * np.sort(similarities)[:, -5:].sum()
+    assert comparisons(1500) < 4 * comparisons(500)
