@@ -139,14 +139,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest = FileIngestStream(spark, f"{args.output}/ingest", deliveries.options)
     followers = [] if args.job == "ingest" else [_stream_job(deliveries, args)]
     if args.every:
-        queries = ingest.start(*map(deliveries.stream, ingest.inputs), processingTime=args.every)
-        for job in followers:
-            queries += job.start(*map(ingest.events, job.inputs), processingTime=args.every)
-        supervise(queries)
+        pause = _seconds_in(spark, args.every)
+        ingest.drain_folders(deliveries)
+        queries = [
+            query for job in followers for query in job.start(*ingest.inputs_for(job), processingTime=args.every)
+        ]
+        supervise(queries, lambda: ingest.drain_folders(deliveries), pause)
     else:
         ingest.drain_folders(deliveries)
         for job in followers:
-            job.drain(*map(ingest.events, job.inputs))
+            job.drain(*ingest.inputs_for(job))
+
+
+def _seconds_in(spark: SparkSession, interval: str) -> float:
+    return spark.sql("SELECT unix_millis(timestamp_seconds(0) + CAST(? AS interval)) / 1000", [interval]).first()[0]
 
 
 def _stream_job(deliveries: Folders, args: argparse.Namespace) -> StreamJob:

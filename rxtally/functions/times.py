@@ -38,8 +38,3 @@ def epoch_micros(time: Column) -> Column:
 def as_instant(time: Column) -> Column:
     """Read a wall-clock time as UTC. Watermarks and event-time windows need a zoned timestamp."""
     return F.timestamp_micros(epoch_micros(time))
-
-
-def from_epoch_micros(micros: int) -> Column:
-    """The literal whose ``epoch_micros`` is ``micros``."""
-    return wall_clock(datetime(1970, 1, 1) + timedelta(microseconds=micros))

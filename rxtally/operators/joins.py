@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -33,12 +33,12 @@ def lookup(facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: s
     return _join(*salted, [*keys, "salt"], how).drop("salt")
 
 
-def with_one_salt(rows: DataFrame, salts: int, name: str = "salt") -> DataFrame:
+def with_one_salt(rows: DataFrame, salts: Column | int, name: str = "salt") -> DataFrame:
     """Add a salt that depends on all of a row's values, so a repeated task draws the same one."""
     return rows.withColumn(name, F.pmod(F.hash(*rows.columns), salts))
 
 
-def with_every_salt(rows: DataFrame, salts: int, name: str = "salt") -> DataFrame:
+def with_every_salt(rows: DataFrame, salts: Column | int, name: str = "salt") -> DataFrame:
     """Copy each row once for every salt, so that it meets all rows of ``with_one_salt``."""
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 

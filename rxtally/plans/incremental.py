@@ -5,37 +5,44 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.datasets import CLAIMS, REVERTS
-from rxtally.frames import union_all
+from rxtally.datasets import CLAIMS, REVERTS, Dataset
+from rxtally.frames import stack, union_all
 from rxtally.functions.times import wall_clock
 from rxtally.operators import metrics
-from rxtally.operators.joins import lookup, prefilter
+from rxtally.operators.joins import lookup
 from rxtally.operators.validation import valid_rows
-from rxtally.session import map_concurrently
-from rxtally.storage.tables import AppendTable, TotalsTable
+from rxtally.storage.scratch import materialize, materialize_observing
+from rxtally.storage.tables import AppendTable, BucketedTable, TotalsTable
 
 log = logging.getLogger(__name__)
 
-_CLAIMS = "id string, npi string, ndc string, price double, quantity double, received_at timestamp_ntz"
-_REVERTS = "id string, reverted long, received_at timestamp_ntz"
+_EVENTS = (
+    "dataset string, id string, claim_id string, npi string, ndc string, price double, quantity double, "
+    "ts timestamp_ntz, received_at timestamp_ntz"
+)
+_COUNTS = "dataset string, id string, npi string, ndc string, copies long"
 _TOTALS = (
     "npi string, ndc string, fills long, price_sum double, unit_price_sum double, unit_price_count long, reverted long"
 )
 
 
 class MetricsStore:
-    """Stored metric totals, and the claims and reverts that later loads must still be matched against.
+    """Stored metric totals, and what later loads must still be matched against.
+
+    A load appends to three tables in turn: its rows to a journal, their counts per claim id to a table that is
+    bucketed by that id, and its sums to the totals. A revert may come any time before or after its claim, so no
+    count can ever be forgotten; but thanks to the buckets only a load's own rows are shuffled.
 
-    A revert may come any time before or after its claim, so neither can ever be forgotten. A load
-    appends to all three tables. It scans the ids of earlier loads, and unless it is very large itself,
-    shuffles only the rows that it has partners for.
+    ``buckets`` applies to a new store, and by default is the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50, buckets: int | None = None):
         self.spark = spark
-        self._claims = AppendTable(spark, f"{path}/claims", _CLAIMS, compact_after)
-        self._reverts = AppendTable(spark, f"{path}/reverts", _REVERTS, compact_after)
+        self._journal = AppendTable(spark, f"{path}/journal", _EVENTS, compact_after)
+        self._counts = BucketedTable(spark, f"{path}/counts", _COUNTS, "id", buckets, compact_after)
         self._totals = TotalsTable(spark, f"{path}/totals", _TOTALS, metrics.PHARMACY_AND_DRUG, compact_after)
+        if self._journal.version() is None and self.last_finished() is not None:
+            raise ValueError(f"{path} has totals but no journal of the rows behind them; build the store anew")
 
     def read(self) -> DataFrame:
         """The metrics over all finished loads."""
@@ -46,69 +53,77 @@ class MetricsStore:
 
     def unfinished(self) -> int | None:
         """The load that a stop has interrupted, if any."""
-        started = {self._claims.version(), self._reverts.version()} - {None, self.last_finished()}
-        return max(started, default=None)
-
-    def unseen(self, claims: DataFrame, reverts: DataFrame) -> list[DataFrame]:
-        """The valid claims and reverts that were received after the last stored ones of their kind."""
-        return [
-            _received_after(valid_rows(claims, CLAIMS), self._claims),
-            _received_after(valid_rows(reverts, REVERTS), self._reverts),
-        ]
-
-    def apply(self, load: int, claims: DataFrame, reverts: DataFrame) -> None:
-        """Validate and merge a load. Loads are numbered in ascending order; a repeated one is ignored."""
+        started = self._journal.version()
+        return None if started == self.last_finished() else started
+
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The rows of a growing table of ``as_events`` that no load has brought yet, repeats counted.
+
+        Deliveries whose number of rows has not changed are passed over after a look at ``received_at`` alone. The
+        others are compared with the journal row by row, so a load may end anywhere and rows may come in any order.
+        """
+        events = events.select(*self._journal.schema.names)
+        if self._journal.version() is None:
+            return events
+        delivery, journal = ["dataset", "received_at"], self._journal.read()
+        signed = union_all([events.withColumn("sign", F.lit(1)), journal.withColumn("sign", F.lit(-1))])
+        grown = signed.groupBy(*delivery).agg(F.sum("sign").alias("growth")).where("growth > 0").drop("growth")
+        grown, found = materialize_observing(grown, "grown-deliveries", since=F.min("received_at").cast("string"))
+        recent = F.col("received_at") >= F.lit(found["since"]).cast("timestamp_ntz")
+        offered, merged = (lookup(rows.where(recent), grown, delivery) for rows in (events, journal))
+        return materialize(offered.exceptAll(merged), "unseen-events")
+
+    def apply(self, load: int, events: DataFrame) -> None:
+        """Validate and merge rows of ``as_events``. Loads are numbered upwards; a repeated one is ignored."""
         if self._totals.has(load):
             log.info("Load %d is merged already", load)
             return
         if (unfinished := self.unfinished()) not in (None, load):
             raise ValueError(f"load {unfinished} was interrupted and must be applied before load {load}")
 
-        revert_counts = (
-            valid_rows(reverts, REVERTS)
-            .groupBy(F.col("claim_id").alias("id"))
-            .agg(F.count("*").alias("reverted"), F.max("received_at").alias("received_at"))
-        )
-        batches = {self._claims: valid_rows(claims, CLAIMS), self._reverts: revert_counts}
-        map_concurrently(self.spark, lambda table: table.merge(batches[table], load), batches)
-        self._totals.merge(self._added_totals(load), load)
-
-    def _added_totals(self, load: int) -> DataFrame:
-        """New claims with all reverts so far, plus earlier claims with the new reverts."""
-        new_claims, new_reverts = self._claims.last_changes(), self._reverts.last_changes()
-        all_reverts = (
-            prefilter(self._reverts.read(), new_claims, "id").groupBy("id").agg(F.sum("reverted").alias("reverted"))
-        )
-        earlier_claims = prefilter(self._claims.read(before=load), new_reverts, "id").select("id", "npi", "ndc")
-        return (
-            union_all([lookup(new_claims, all_reverts, "id", "left"), lookup(earlier_claims, new_reverts, "id")])
-            .groupBy(*metrics.PHARMACY_AND_DRUG)
-            .agg(*metrics.price_totals(), F.zeroifnull(F.sum("reverted")).alias("reverted"))
-        )
-
-
-def _received_after(rows: DataFrame, table: AppendTable) -> DataFrame:
-    latest = None if table.version() is None else table.read().agg(F.max("received_at")).first()[0]
-    return rows if latest is None else rows.where(F.col("received_at") > wall_clock(latest))
+        self._journal.merge(events, load)
+        claims, reverts = (valid_rows(_of(self._journal.last_changes(), kind), kind) for kind in (CLAIMS, REVERTS))
+        ids = union_all([claims, reverts.select("dataset", F.col("claim_id").alias("id"))])
+        self._counts.merge(ids.groupBy("dataset", "id", "npi", "ndc").agg(F.count("*").alias("copies")), load)
+        with self._counts.in_buckets() as counts:
+            added = union_all([claims, new_matches(counts, load)]).groupBy(*metrics.PHARMACY_AND_DRUG)
+            reverted = F.zeroifnull(F.sum("reverted")).alias("reverted")
+            self._totals.merge(added.agg(*metrics.price_totals(), reverted), load)
+
+
+def as_events(claims: DataFrame, reverts: DataFrame) -> DataFrame:
+    """Claims and reverts in one table or stream, told apart by ``dataset``."""
+    return stack({CLAIMS.name: claims, REVERTS.name: reverts})
+
+
+def new_matches(counts: DataFrame, load: int) -> DataFrame:
+    """The pairs that a load adds: its claims with all reverts so far, and earlier claims with its reverts."""
+
+    def pairs(claims: DataFrame, reverts: DataFrame) -> DataFrame:
+        matched = claims.join(reverts.groupBy("id").agg(F.sum("copies").alias("reverts")), "id")
+        return matched.select("npi", "ndc", (F.col("copies") * F.col("reverts")).alias("reverted"))
+
+    claims, reverts, is_new = _of(counts, CLAIMS), _of(counts, REVERTS), F.col("batch") == load
+    return pairs(claims.where(is_new), reverts).union(pairs(claims.where(~is_new), reverts.where(is_new)))
 
 
 def catch_up(store: MetricsStore, claims: DataFrame, reverts: DataFrame, period: str = "quarter") -> DataFrame:
     """Merge the rows that the store has not seen, one load per ``period`` of ``received_at``, oldest first.
 
-    A rerun first finishes an interrupted load from what it had stored. It also picks up later deliveries
-    in a period that was still open, even if one table lags behind the other. Returns the new metrics.
+    A rerun first finishes an interrupted load from the journal. Returns the new metrics.
     """
+    events = as_events(claims, reverts)
     if (unfinished := store.unfinished()) is not None:
-        store.apply(unfinished, claims.limit(0), reverts.limit(0))
+        store.apply(unfinished, events.limit(0))
 
     received_at = F.col("received_at")
-    unseen = store.unseen(claims, reverts)
-    periods = (
-        union_all(rows.select(received_at) for rows in unseen)
-        .groupBy(F.trunc(received_at.cast("date"), period))
-        .agg(F.min(received_at), F.max(received_at))
-    )
+    unseen = store.unseen(events)
+    periods = unseen.groupBy(F.trunc(received_at.cast("date"), period)).agg(F.min(received_at), F.max(received_at))
     for load, (_, first, last) in enumerate(sorted(periods.collect()), start=(store.last_finished() or 0) + 1):
         log.info("Load %d has the deliveries from %s to %s", load, first, last)
-        store.apply(load, *[rows.where(received_at.between(wall_clock(first), wall_clock(last))) for rows in unseen])
+        store.apply(load, unseen.where(received_at.between(wall_clock(first), wall_clock(last))))
     return store.read()
+
+
+def _of(events: DataFrame, dataset: Dataset) -> DataFrame:
+    return events.where(F.col("dataset") == dataset.name)

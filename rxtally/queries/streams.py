@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.datasets import CLAIMS
+from rxtally.datasets import CLAIMS, REVERTS
 from rxtally.functions.times import wall_clock
 from rxtally.sources.deliveries import spread_over_cores
 from rxtally.sources.warehouse import Warehouse
@@ -16,16 +16,19 @@ from rxtally.storage.scratch import scratch_folder
 from rxtally.streaming.events import ClaimStatusStream, DistinctEventsStream, PriceAlertsStream
 from rxtally.streaming.files import FileIngestStream
 from rxtally.streaming.job import StreamJob
-from rxtally.streaming.on_time import DailyChainTotalsStream, RevertMatchesStream
+from rxtally.streaming.on_time import DailyChainTotalsStream, RevertMatchesStream, Spread
 from rxtally.streaming.replay import replay
 from rxtally.streaming.reports import MetricsStream, QuantitiesStream, TopChainsStream
 
+_FILES_PER_CORE = 5000
+
 
 def stream_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate claim and revert files as they arrive, and store each valid record once."""
     job = FileIngestStream(spark, scratch_folder(spark, "stream"))
     archive = Warehouse(spark, data_dir).archive(*job.inputs)
-    return replay(job, *[spread_over_cores(archive.files(dataset)) for dataset in job.inputs])
+    files = [spread_over_cores(archive.files(dataset)) for dataset in job.inputs]
+    return replay(job, *files, rows_per_core=_FILES_PER_CORE)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,14 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair reverts with claims filled up to 14 days before, keeping only recent events in state."""
-    return _replay_events(RevertMatchesStream(spark, scratch_folder(spark, "stream")), data_dir)
+    tables = Warehouse(spark, data_dir)
+    job = RevertMatchesStream(
+        spark,
+        scratch_folder(spark, "stream"),
+        claim_spread=Spread.measured(tables.raw(CLAIMS), "id"),
+        revert_spread=Spread.measured(tables.raw(REVERTS), "claim_id"),
+    )
+    return _replay_events(job, data_dir)
 
 
 def stream_claim_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rxtally.datasets import DELIVERED, TEXT, Dataset
+from rxtally.datasets import DELIVERED, TEXT, TIME, Dataset
 from rxtally.frames import empty_frame, union_all
 from rxtally.sources.records import STANDARD, Load, ReadOptions, parse_files
 from rxtally.storage import filesystem
@@ -22,7 +22,9 @@ from rxtally.storage.scratch import scratch_folder
 # By default a file stream silently skips a file whose modification time is a week behind the newest.
 REMEMBER_ALL_FILES = {"maxFileAge": "36500d"}
 
-_FILES = StructType([StructField("file_path", TEXT), StructField("body", TEXT)])
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
+FILES_SCHEMA = StructType([StructField("file_path", TEXT), StructField("received_at", TIME), StructField("body", TEXT)])
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -32,7 +34,7 @@ class Deliveries(Protocol):
     spark: SparkSession
 
     def files(self, dataset: Dataset) -> DataFrame:
-        """One row per input file, with its ``file_path`` and ``body``."""
+        """One row per input file, with its ``file_path``, ``received_at`` and ``body``."""
 
     def load(self, dataset: Dataset) -> Load:
         """The checked records of those files."""
@@ -76,7 +78,10 @@ class Archive:
 
 @dataclass(frozen=True)
 class Folders:
-    """Files on any file system that Spark can read; ``folders`` lists those of each dataset by its name."""
+    """Files on any file system that Spark can read; ``folders`` lists those of each dataset by its name.
+
+    A file was ``received_at`` the time of its last modification, in the session's time zone.
+    """
 
     spark: SparkSession
     folders: Mapping[str, Sequence[str]]
@@ -94,8 +99,20 @@ class Folders:
         """The ``file_path`` of every input file there is now, whether or not it can be read."""
         return self._scan(dataset)[1]
 
+    def named(self, paths: Sequence[str], dataset: Dataset) -> DataFrame:
+        """Those of a few ``listed`` files that can be opened and are not empty."""
+        files = [empty_frame(self.spark, FILES_SCHEMA)]
+        for folder in self._qualified_folders(dataset):
+            own = {path for path in paths if path.rpartition("/")[0] == folder}
+            if hidden := {path for path in own if path.startswith(f"{folder}/_")}:
+                files.append(self._read_hidden(folder, sorted(hidden), dataset))
+            if plain := [filesystem.escape_glob(path) for path in own - hidden if filesystem.exists(self.spark, path)]:
+                scan = self.spark.read.load(plain, "binaryFile", **_scan_options(dataset))
+                files.append(_as_text(scan, folder, dataset))
+        return union_all(files)
+
     def stream(self, dataset: Dataset) -> DataFrame:
-        """The input files as they land, however old they look.
+        """The input files as they land, however old they look, oldest first and in batches of bounded size.
 
         The folders must exist. Spark's file streams pass over files that are empty, cannot be opened or
         have a name that starts with ``_``; compare with ``listed`` to find them.
@@ -104,7 +121,7 @@ class Folders:
         if not folders:
             raise ValueError(f"no folder was given for {dataset.name}")
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        reader = reader.options(**_scan_options(dataset), **REMEMBER_ALL_FILES)
+        reader = reader.options(**_scan_options(dataset), **REMEMBER_ALL_FILES, **batch_limit(self.spark))
         return union_all(_as_text(reader.load(filesystem.escape_glob(path)), path, dataset) for path in folders)
 
     def _qualified_folders(self, dataset: Dataset) -> list[str]:
@@ -113,7 +130,7 @@ class Folders:
 
     def _scan(self, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
         """The files that Spark can open, and the paths of all that it has listed."""
-        files, listed = [empty_frame(self.spark, _FILES)], []
+        files, listed = [empty_frame(self.spark, FILES_SCHEMA)], []
         for folder in self._qualified_folders(dataset):
             if not filesystem.exists(self.spark, folder):
                 continue
@@ -131,12 +148,22 @@ class Folders:
         return self.spark.read.load(filesystem.escape_glob(folder), "binaryFile", **_scan_options(dataset))
 
     def _read_hidden(self, folder: str, paths: Sequence[str], dataset: Dataset) -> DataFrame:
-        """Spark never reads a name that starts with ``_``, so such files are read from renamed copies."""
+        """Spark never reads a name that starts with ``_``, so such files are read from copies named by their time."""
         copies = filesystem.qualified(self.spark, scratch_folder(self.spark, "renamed"))
         for path in paths:
-            filesystem.copy(self.spark, path, f"{copies}/copy{path.rpartition('/')[2]}")
-        original = F.replace("file_path", F.lit(f"{copies}/copy"), F.lit(f"{folder}/"))
-        return _as_text(self._read_binary(copies, dataset), copies, dataset).withColumn("file_path", original)
+            name = f"{filesystem.modified_millis(self.spark, path)}{path.rpartition('/')[2]}"
+            filesystem.copy(self.spark, path, f"{copies}/{name}")
+        millis, name = (F.regexp_extract("file_path", r"/(-?\d+)(_[^/]*)\z", group) for group in (1, 2))
+        original = {
+            "file_path": F.concat(F.lit(f"{folder}/"), name),
+            "received_at": F.timestamp_millis(millis.cast("long")).cast(TIME),
+        }
+        return _as_text(self._read_binary(copies, dataset), copies, dataset).withColumns(original)
+
+
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """Options that pace a file stream. What does not fit into one batch comes in the next."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
 
 
 def spread_over_cores(files: DataFrame) -> DataFrame:
@@ -157,7 +184,9 @@ def _scan_options(dataset: Dataset) -> dict[str, str]:
 
 def _as_text(scan: DataFrame, folder: str, dataset: Dataset) -> DataFrame:
     return scan.where(is_input_file(F.col("path"), [folder], dataset)).select(
-        F.col("path").alias("file_path"), F.try_validate_utf8(F.col("content").cast("string")).alias("body")
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").cast(TIME).alias("received_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 

@@ -17,9 +17,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 _ESCAPED_BRACE = r"\u007"
 
+# Characters that Unicode sets aside for a program's internal use. They bracket a number that is passed off as text.
+_NUMBER_MARK = "\ufdd0\ufdef\ufdd0"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+_NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 
-def array_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Split (file_path, body) rows that each hold a JSON array into raw records; see ``sources.records``."""
+
+def array_records(files: DataFrame, names: Sequence[str], text_names: Sequence[str]) -> DataFrame:
+    """Split (file_path, body) rows that each hold a JSON array into raw records; see ``sources.records``.
+
+    Numbers in the fields ``text_names`` keep the spelling that they were delivered in.
+    """
     body, elements = F.col("body"), F.col("elements")
     problem = (
         F.when(elements.isNotNull(), None)
@@ -30,20 +38,22 @@ def array_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .otherwise("the file is not a JSON array")
     )
     return (
-        files.withColumn("elements", _array_elements(body))
+        files.withColumn("body", _marking_numbers(body, text_names))
+        .withColumn("elements", _array_elements(body))
         .select("file_path", problem.alias("problem"), "elements")
         .select("file_path", "problem", F.posexplode_outer(elements).alias("row_index", "record"))
         .transform(_with_fields, names)
     )
 
 
-def object_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+def object_records(files: DataFrame, names: Sequence[str], text_names: Sequence[str]) -> DataFrame:
     """Raw records of the files that hold a single JSON object, or one per line, instead of an array.
 
     ``row_index`` is the line number. Lines that are not one whole object give no record.
     """
     body = F.col("body")
     lines = F.when(_sole_object(body).isNotNull(), F.array(body)).otherwise(F.split(body, "\n"))
+    lines = F.transform(lines, lambda line: _marking_numbers(line, text_names))
     return (
         files.where(body.isNotNull() & _array_elements(body).isNull())
         .select("file_path", F.posexplode(F.transform(lines, _sole_object)).alias("row_index", "record"))
@@ -57,7 +67,27 @@ def _with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     as_text = StructType([StructField(name, StringType()) for name in names])
     document = F.when(F.col("record").startswith("{"), F.col("record"))
     parsed = with_columns_once(records, {"texts": F.from_json(document, as_text, _STRICT)})
-    return parsed.withColumn("field_names", F.json_object_keys(document))
+    unmarked = F.struct(*[_without_marks(F.col("texts")[name]).alias(name) for name in names])
+    return parsed.withColumns(
+        {
+            "field_names": F.json_object_keys(document),
+            "texts": F.when(F.col("record").contains(_NUMBER_MARK), unmarked).otherwise(F.col("texts")),
+            "record": _without_marks(F.col("record")),
+        }
+    )
+
+
+def _marking_numbers(text: Column, text_names: Sequence[str]) -> Column:
+    """``from_json`` respells numbers: 1.50 as 1.5. If a text field may hold one, all become marked strings."""
+    any_name = "|".join(text_names)
+    at_risk = rf'"(?:{any_name})"\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE])'
+    may_have_escaped_name = text.contains(r"\u006") | text.contains(r"\u007") | text.contains(r"\u005")
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER + _NUMBER_VALUE, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    return F.when(text.rlike(at_risk) | (text.contains("\\") & may_have_escaped_name), marked).otherwise(text)
+
+
+def _without_marks(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_NUMBER_MARK}"?', "")
 
 
 def _opens_with(text: Column, bracket: str) -> Column:

@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxtally.datasets import NUMBER, TIME, Dataset, Field
+from rxtally.datasets import NUMBER, TEXT, TIME, Dataset, Field
 from rxtally.frames import union_all, with_columns_once
 from rxtally.functions.conversion import strip_leading_zeros, to_number, to_time
 from rxtally.sources.csv_files import csv_records
 from rxtally.sources.json_files import array_records, object_records
 from rxtally.storage.scratch import materialize
 
-_SPLITTERS = {"json": array_records, "csv": csv_records}
 _CODE_COLUMNS = ("npi", "ndc")
 
 
@@ -115,9 +114,13 @@ class Load:
             return self
         return replace(self, records=materialize(self.records, self.dataset.name), is_stored=True)
 
+    def passed_over(self, listed: DataFrame) -> DataFrame:
+        """Each listed ``file_path`` that the scan passed over in silence."""
+        return listed.join(self.records.select("file_path").distinct(), "file_path", "left_anti")
+
     def accounting_for(self, listed: DataFrame) -> "Load":
-        """Add as unreadable each listed ``file_path`` that the scan passed over in silence."""
-        passed_over = listed.join(self.records.select("file_path").distinct(), "file_path", "left_anti").select(
+        """Add the files that were ``passed_over`` as unreadable."""
+        passed_over = self.passed_over(listed).select(
             "file_path",
             F.lit("unreadable").alias("status"),
             F.lit("the file is empty or could not be opened").alias("problem"),
@@ -168,7 +171,9 @@ class Load:
 
 def raw_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Split (file_path, body) rows by the rules of the dataset's format."""
-    return _SPLITTERS[dataset.file_format](files, dataset.names_in_files)
+    if dataset.file_format == "csv":
+        return csv_records(files, dataset.names_in_files)
+    return array_records(files, dataset.names_in_files, _text_names(dataset))
 
 
 def parse_files(files: DataFrame, dataset: Dataset, options: ReadOptions = STANDARD) -> Load:
@@ -178,4 +183,9 @@ def parse_files(files: DataFrame, dataset: Dataset, options: ReadOptions = STAND
 
 def recover_files(files: DataFrame, dataset: Dataset, options: ReadOptions = STANDARD) -> Load:
     """Parse the JSON files that ``parse_files`` skips for holding one object or JSON Lines."""
-    return Load(dataset, check_records(object_records(files, dataset.names_in_files), dataset, options))
+    raw = object_records(files, dataset.names_in_files, _text_names(dataset))
+    return Load(dataset, check_records(raw, dataset, options))
+
+
+def _text_names(dataset: Dataset) -> list[str]:
+    return [field.name_in_files for field in dataset.fields if field.type == TEXT]

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from rxtally.datasets import CLAIMS, PHARMACIES, PHARMACY_UPDATES, REVERTS, TEXT, TIME, Dataset
+from rxtally.datasets import CLAIMS, PHARMACIES, PHARMACY_UPDATES, REVERTS, Dataset
 from rxtally.operators.validation import valid_rows
-from rxtally.sources.deliveries import Archive, standard_folders
+from rxtally.sources.deliveries import FILES_SCHEMA, Archive, standard_folders
 
-ARCHIVE_SCHEMA = StructType(
-    [StructField("file_path", TEXT), StructField("received_at", TIME), StructField("body", TEXT)]
-)
 _ARCHIVE_TABLES = {"pharmacies": "pharmacy_files", "claims": "claim_files", "reverts": "revert_files"}
 
 
@@ -44,7 +41,7 @@ class Warehouse:
 
     def archive(self, *datasets: Dataset, roots: tuple[str, ...] = ("input",)) -> Archive:
         """The archived files of the given datasets that were delivered to ``<root>/<dataset>``."""
-        tables = {d.name: self._table(_ARCHIVE_TABLES[d.name], ARCHIVE_SCHEMA) for d in datasets}
+        tables = {d.name: self._table(_ARCHIVE_TABLES[d.name], FILES_SCHEMA) for d in datasets}
         return Archive(self.spark, tables, standard_folders(*roots))
 
     def _table(self, name: str, schema: StructType) -> DataFrame:

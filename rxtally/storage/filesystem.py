@@ -34,6 +34,16 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches if match.isFile())
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def copy(spark: SparkSession, source: str, target: str) -> None:
     source_system, source_location = _resolve(spark, source)
     target_system, target_location = _resolve(spark, target)

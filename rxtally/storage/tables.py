@@ -7,10 +7,11 @@ again is ignored. Reading combines the folders. A table has one writer at a time
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -111,13 +112,12 @@ class AppendTable:
         if first < last:
             self._clear_own_superseded()
         path = filesystem.qualified(self.spark, f"{self.path}/batch-{last}-from{first}-{uuid.uuid4().hex[:12]}")
-        (
-            rows.select(*self.schema.names, F.lit(last).cast("long").alias("_version"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(path)
-        )
+        self._save(rows.select(*self.schema.names, F.lit(last).cast("long").alias("_version")), path)
         self._written_here.append(_Folder(first, last, path))
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        _marking_success(rows).parquet(path)
+
     def _clear_own_superseded(self) -> None:
         """Runs before more folders are superseded, so those that readers may be using stay a while longer."""
         live = self._live_folders()
@@ -126,6 +126,52 @@ class AppendTable:
             self._written_here.remove(folder)
 
 
+class BucketedTable(AppendTable):
+    """An ``AppendTable`` in Spark's bucketed layout, so that joins and aggregations on ``key`` need no shuffle.
+
+    The number of buckets is part of the folder's name. An existing table keeps its own; a new one gets ``buckets``,
+    or else the session's number of shuffle partitions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None, compact_after: int = 50
+    ):
+        markers = filesystem.find_files(spark, path, "*-buckets/*/_SUCCESS")
+        existing = markers and markers[0].split("/")[-3].removesuffix("-buckets")
+        self.key = key
+        self.buckets = int(existing or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        super().__init__(spark, filesystem.qualified(spark, f"{path}/{self.buckets}-buckets"), schema, compact_after)
+
+    @contextmanager
+    def in_buckets(self) -> Iterator[DataFrame]:
+        """The content as a bucketed table, with the last ``batch`` of each row's folder."""
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}, batch long) USING parquet PARTITIONED BY (batch) "
+                f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION {_sql_text(self.path)}"
+            )
+            parts = [
+                f"PARTITION (batch = {part.last}) LOCATION {_sql_text(part.path)}" for part in self._live_folders()
+            ]
+            if parts:
+                self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
+            yield self.spark.table(name)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        with self._catalog_name() as name:
+            writer = _marking_success(rows.repartition(self.buckets, self.key)).bucketBy(self.buckets, self.key)
+            writer.saveAsTable(name, "parquet", path=path)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        name = f"rxtally_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class _KeyedTable(AppendTable):
     """A table with one row per key. Each batch must have at most one row per key, too.
 
@@ -162,3 +208,11 @@ class TotalsTable(_KeyedTable):
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         adders = {name: money_sum if self.schema[name].dataType == NUMBER else F.sum for name in self.values}
         return self._scan(folders).groupBy(*self.keys).agg(*[add(name).alias(name) for name, add in adders.items()])
+
+
+def _marking_success(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def _sql_text(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

@@ -1,20 +1,25 @@
 """Ingesting claim and revert files as they land."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rxtally.datasets import CLAIMS, REVERTS, Dataset
+from rxtally.datasets import CLAIMS, REVERTS, TIME, Dataset
 from rxtally.frames import stack
 from rxtally.operators.validation import valid_rows
-from rxtally.sources.deliveries import Folders
+from rxtally.sources.deliveries import FILES_SCHEMA, Folders, batch_limit
 from rxtally.sources.records import STANDARD, Load, ReadOptions, checked_schema, parse_files
+from rxtally.storage import filesystem
 from rxtally.storage.publishing import publish_table
 from rxtally.streaming.job import StreamJob, parquet_stream
 
+_FILES_PER_RETRY = 1000
+
 
 class FileIngestStream(StreamJob):
-    """Validates streams of (file_path, body) rows, and appends each record exactly once.
+    """Validates streams of (file_path, received_at, body) rows, and appends each record exactly once.
 
     Each dataset has one table, partitioned by ``status``. Valid records, the quarantine and the list of
     unreadable files thus come from a single parse and are committed together.
@@ -31,18 +36,32 @@ class FileIngestStream(StreamJob):
         return Load(dataset, self._appended(dataset.name, checked_schema(dataset)), is_stored=True)
 
     def drain_folders(self, folders: Folders) -> DataFrame:
-        """Ingest the files that have landed, then write and return the table of all ``unreadable_files``."""
+        """Ingest the files that have landed, and return the table of all ``unreadable_files``, kept up to date.
+
+        Files that Spark's stream passes over are fetched one by one and fed to it through a side folder. Those that
+        are empty or cannot be opened are reported, and tried again by every later run.
+        """
         listed = {dataset: folders.listed(dataset) for dataset in self.inputs}
-        self.drain(*map(folders.stream, self.inputs))
-        unreadable = {d.name: self.load(d).accounting_for(paths).unreadable() for d, paths in listed.items()}
-        return publish_table(stack(unreadable), self.path, "unreadable_files")
+        streams = [folders.stream(dataset).union(self._fetched_files(dataset)) for dataset in self.inputs]
+        self.drain(*streams)
+        if sum(self._fetch_missed(folders, dataset, paths) for dataset, paths in listed.items()):
+            self.drain(*streams)
+        return self._report(stack({d.name: self.load(d).accounting_for(listed[d]).unreadable() for d in self.inputs}))
 
-    def events(self, dataset: Dataset) -> DataFrame:
-        """The valid records as a stream for other jobs. A row is ``received_at`` the time it is read."""
-        records = parquet_stream(self.spark, f"{self.path}/{dataset.name}", checked_schema(dataset))
+    def events(self, dataset: Dataset, **options: str) -> DataFrame:
+        """The valid records as a stream for other jobs. A row was ``received_at`` the time its file landed."""
+        schema = checked_schema(dataset).add("received_at", TIME)
+        records = parquet_stream(self.spark, f"{self.path}/{dataset.name}", schema, **options)
         # Not filtered by status: a stream that starts on an empty table never learns of its partition column.
-        valid = valid_rows(records, dataset).select("file_path", "row_index", *dataset.columns)
-        return valid.withColumn("received_at", F.localtimestamp())
+        return valid_rows(records, dataset).select("file_path", "row_index", *dataset.columns, "received_at")
+
+    def inputs_for(self, job: StreamJob) -> list[DataFrame]:
+        """The ``events`` that a job reads, in batches of bounded size unless it needs them in order.
+
+        The files of one ingested batch are in no order, so such a job takes ingested batches whole.
+        """
+        options = {} if job.needs_arrival_order else batch_limit(self.spark)
+        return [self.events(dataset, **options) for dataset in job.inputs]
 
     def read(self) -> DataFrame:
         return stack({dataset.name: self.load(dataset).valid() for dataset in self.inputs}).select(
@@ -53,6 +72,36 @@ class FileIngestStream(StreamJob):
         counts = [F.count_if(F.col("status") == status).alias(status) for status in ("valid", "rejected", "unreadable")]
         writers = {}
         for dataset, files in zip(self.inputs, streams):
-            records = parse_files(files, dataset, self._options).records.observe(dataset.name, *counts)
+            # The parser hands on whatever names a file, so the landing time travels as part of that.
+            named = files.withColumn("file_path", F.struct("file_path", "received_at"))
+            parsed = parse_files(named, dataset, self._options).records.withColumnRenamed("file_path", "file")
+            records = parsed.select("file.*", "*").drop("file").observe(dataset.name, *counts)
             writers[dataset.name] = self._appending(records, dataset.name).partitionBy("status")
         return writers
+
+    def _side_folder(self, dataset: Dataset) -> str:
+        return f"{self.path}/fetched/{dataset.name}"
+
+    def _fetched_files(self, dataset: Dataset) -> DataFrame:
+        folder = self._side_folder(dataset)
+        filesystem.make_folder(self.spark, folder)
+        return parquet_stream(self.spark, folder, FILES_SCHEMA, **batch_limit(self.spark)).drop("position")
+
+    def _fetch_missed(self, folders: Folders, dataset: Dataset, listed: DataFrame) -> bool:
+        """Put the listed files that a drain has left no trace of into the side folder; tell if there were any."""
+        missed = (row.file_path for row in self.load(dataset).passed_over(listed).toLocalIterator())
+        fetched = False
+        while paths := list(islice(missed, _FILES_PER_RETRY)):
+            files = folders.named(paths, dataset)
+            if not files.isEmpty():
+                files.write.mode("append").parquet(self._side_folder(dataset))
+                fetched = True
+        return fetched
+
+    def _report(self, unreadable: DataFrame) -> DataFrame:
+        """Publish the table only if it has changed, since every replaced version is kept."""
+        if filesystem.exists(self.spark, path := f"{self.path}/unreadable_files"):
+            published = filesystem.read_parquet(self.spark, unreadable.schema, path)
+            if published.exceptAll(unreadable).union(unreadable.exceptAll(published)).isEmpty():
+                return published
+        return publish_table(unreadable, self.path, "unreadable_files")

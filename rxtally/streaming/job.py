@@ -3,6 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ log = logging.getLogger(__name__)
 _SECONDS_BETWEEN_CHECKS = 5
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``.
+def parquet_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+    """The rows of the Parquet files that land in ``folder``; ``options`` are those of Spark's file source.
 
     Each has its ``position`` in its file, which lets a salted join spread even identical rows.
     """
-    rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES).parquet(escape_glob(folder))
+    rows = spark.readStream.schema(schema).options(**REMEMBER_ALL_FILES, **options).parquet(escape_glob(folder))
     return rows.withColumn("position", F.col("_metadata.row_index"))
 
 
@@ -36,13 +37,19 @@ def validated(stream: DataFrame, dataset: Dataset) -> DataFrame:
     return stream.observe(dataset.name, *counts).where(is_valid(dataset))
 
 
-def supervise(queries: Sequence[StreamingQuery]) -> None:
-    """Log each batch's counts until all queries have ended. A failure or an interrupt stops them all."""
+def supervise(queries: Sequence[StreamingQuery], chore: Callable[[], object] | None = None, seconds: float = 0) -> None:
+    """Log each batch's counts until all queries have ended. A failure or an interrupt stops them all.
+
+    A ``chore`` is repeated meanwhile, and for good, with pauses of ``seconds``.
+    """
     last_logged = dict.fromkeys(queries, -1)
     try:
-        while last_logged:
+        while last_logged or chore:
+            if chore:
+                chore()
+                sleep(seconds)
             for query in list(last_logged):
-                has_ended = query.awaitTermination(timeout=_SECONDS_BETWEEN_CHECKS)
+                has_ended = query.awaitTermination(timeout=0.01 if chore else _SECONDS_BETWEEN_CHECKS)
                 last_logged[query] = _log_batches(query, after=last_logged[query])
                 if has_ended:
                     del last_logged[query]
@@ -68,9 +75,11 @@ class StreamJob(ABC):
     """One or more streaming queries whose tables and checkpoints all live under ``path``.
 
     ``inputs`` names the datasets of the unvalidated streams that ``start`` and ``drain`` take, in order.
+    A job ``needs_arrival_order`` if no batch may hold rows that were received before those of an earlier one.
     """
 
     inputs: tuple[Dataset, ...]
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, path: str):
         if escape_glob(path) != path:

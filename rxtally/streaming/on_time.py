@@ -5,6 +5,7 @@ rows go to a ``set_aside`` table. Deciding this from the row itself rather than
 results independent of batch boundaries, provided that rows land in ``received_at`` order.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,35 @@ from rxtally.streaming.job import StreamJob, upserting, validated
 
 ALLOWED_LATENESS = timedelta(days=7)
 
+# What senders write when they do not know a claim's id.
+PLACEHOLDER_IDS = ("", "00000000-0000-0000-0000-000000000000")
+
+
+@dataclass(frozen=True)
+class Spread:
+    """Over how many state keys the rows with one claim id are spread: ``hot_ways`` for ``hot_ids``, else ``ways``.
+
+    The other side of the join is copied as many times, so only ids that need it get many.
+    """
+
+    ways: int = 2
+    hot_ids: tuple[str, ...] = PLACEHOLDER_IDS
+    hot_ways: int = 32
+
+    @classmethod
+    def measured(cls, history: DataFrame, column: str) -> "Spread":
+        """Takes as hot the ids with over a thousandth of the rows of ``history``, so fewer than a thousand."""
+        counts = history.select(column).dropna().groupBy(column).count()
+        hot = counts.where(F.col("count") > max(history.count() / 1000, cls.hot_ways))
+        return cls(hot_ids=tuple(sorted(row[column] for row in hot.collect())))
+
+    def of(self, claim_id: str) -> Column:
+        return F.when(F.col(claim_id).isin(list(self.hot_ids)), self.hot_ways).otherwise(self.ways)
+
 
 class _OnTimeJob(StreamJob):
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta):
         super().__init__(spark, path)
         self._lateness = lateness
@@ -66,10 +94,8 @@ class _OnTimeJob(StreamJob):
 class RevertMatchesStream(_OnTimeJob):
     """Pairs each on-time revert with the on-time claim rows that it follows by at most ``max_delay``.
 
-    Rows leave the state once the watermark shows that they cannot match any more. The claims of one id are
-    spread over ``claim_salts`` state partitions and its reverts over ``revert_salts``, each at the price of
-    copying the other side. That is cheap for the first, since reverts are few; raise the second only if
-    reverts pile up on one id. The salts are part of the state and must not change between runs.
+    Rows leave the state once the watermark shows that they cannot match any more. Both the claims and the reverts
+    of one id are salted. The spreads are part of the state and must not change between runs.
     """
 
     inputs = (CLAIMS, REVERTS)
@@ -80,13 +106,13 @@ class RevertMatchesStream(_OnTimeJob):
         path: str,
         max_delay: timedelta = timedelta(days=14),
         lateness: timedelta = ALLOWED_LATENESS,
-        claim_salts: int = 4,
-        revert_salts: int = 1,
+        claim_spread: Spread = Spread(),
+        revert_spread: Spread = Spread(),
     ):
         super().__init__(spark, path, lateness)
         self._max_delay = max_delay
-        self._claim_salts = claim_salts
-        self._revert_salts = revert_salts
+        self._claim_salts = claim_spread.of("claim_id")
+        self._revert_salts = revert_spread.of("claim_id")
 
     def read(self) -> DataFrame:
         return self._appended(
@@ -98,9 +124,9 @@ class RevertMatchesStream(_OnTimeJob):
     def _writers(self, claims: DataFrame, reverts: DataFrame) -> dict[str, DataStreamWriter]:
         filled = (
             self._on_time(claims, CLAIMS, "filled_at")
+            .withColumnsRenamed({"id": "claim_id", "ts": "claim_ts"})
             .transform(with_one_salt, self._claim_salts, "claim_salt")
             .transform(with_every_salt, self._revert_salts, "revert_salt")
-            .withColumnsRenamed({"id": "claim_id", "ts": "claim_ts"})
         )
         cancelled = (
             self._on_time(reverts, REVERTS, "reverted_at")

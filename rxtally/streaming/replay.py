@@ -1,39 +1,55 @@
 """Backfilling a streaming job from stored tables."""
 
+import math
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.frames import union_all
-from rxtally.functions.times import epoch_micros, from_epoch_micros
+from rxtally.functions.times import epoch_micros
 from rxtally.session import map_concurrently
+from rxtally.storage import filesystem
 from rxtally.streaming.job import StreamJob, parquet_stream
 
+ROWS_PER_CORE = 500_000
 
-def replay(job: StreamJob, *tables: DataFrame, waves: int = 2) -> DataFrame:
+
+def replay(job: StreamJob, *tables: DataFrame, waves: int = 2, rows_per_core: int = ROWS_PER_CORE) -> DataFrame:
     """Feed all rows of ``tables``, one for each of the job's inputs, to a new job and return its result.
 
-    The rows land under ``<job.path>/landing`` in ``received_at`` order, in waves of about equal size. The
-    job drains each wave and resumes from its checkpoint for the next, as it does on a schedule.
+    The rows land under ``<job.path>/landing`` in ``received_at`` order, in ``waves`` of about equal size, or in as
+    many more as keep each near ``rows_per_core``. A wave is one batch: the job drains it and resumes from its
+    checkpoint for the next, as it does on a schedule. However many waves there are, the tables are copied once.
     """
     spark = job.spark
-    landing = {f"{job.path}/landing/{dataset.name}": table for dataset, table in zip(job.inputs, tables, strict=True)}
+    inputs = {dataset.name: table for dataset, table in zip(job.inputs, tables, strict=True)}
+    starts = _later_wave_starts(tables, waves, rows_per_core * spark.sparkContext.defaultParallelism)
+    wave = F.size(F.filter(F.lit(starts).cast("array<long>"), lambda start: start <= _arrival()))
+
+    def queue(name: str) -> None:
+        inputs[name].withColumn("wave", wave).write.partitionBy("wave").parquet(f"{job.path}/waiting/{name}")
+        filesystem.make_folder(spark, f"{job.path}/landing/{name}")
+
+    def landed(name: str) -> DataFrame:
+        return parquet_stream(spark, f"{job.path}/landing/{name}", inputs[name].schema, recursiveFileLookup="true")
+
+    map_concurrently(spark, queue, inputs)
+    for number in range(len(starts) + 1):
+        for name in inputs:
+            if filesystem.exists(spark, waiting := f"{job.path}/waiting/{name}/wave={number}"):
+                filesystem.move(spark, waiting, f"{job.path}/landing/{name}/{number}")
+        job.drain(*map(landed, inputs))
+    return job.read()
 
-    def land(wave: Column) -> None:
-        map_concurrently(spark, lambda path: landing[path].where(wave).write.parquet(path, "append"), landing)
 
-    for wave in _waves(tables, waves):
-        land(wave)
-        job.drain(*[parquet_stream(spark, path, table.schema) for path, table in landing.items()])
-    return job.read()
+def _arrival() -> Column:
+    return epoch_micros(F.col("received_at"))
 
 
-def _waves(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    received_at = F.col("received_at")
-    arrivals = union_all(table.select(epoch_micros(received_at).alias("arrival")) for table in tables)
+def _later_wave_starts(tables: Sequence[DataFrame], least: int, rows_per_wave: int) -> list[int]:
+    arrivals = union_all(table.select(_arrival().alias("arrival")) for table in tables)
+    count = max(least, math.ceil(arrivals.count() / rows_per_wave))
     shares = [wave / count for wave in range(count)]
-    starts = arrivals.agg(F.percentile_approx("arrival", shares, 100)).first()[0] or []
-    has_begun = [received_at >= from_epoch_micros(start) for start in sorted(set(starts))[1:]]
-    return [this & ~following for this, following in pairwise([F.lit(True), *has_begun, F.lit(False)])]
+    starts = arrivals.agg(F.percentile_approx("arrival", shares, 50 * count)).first()[0] or []
+    return sorted(set(starts))[1:]

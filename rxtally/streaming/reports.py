@@ -1,14 +1,12 @@
 """The three reports, kept current from streams. No row is ever too late for them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxtally.datasets import CLAIMS, REVERTS
-from rxtally.frames import stack
 from rxtally.operators.quantities import quantity_counts, quantity_lists
 from rxtally.operators.recommendations import chain_totals, recommend
-from rxtally.plans.incremental import MetricsStore
+from rxtally.plans.incremental import MetricsStore, as_events
 from rxtally.storage.tables import AppendTable
 from rxtally.streaming.job import StreamJob, refreshing, validated
 
@@ -30,15 +28,8 @@ class MetricsStream(StreamJob):
         return self._store.read()
 
     def _writers(self, claims: DataFrame, reverts: DataFrame) -> dict[str, DataStreamWriter]:
-        events = stack({CLAIMS.name: validated(claims, CLAIMS), REVERTS.name: validated(reverts, REVERTS)})
-        return {"metrics": events.writeStream.foreachBatch(self._apply)}
-
-    def _apply(self, events: DataFrame, batch_id: int) -> None:
-        events.persist()
-        try:
-            self._store.apply(batch_id, *[events.where(F.col("dataset") == d.name) for d in self.inputs])
-        finally:
-            events.unpersist()
+        events = as_events(validated(claims, CLAIMS), validated(reverts, REVERTS))
+        return {"metrics": events.writeStream.foreachBatch(lambda batch, number: self._store.apply(number, batch))}
 
 
 class TopChainsStream(StreamJob):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxtally.functions.conversion import strip_leading_zeros, to_number, to_time
 from rxtally.functions.money import money_sum, to_cents
-from rxtally.functions.times import epoch_micros, from_epoch_micros, wall_clock, whole_days_between
+from rxtally.functions.times import epoch_micros, wall_clock, whole_days_between
 
 
 def applied(spark, function, values) -> dict:
@@ -74,7 +74,7 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
 
     result = spark.range(1).select(
         *[whole_days_between(wall_clock(start), wall_clock(end)) for end in (skipped_hour, start, just_before)],
-        epoch_micros(from_epoch_micros(1_741_487_400_000_001)),
+        epoch_micros(wall_clock(datetime(2025, 3, 9, 2, 30, 0, 1))),
     )
 
     assert tuple(result.first()) == (1, 0, -1, 1_741_487_400_000_001)

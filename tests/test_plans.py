@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxtally.operators import audits, billing, metrics, recommendations
 from rxtally.operators.events import claim_outcomes, without_reverted
 from rxtally.operators.joins import prefilter
+from rxtally.plans import incremental
 from rxtally.queries import catalog
 from rxtally.sources.warehouse import Warehouse
 from tests.comparison import rows_of
@@ -70,6 +71,20 @@ def test_tables_bucketed_by_claim_id_need_no_shuffle_at_all(spark, sample_dir, t
     assert "Exchange" not in final_plan(claim_outcomes(spark.table("by_id"), spark.table("by_claim_id")))
 
 
+def test_a_load_meets_the_stored_history_without_a_shuffle(spark, sample_dir, tmp_path, nothing_is_small, monkeypatch):
+    new_matches, plans = incremental.new_matches, []
+    monkeypatch.setattr(
+        incremental, "new_matches", lambda *args: plans.append(final_plan(new_matches(*args))) or new_matches(*args)
+    )
+    claims, reverts = Warehouse(spark, sample_dir).claims(), Warehouse(spark, sample_dir).reverts()
+
+    stored = incremental.catch_up(incremental.MetricsStore(spark, str(tmp_path), buckets=3), claims, reverts, "year")
+
+    assert [(plan.count("SortMergeJoin"), "Exchange" in plan) for plan in plans] == [(2, False)] * 2
+    assert rows_of(stored) == rows_of(metrics.claim_metrics(claims, reverts))
+    assert not spark.catalog.listTables(pattern="rxtally*")
+
+
 @pytest.mark.parametrize("name", ["monthly_top_chains", "cheapest_pharmacies", "top_five_quantities"])
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(catalog()[name](spark, sample_dir)))

@@ -1,6 +1,7 @@
 """The commands, from files on disk to files on disk. The input, damaged parts included, is made up."""
 
 import json
+import os
 import logging
 from pathlib import Path
 
@@ -14,9 +15,11 @@ from rxtally.plans.upserts import ClaimStore
 from rxtally.queries import catalog
 from rxtally.sources.deliveries import Folders, standard_folders
 from rxtally.storage.publishing import publish_json, publish_table
+from rxtally.streaming.files import FileIngestStream
+from rxtally.streaming.on_time import DailyChainTotalsStream, RevertMatchesStream
 from rxtally.streaming.reports import MetricsStream
 from tests.comparison import assert_same_rows, rows_of
-from tests.warehouses import claim_record, revert_record, write_files
+from tests.warehouses import claim_record, day, frame, revert_record, write_files
 
 FILES = {
     "pharmacies/a.csv": "chain,npi\nalpha,01\nbeta,02\n,05\n",
@@ -165,6 +168,39 @@ def test_the_stream_command_picks_up_new_files(spark, tmp_path, output):
     assert_same_rows(MetricsStream(spark, str(output / "metrics")).read().collect(), METRICS)
 
 
+def landed_long_ago(folder: Path, files: dict[str, str]) -> str:
+    write_files(folder, files)
+    for name in files:
+        os.utime(folder / name, (day(2).timestamp(),) * 2)
+    return str(folder)
+
+
+def test_files_that_landed_on_time_count_however_late_they_are_read(spark, tmp_path, output):
+    for job in ("ingest", "revert-matches", "daily-chain-totals"):
+        run(f"stream {job}", landed_long_ago(tmp_path / "in", FILES), output)
+
+    matches = RevertMatchesStream(spark, str(output / "revert-matches"))
+    totals = DailyChainTotalsStream(spark, str(output / "daily-chain-totals"), frame(spark, "pharmacies", []))
+    assert rows_of(matches.read().select("claim_id")) == [("c01",), ("c01",), ("c08",), ("c08",)]
+    assert matches.set_aside().isEmpty()
+    assert rows_of(totals.read().drop("fill_date")) == [("alpha", 4, 39.0), ("beta", 3, 32.0), ("gamma", 2, 85.0)]
+
+
+def test_a_running_stream_takes_and_reports_the_same_files_as_a_scheduled_one(spark, tmp_path, output, monkeypatch):
+    def interrupt(seconds: float) -> None:
+        assert seconds == 120
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("rxtally.streaming.job.sleep", interrupt)
+    files = {"claims/_b.json": FILES["claims/b.json"], "reverts/empty.json": ""}
+
+    run("stream ingest", write_files(tmp_path / "in", files), output, "--every", "2 minutes")
+
+    assert FileIngestStream(spark, str(output / "ingest")).read().count() == 3
+    assert spark.read.parquet(str(output / "ingest/unreadable_files")).first().file_path.endswith("empty.json")
+    assert not (output / "ingest/_previous").exists()
+
+
 def test_the_merge_command_keeps_one_row_per_claim(spark, tmp_path, output):
     run("merge-claims", write_files(tmp_path / "in", without("claims/b")), output)
     run("merge-claims", write_files(tmp_path / "in", FILES), output)

@@ -15,6 +15,8 @@ from rxtally.queries import files as file_queries
 from rxtally.sources.deliveries import Folders, standard_folders
 from rxtally.sources.records import ReadOptions, checked_schema, parse_files, recover_files
 from rxtally.sources.warehouse import Warehouse
+from rxtally.streaming.files import FileIngestStream
+from rxtally.streaming.replay import replay
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouses import NEW_YEAR, claim_record, frame, revert_record, write_files
 
@@ -58,6 +60,26 @@ def test_a_json_file_is_readable_only_if_it_is_one_whole_array(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark, tmp_path):
+    spellings = ["1234567890.0", "1.50", "1e3", "1e400", "-0", "0.12345678901234567890", '[1.50,"2.50"]', "12"]
+    records = [
+        CLAIM.replace('"c"', spelling) for spelling in spellings
+    ] + [CLAIM.replace('"c"', r'"say \"id\": 1.50]"')]
+    expected = [(text, 10.0) for text in [*spellings, 'say "id": 1.50]']]
+    bodies = {
+        "array": f'[{",".join(records)},{{"id":2.50}}]', "lines": "\n".join(records), "broken": '[{"id":1.5,2:3}]'
+    }
+    files = archived(spark, bodies)
+
+    load = parse_files(files, CLAIMS)
+    streamed = replay(FileIngestStream(spark, str(tmp_path)), files, files.limit(0))
+
+    for rows in (load.valid(), recover_files(files, CLAIMS).valid(), streamed):
+        assert rows.orderBy("row_index").select("id", "price").collect() == expected
+    assert rows_of(load.rejected().select("record")) == [('{"id":2.50}',)]
+    assert rows_of(load.unreadable().select("file_path")) == [("broken",), ("lines",)]
+
+
 def test_json_records_are_converted_or_rejected_one_by_one(spark):
     nested = {"id": "inner", "price": 0, "text": 'said "later" },{ twice ]'}
     elements = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxtally.datasets import CLAIMS, REVERTS
 from rxtally.functions.times import wall_clock
 from rxtally.operators.metrics import claim_metrics
-from rxtally.plans.incremental import MetricsStore, catch_up
+from rxtally.plans.incremental import MetricsStore, as_events, catch_up
 from rxtally.plans.upserts import PharmacyStore
 from rxtally.queries import maintenance
 from rxtally.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def batch(spark, version: int):
 
 def interrupt(table_path: Path, version: int) -> None:
     """Leave a batch as a stop just before its commit would."""
-    [marker] = table_path.glob(f"*-{version}-*/_SUCCESS")
+    [marker] = table_path.rglob(f"batch-{version}-*/_SUCCESS")
     marker.unlink()
 
 
@@ -110,7 +110,7 @@ def test_metrics_survive_repeated_compaction(spark, awkward_dir, tmp_path):
     assert len(list((tmp_path / "store [a]/totals").iterdir())) < store.last_finished()
 
 
-@pytest.mark.parametrize("unwritten", [[], ["totals", "claims"], ["totals", "reverts"]], ids=str)
+@pytest.mark.parametrize("unwritten", [[], ["totals"], ["totals", "counts"], ["totals", "counts", "journal"]], ids=str)
 def test_reverts_may_lag_behind_claims_and_a_load_may_stop_anywhere(spark, tmp_path, unwritten):
     store = MetricsStore(spark, str(tmp_path))
     claims = frame(spark, "claims", [claim("c", ts=day(9))])
@@ -123,14 +123,29 @@ def test_reverts_may_lag_behind_claims_and_a_load_may_stop_anywhere(spark, tmp_p
     assert rows_of(catch_up(store, claims, frame(spark, "reverts", reverts))) == [("01", "001", 1, 10.0, 10.0, 2)]
 
 
+def test_a_delivery_may_be_split_over_runs_and_older_ones_may_come_late(spark, tmp_path, settings):
+    claims, reverts = [claim("a", ts=day(5))], [revert("r", "a", day(5))]
+
+    def run() -> tuple:
+        store = MetricsStore(spark, str(tmp_path))
+        [totals] = catch_up(store, frame(spark, "claims", claims), frame(spark, "reverts", reverts)).collect()
+        return totals.fills, totals.reverted, store.last_finished()
+
+    assert run() == (1, 1, 1)
+    settings({"spark.sql.shuffle.partitions": 3})
+    claims += [claim("a", ts=day(5)), claim("same hour", ts=day(5)), claim("older", ts=day(4)), claim(None, ts=day(4))]
+    reverts += [revert("r", "older", day(1))]
+    assert run() == run() == (4, 3, 2)
+
+
 def test_an_interrupted_load_cannot_be_skipped(spark, tmp_path):
     store = MetricsStore(spark, str(tmp_path))
-    load = frame(spark, "claims", [claim("c")]), frame(spark, "reverts", [revert("r", "c")])
-    store.apply(1, *load)
+    load = as_events(frame(spark, "claims", [claim("c")]), frame(spark, "reverts", [revert("r", "c")]))
+    store.apply(1, load)
     interrupt(tmp_path / "totals", 1)
 
     with pytest.raises(ValueError, match="load 1 was interrupted"):
-        store.apply(2, *load)
+        store.apply(2, load)
 
 
 def test_merging_claim_files_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):

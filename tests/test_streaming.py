@@ -18,7 +18,7 @@ from rxtally.sources.warehouse import Warehouse
 from rxtally.streaming.events import ClaimStatusStream, DistinctEventsStream
 from rxtally.streaming.files import FileIngestStream
 from rxtally.streaming.job import StreamJob, parquet_stream
-from rxtally.streaming.on_time import DailyChainTotalsStream, RevertMatchesStream
+from rxtally.streaming.on_time import PLACEHOLDER_IDS, DailyChainTotalsStream, RevertMatchesStream, Spread
 from rxtally.streaming.replay import replay
 from rxtally.streaming.reports import MetricsStream
 from tests.comparison import assert_matches_sql, rows_of
@@ -119,13 +119,41 @@ def test_matching_waits_as_long_as_allowed_and_then_forgets(spark, tmp_path):
 
 
 def test_matching_can_spread_both_sides_of_a_hot_id(spark, awkward_dir, tmp_path):
-    job = RevertMatchesStream(spark, str(tmp_path), claim_salts=3, revert_salts=2)
+    job = RevertMatchesStream(spark, str(tmp_path), claim_spread=Spread(3), revert_spread=Spread(2, ("c1", "c2"), 5))
 
     matches = replay(job, *map(Warehouse(spark, awkward_dir).raw, job.inputs))
 
     assert_matches_sql(matches, selects()["stream_revert_matches"], awkward_dir)
 
 
+def test_an_id_with_a_third_of_the_reverts_is_spread_over_the_state(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": 12})
+    hot = PLACEHOLDER_IDS[-1]
+    reverts = [revert("r", hot if number % 3 == 0 else f"c{number}") for number in range(3000)]
+    job = RevertMatchesStream(spark, str(tmp_path))
+
+    job.drain(*land(job, claims=[claim(hot)], reverts=reverts))
+
+    state = spark.read.load(f"{job.path}/checkpoints/matches", "statestore", joinSide="right")
+    held = [row[1] for row in state.where(state.value.claim_id == hot).groupBy("partition_id").count().collect()]
+    assert len(held) >= 10 and max(held) < sum(held) / 5
+    assert job.read().count() == 1000
+    assert Spread.measured(frame(spark, "reverts", reverts), "claim_id").hot_ids == (hot,)
+
+
+def test_small_batches_give_the_same_matches_with_little_state(spark, tmp_path, monkeypatch):
+    drain, held = StreamJob.drain, []
+    monkeypatch.setattr(StreamJob, "drain", lambda job, *inputs: held.append(rows_in_state(drain(job, *inputs))))
+    claims = frame(spark, "claims", [claim(f"c{number}", ts=day(number)) for number in range(400)])
+    reverts = frame(spark, "reverts", [revert("r", f"c{number}", day(number + 14)) for number in range(400)])
+    job = RevertMatchesStream(spark, str(tmp_path), claim_spread=Spread(1), revert_spread=Spread(1))
+
+    matches = replay(job, claims, reverts, rows_per_core=160 // spark.sparkContext.defaultParallelism)
+
+    assert rows_of(matches.select("claim_id")) == rows_of(claims.select("id"))
+    assert len(held) >= 5 and max(held) < 80
+
+
 def test_closed_days_leave_the_state_and_stragglers_are_reported(spark, tmp_path, caplog):
     job = DailyChainTotalsStream(spark, str(tmp_path), frame(spark, "pharmacies", [("alpha", "01")]))
 
@@ -154,6 +182,19 @@ def test_ingest_sets_faults_aside_and_goes_on(spark, tmp_path):
     assert sorted(Path(row.file_path).name for row in unreadable.collect()) == ["cut.json", "empty.json"]
 
 
+def test_ingest_takes_the_files_that_a_stream_passes_over_once_they_can_be_read(spark, tmp_path):
+    job = FileIngestStream(spark, str(tmp_path / "job"))
+    files = {"claims/_b.json": json.dumps([claim_record("underscore")]), "claims/slow.json": "", "reverts/.keep": ""}
+    folders = Folders(spark, standard_folders(write_files(tmp_path / "in", files)))
+
+    assert [Path(row.file_path).name for row in job.drain_folders(folders).collect()] == ["slow.json"]
+    write_files(tmp_path / "in", {"claims/slow.json": json.dumps([claim_record("slow")])})
+
+    assert job.drain_folders(folders).isEmpty()
+    assert rows_of(job.load(CLAIMS).valid()) == rows_of(folders.load(CLAIMS).valid())
+    assert rows_of(job.read().select("id")) == [("slow",), ("underscore",)]
+
+
 def test_a_job_can_follow_an_ingest_that_has_no_rows_yet(spark, tmp_path):
     folders = Folders(spark, standard_folders(write_files(tmp_path / "in", {"claims/.keep": "", "reverts/.keep": ""})))
     ingest, job = FileIngestStream(spark, str(tmp_path / "ingest")), MetricsStream(spark, str(tmp_path / "job"))

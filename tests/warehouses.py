@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rxtally.datasets import CLAIMS, PHARMACIES, PHARMACY_UPDATES, REVERTS
-from rxtally.sources.warehouse import ARCHIVE_SCHEMA
+from rxtally.sources.deliveries import FILES_SCHEMA
 
 TABLES = {
     "claims": CLAIMS.event_schema,
     "reverts": REVERTS.event_schema,
     "pharmacies": PHARMACIES.schema,
     "pharmacy_updates": PHARMACY_UPDATES.event_schema,
-    "claim_files": ARCHIVE_SCHEMA,
-    "revert_files": ARCHIVE_SCHEMA,
-    "pharmacy_files": ARCHIVE_SCHEMA,
+    "claim_files": FILES_SCHEMA,
+    "revert_files": FILES_SCHEMA,
+    "pharmacy_files": FILES_SCHEMA,
 }
 
 NEW_YEAR = datetime(2025, 1, 1)
