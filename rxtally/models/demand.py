@@ -3,14 +3,15 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtally.operators.events import unique_claims
-from rxtally.storage.scratch import materialize_observing
 
 _RECENT_WEEKS = 4
-_LONG_RUN_WEEKS = 26
+
+# In the long-run rate, a week weighs half as much as the one nine weeks later.
+_WEEKLY_DECAY = 0.5 ** (1 / 9)
 
 # A difference counts as real only beyond this many times the variance that chance alone would give it.
 _NOISE_MULTIPLE = 3.0
@@ -22,45 +23,58 @@ def demand_forecast(claims: DataFrame, as_of: date, weeks: int = 4) -> DataFrame
 
     Most drugs are filled so rarely that a month's count is mainly noise, while a few are seasonal. So the
     weekly rate starts from the long run, and follows the last month's level and trend only as far as they
-    exceed the noise of a Poisson count. The forecast is the median count at that rate: a volume that will
-    be reached at least as often as not, and the one with the least absolute error.
+    exceed the noise of a Poisson count. That rate is ``expected_fills``, the figure to add up over drugs.
+    ``forecast_fills`` is the median count at that rate: a volume that will be reached at least as often as not,
+    and the one with the least absolute error.
+
+    A drug counts as having been on sale for twice the median age of its claims, which stray dates cannot move.
+    No drug's claims affect the forecast of another.
     """
-    week = F.col("week")
-    weekly, history = materialize_observing(
+    week, on_sale = F.col("week"), F.col("weeks_on_sale")
+    past = F.when(week < 0, F.col("fills"))
+    half = F.sum(past).over(Window.partitionBy("ndc")) / 2
+    since = F.sum(past).over(Window.partitionBy("ndc").orderBy(week.desc()))
+    weekly = (
         unique_claims(claims)
         .groupBy("ndc", F.floor(F.datediff(F.col("ts").cast("date"), F.lit(as_of)) / 7).alias("week"))
-        .agg(F.count("*").alias("fills")),
-        "weekly-fills",
-        weeks=F.zeroifnull(-F.min(week)),
+        .agg(F.count("*").alias("fills"))
+        .withColumn("median_age", F.when((since - past < half) & (half <= since), -week - (since - half) / past))
     )
 
     def fills(first: int, stop: int) -> Column:
         return F.sum(F.when((week >= first) & (week < stop), F.col("fills")).otherwise(0))
 
-    long_run_weeks = max(min(history["weeks"], _LONG_RUN_WEEKS), _RECENT_WEEKS)
-    recent = fills(-_RECENT_WEEKS, 0) / _RECENT_WEEKS
-    earlier = fills(-2 * _RECENT_WEEKS, -_RECENT_WEEKS) / _RECENT_WEEKS
-    long_run = fills(-long_run_weeks, 0) / long_run_weeks
-    level = long_run + _beyond_noise(recent - long_run, F.greatest(recent, long_run) / _RECENT_WEEKS)
-    trend = _beyond_noise(recent - earlier, 2 * (recent + earlier) / _RECENT_WEEKS) / _RECENT_WEEKS
-    drugs = (
+    history = (
         weekly.groupBy("ndc")
         .agg(
-            F.min(week).alias("first_week"),
-            level.alias("level"),
-            (trend if history["weeks"] > 2 * _RECENT_WEEKS else F.lit(0.0)).alias("trend"),
+            F.greatest(2 * F.max("median_age"), F.lit(_RECENT_WEEKS)).alias("weeks_on_sale"),
+            F.sum(past * F.pow(_WEEKLY_DECAY, -week - 1)).alias("decayed_fills"),
+            (fills(-_RECENT_WEEKS, 0) / _RECENT_WEEKS).alias("recent"),
+            (fills(-2 * _RECENT_WEEKS, -_RECENT_WEEKS) / _RECENT_WEEKS).alias("earlier"),
             F.array(*[fills(ahead, ahead + 1) for ahead in range(weeks)]).alias("actuals"),
         )
-        .where(F.col("first_week") < 0)
+        .where(F.col("decayed_fills").isNotNull())
+    )
+
+    recent = F.col("recent")
+    long_run = F.col("decayed_fills") * (1 - _WEEKLY_DECAY) / (1 - F.pow(_WEEKLY_DECAY, on_sale))
+    # The weeks before a drug was on sale are no sign of a trend.
+    earlier = F.col("earlier") + recent * F.greatest(2 - on_sale / _RECENT_WEEKS, F.lit(0.0))
+    drugs = history.withColumns(
+        {
+            "level": long_run + _beyond_noise(recent - long_run, F.greatest(recent, long_run) / _RECENT_WEEKS),
+            "trend": _beyond_noise(recent - earlier, 2 * (recent + earlier) / _RECENT_WEEKS) / _RECENT_WEEKS,
+        }
     )
 
     weeks_since_level = F.col("ahead") + (_RECENT_WEEKS + 1) / 2
     damped_weeks = (1 - F.pow(_WEEKLY_TREND_DAMPING, weeks_since_level)) / (1 / _WEEKLY_TREND_DAMPING - 1)
-    rate = F.col("level") + damped_weeks * F.col("trend")
+    rate = F.greatest(F.col("level") + damped_weeks * F.col("trend"), F.lit(0.0))
     return drugs.select("*", F.posexplode("actuals").alias("ahead", "actual_fills")).select(
         "ndc",
         F.date_add(F.lit(as_of), 7 * F.col("ahead")).alias("week_start"),
         _poisson_median(rate).alias("forecast_fills"),
+        rate.alias("expected_fills"),
         "actual_fills",
     )
 

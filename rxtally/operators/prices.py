@@ -68,7 +68,7 @@ def monthly_drug_trends(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     dated = claims.withColumn("month_start", month_start(F.col("ts")))
     return (
         claim_metrics(dated, reverts, by=("ndc", "month_start"))
-        .withColumn("change", F.col("avg_price") - _month_before("avg_price"))
+        .withColumn("change", F.col("avg_price") - month_before("avg_price", "ndc"))
         .withColumn("price_change", to_cents(F.col("change")))
         .select("ndc", "month_start", "fills", "total_price", "avg_price", "price_change", "reverted")
     )
@@ -114,7 +114,7 @@ def negotiation_targets(claims: DataFrame, reverts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("fills"),
             F.count_distinct("npi").alias("pharmacies"),
-            to_cents(F.sum("price")).alias("total_price"),
+            to_cents(money_sum("price")).alias("total_price"),
         )
     )
     ranked = with_running_sums(
@@ -150,32 +150,36 @@ def pharmacy_scorecard(claims: DataFrame, reverts: DataFrame) -> DataFrame:
 def spend_changes(claims: DataFrame, reverts: DataFrame) -> DataFrame:
     """Split each drug's change in spending since the calendar month before into volume and price.
 
-    The ``volume_effect`` is the change in units at the earlier month's price per unit, and the
-    ``price_effect`` is the rest. Only standing claims with positive price and quantity count.
+    The ``volume_effect`` is the change in units at the earlier month's price per unit, and the ``price_effect`` is
+    the rest, to the cent. When a drug starts or stops, the whole change is volume. A month in which no drug at all
+    was filled is outside the data, and is not compared. Only standing claims with positive price and quantity count.
     """
-    monthly = (
+    monthly = materialize(
         standing_claims(claims, reverts)
         .where(is_priced())
         .groupBy("ndc", month_start(F.col("ts")).alias("month_start"))
-        .agg(money_sum("price").alias("spent"), F.sum("quantity").alias("units"))
-    )
-    change = F.col("spent") - _month_before("spent")
-    volume_effect = (F.col("units") / _month_before("units") - 1) * _month_before("spent")
-    figures = {
-        "total_price": F.col("spent"),
-        "change": change,
-        "volume_effect": volume_effect,
-        "price_effect": change - volume_effect,
-    }
-    return (
-        monthly.withColumns(figures)
-        .where(F.col("change").isNotNull())
-        .select("ndc", "month_start", *[to_cents(F.col(name)).alias(name) for name in figures])
+        .agg(to_cents(money_sum("price")).alias("spent"), F.sum("quantity").alias("units")),
+        "monthly-spending",
+    )
+    before = monthly.withColumn("month_start", F.add_months("month_start", 1)).withColumnsRenamed(
+        {"spent": "spent_before", "units": "units_before"}
+    )
+    comparable = monthly.select("month_start").intersect(before.select("month_start"))
+    change = to_cents(F.zeroifnull("spent") - F.zeroifnull("spent_before"))
+    growth = (F.col("units") - F.col("units_before")) / F.col("units_before")
+    volume_effect = F.coalesce(to_cents(growth * F.col("spent_before")), change)
+    return lookup(monthly.join(before, ["ndc", "month_start"], "full"), comparable, "month_start").select(
+        "ndc",
+        "month_start",
+        F.zeroifnull("spent").alias("total_price"),
+        change.alias("change"),
+        volume_effect.alias("volume_effect"),
+        to_cents(change - volume_effect).alias("price_effect"),
     )
 
 
-def _month_before(column: str) -> Column:
-    """The value for the same drug in the previous calendar month, among rows that are one per month."""
-    by_month = Window.partitionBy("ndc").orderBy("month_start")
+def month_before(column: str, *keys: str) -> Column:
+    """The value for the same keys in the previous calendar month, among rows that are one per ``month_start``."""
+    by_month = Window.partitionBy(*keys).orderBy("month_start")
     follows_directly = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
     return F.when(follows_directly, F.lag(column).over(by_month))

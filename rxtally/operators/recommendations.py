@@ -163,6 +163,44 @@ def recommendation_changes(
     )
 
 
+def recommendation_backtest(claims: DataFrame, pharmacies: DataFrame, places: int = DISPLAYED_CHAINS) -> DataFrame:
+    """The chains that would have been shown at the start of each month, next to what they charged during it.
+
+    A month's recommendation rests on the claims received before it. ``cheaper_chains`` counts the chains that
+    turned out cheaper, and like ``actual_price`` is null if the shown chain did not fill the drug that month.
+    """
+    months = [month_start(F.col("ts")).alias("month_start"), month_start(F.col("received_at")).alias("received_in")]
+    totals = materialize(chain_totals(claims.where(F.col("quantity") != 0), pharmacies, *months), "monthly-totals")
+    drug_month = ["ndc", "month_start"]
+
+    def per_chain(rows: DataFrame, month: str) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("unit_price_sum", "unit_price_count")]
+        return rows.groupBy("ndc", month, "chain").agg(*sums)
+
+    charged = per_chain(totals, "month_start")
+    best = charged.groupBy(*drug_month).agg(to_cents(F.min(mean_unit_price())).alias("best_price"))
+    known = per_chain(totals, "received_in").join(best.select(*drug_month), "ndc")
+    shown = rank_by_price(per_chain(known.where("received_in < month_start"), "month_start"), places, drug_month)
+    cheapest_first = Window.partitionBy(*drug_month).orderBy(denoised(mean_unit_price()))
+    actual = charged.select(
+        *drug_month,
+        "chain",
+        F.col("unit_price_count").alias("fills"),
+        to_cents(mean_unit_price()).alias("actual_price"),
+        (F.rank().over(cheapest_first) - 1).cast("long").alias("cheaper_chains"),
+    )
+    return shown.join(best, drug_month).join(actual, [*drug_month, "chain"], "left").select(
+        *drug_month,
+        "price_rank",
+        "chain",
+        F.col("avg_price").alias("shown_price"),
+        F.zeroifnull("fills").alias("fills"),
+        "actual_price",
+        "best_price",
+        "cheaper_chains",
+    )
+
+
 def savings_at_cheapest_chain(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Per drug, what was paid above the average unit price of its cheapest chain.
 
@@ -200,15 +238,17 @@ def median_top_chains(claims: DataFrame, pharmacies: DataFrame, places: int = DI
 def recommendation_margins(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Per drug with two priced chains or more, by how much the cheapest leads the runner-up per unit.
 
+    Claims count if price and quantity are positive, and weigh as much as their pharmacy has listings.
     ``standard_error`` is that of the ``lead``, null if either chain has a single claim. A lead of less than
     two standard errors may well be chance.
     """
+    weight = F.col("listings")
     chains = (
-        lookup(claims.where(F.col("quantity") != 0), listings(pharmacies), "npi")
+        lookup(claims.where(is_priced()), listings(pharmacies), "npi")
         .groupBy("ndc", "chain")
         .agg(
-            (F.sum(F.col("listings") * unit_price()) / F.sum("listings")).alias("mean"),
-            (F.var_samp(unit_price()) / F.count("*")).alias("variance_of_mean"),
+            (F.sum(weight * unit_price()) / F.sum(weight)).alias("mean"),
+            (F.var_samp(unit_price()) * F.sum(weight**2) / F.sum(weight) ** 2).alias("variance_of_mean"),
         )
     )
     first, second = F.col("leaders")[0], F.col("leaders")[1]

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtally.models import anomalies, demand, price_levels, pricing, segments
+from rxtally.models import anomalies, demand, outstanding, price_levels, pricing, segments
 from rxtally.models.revert_risk import revert_risks
 from rxtally.operators import peers, sketches
 from rxtally.sources.warehouse import Warehouse
@@ -72,5 +72,11 @@ def unseen_chain_prices(spark: SparkSession, data_dir: str, as_of: date = _TRAIN
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 1)) -> DataFrame:
-    """Each drug's expected fills in each of the next four weeks."""
-    return demand.demand_forecast(Warehouse(spark, data_dir).claims(), as_of)
+    """The fills that each drug is as likely as not to reach in each of the next four weeks."""
+    return demand.demand_forecast(Warehouse(spark, data_dir).claims(), as_of).drop("expected_fills")
+
+
+def outstanding_at_close(spark: SparkSession, data_dir: str, as_of: date = _TRAINING_ENDS) -> DataFrame:
+    """Per chain and fill month, how many claims are yet to arrive or to be reverted when the books close."""
+    tables = Warehouse(spark, data_dir)
+    return outstanding.outstanding_at_close(tables.claims(), tables.reverts(), tables.pharmacies(), as_of)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtally.operators import prices
+from rxtally.operators import chains, prices
 from rxtally.sources.warehouse import Warehouse
 
 
@@ -48,3 +48,9 @@ def spend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why spending on each drug moved from one month to the next: more units, or dearer ones."""
     tables = Warehouse(spark, data_dir)
     return prices.spend_changes(tables.claims(), tables.reverts())
+
+
+def chain_price_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly price index for each chain, which compares every drug only with itself."""
+    tables = Warehouse(spark, data_dir)
+    return chains.price_inflation(tables.claims(), tables.pharmacies())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxtally.datasets import CLAIMS, DELIVERED, REVERTS
 from rxtally.frames import stack
-from rxtally.operators import audits, events, repairs
+from rxtally.operators import audits, deliveries, events, repairs
 from rxtally.operators.pharmacies import only_listed
 from rxtally.sources.warehouse import Warehouse
 
@@ -75,3 +75,8 @@ def dedupe_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per revert id, its earliest, with the number of rows it stands for."""
     return events.first_per_id(Warehouse(spark, data_dir).reverts(), events.REVERT_ORDER)
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times when a pharmacy delivered nothing for over a day and over ten times as long as usual."""
+    return deliveries.delivery_gaps(Warehouse(spark, data_dir).claims())

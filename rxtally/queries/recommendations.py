@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtally.operators import recommendations
+from rxtally.operators import chains, recommendations
 from rxtally.sources.warehouse import Warehouse
 
 
@@ -72,3 +72,15 @@ def recommendation_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each drug's cheapest chain is ahead of the next, and how uncertain that lead is."""
     tables = Warehouse(spark, data_dir)
     return recommendations.recommendation_margins(tables.claims(), tables.pharmacies())
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two chains that each month would have begun by recommending, and whether they stayed cheap."""
+    tables = Warehouse(spark, data_dir)
+    return recommendations.recommendation_backtest(tables.claims(), tables.pharmacies())
+
+
+def preferred_chain_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which to sign chains for a preferred network, by the savings that each adds."""
+    tables = Warehouse(spark, data_dir)
+    return chains.preferred_network(tables.claims(), tables.pharmacies())

@@ -6,7 +6,8 @@ WITH sightings AS (
     FROM parsed_files WHERE root = 'input' AND dataset = 'pharmacies' AND records IS NOT NULL
 )
 SELECT dataset, field_name, count(DISTINCT file_path) AS files, sum(records)::BIGINT AS records,
-       CASE WHEN list_contains(required, lower(field_name)) THEN lower(field_name) END AS resembles
+       [name FOR name IN required IF replace(name, '_', '') = regexp_replace(lower(field_name), '[\s_-]', '', 'g')][1]
+           AS resembles
 FROM sightings
 WHERE NOT list_contains(required, field_name)
 GROUP BY dataset, field_name, required

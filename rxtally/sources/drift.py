@@ -25,7 +25,7 @@ def copied_files(files: DataFrame) -> DataFrame:
 def unexpected_fields(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Each delivered field that the schema lacks, with the ``files`` and ``records`` that have it.
 
-    ``resembles`` names the required field from which it differs only in case, if any.
+    ``resembles`` names the required field from which it differs only in case, spaces, dashes or underscores.
     """
     per_file = (
         raw_records(files, dataset)
@@ -34,9 +34,10 @@ def unexpected_fields(files: DataFrame, dataset: Dataset) -> DataFrame:
         .groupBy("field_name", "file_path")
         .agg(F.count("row_index").alias("records"))
     )
-    folded = F.lower("field_name")
+    folded = F.regexp_replace(F.lower("field_name"), r"[\s_-]", "")
+    resembled = [F.when(folded == name.replace("_", ""), name) for name in dataset.names_in_files]
     return (
         per_file.groupBy("field_name")
         .agg(F.count("*").alias("files"), F.sum("records").alias("records"))
-        .withColumn("resembles", F.when(folded.isin(dataset.names_in_files), folded))
+        .withColumn("resembles", F.coalesce(*resembled))
     )

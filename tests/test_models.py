@@ -177,6 +177,43 @@ def test_forecast_beats_repeating_the_last_four_weeks(spark, history_dir):
     assert (result.forecast_fills - result.actual_fills).abs().sum() <= (result.naive - result.actual_fills).abs().sum()
 
 
+def test_a_flat_series_stays_flat_whatever_stray_dates_there_are(spark):
+    def weekly(ndc: str, weeks: int) -> list[tuple]:
+        return [claim(f"{ndc} {n}", ndc=ndc, ts=day(272 - 7 * (n // 100))) for n in range(100 * weeks)]
+
+    strays = [claim(ndc, ndc=ndc, ts=day(-9132)) for ndc in ("new with a stray", "only a stray")]
+    claims = [*weekly("new", 4), *weekly("newish", 5), *weekly("old", 40), *weekly("new with a stray", 4), *strays]
+
+    forecast = demand_forecast(frame(spark, "claims", claims), AS_OF).toPandas()
+
+    level = np.where(forecast.ndc == "only a stray", 0, 100)
+    assert len(forecast) == 5 * 4 and (forecast.forecast_fills == level).all()
+    np.testing.assert_allclose(forecast.expected_fills, level, atol=0.5)
+
+
+def test_outstanding_claims_and_reverts_are_near_what_came(spark, history_dir):
+    truth = select(
+        history_dir,
+        """SELECT chain, strftime(ts, '%Y-%m-01') AS month, count(*) FILTER (known) AS known,
+                  count(*) FILTER (known AND coalesce(undone >= '2025-10-01', true)) AS true_standing,
+                  count(*) FILTER (known AND undone >= '2025-10-01') AS reverted, count(*) FILTER (NOT known) AS late
+           FROM (SELECT *, received_at < '2025-10-01' AS known FROM valid_claims WHERE ts < '2025-10-01')
+           JOIN primary_chains USING (npi)
+           LEFT JOIN (SELECT claim_id AS id, min(received_at) AS undone FROM valid_reverts GROUP BY 1) USING (id)
+           GROUP BY 1, 2""",
+    )
+
+    estimated = estimates.outstanding_at_close(spark, history_dir).withColumn(
+        "month", F.col("month_start").cast("string")
+    )
+    both = truth.merge(estimated.drop("month_start").toPandas(), how="outer").fillna(0)
+
+    assert (both.standing == both.true_standing).all()
+    for came, expected in [(both.reverted, both.est_reverted), (both.late, both.est_late)]:
+        assert 0.5 < expected.sum() / came.sum() < 2
+        assert both.known.sum() < 100_000 or (expected - came).abs().sum() < 0.6 * came.sum()
+
+
 def test_predictions_do_not_depend_on_what_they_predict(spark, data_root):
     tables = Warehouse(spark, str(data_root / "sf0.001"))
     claims, reverts, pharmacies = unique_claims(tables.claims()), tables.reverts(), tables.pharmacies()
