@@ -20,6 +20,8 @@ from rxtally.frames import empty_frame
 from rxtally.functions.money import money_sum
 from rxtally.storage import filesystem
 
+# Unless this option is off, Spark takes the location of a catalog table for a glob pattern.
+_PATH_IS_PATTERN = "__globPaths__"
 _MARKER = re.compile(r"(?P<path>.*/batch-(?P<last>-?\d+)-from(?P<first>-?\d+)-\w+)/_SUCCESS")
 
 
@@ -147,8 +149,9 @@ class BucketedTable(AppendTable):
         """The content as a bucketed table, with the last ``batch`` of each row's folder."""
         with self._catalog_name() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}, batch long) USING parquet PARTITIONED BY (batch) "
-                f"CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION {_sql_text(self.path)}"
+                f"CREATE TABLE {name} ({self.schema.toDDL()}, batch long) USING parquet "
+                f"PARTITIONED BY (batch) CLUSTERED BY ({self.key}) INTO {self.buckets} BUCKETS "
+                f"LOCATION {_sql_text(self.path)} OPTIONS ({_PATH_IS_PATTERN} false)"
             )
             parts = [
                 f"PARTITION (batch = {part.last}) LOCATION {_sql_text(part.path)}" for part in self._live_folders()
@@ -160,7 +163,7 @@ class BucketedTable(AppendTable):
     def _save(self, rows: DataFrame, path: str) -> None:
         with self._catalog_name() as name:
             writer = _marking_success(rows.repartition(self.buckets, self.key)).bucketBy(self.buckets, self.key)
-            writer.saveAsTable(name, "parquet", path=path)
+            writer.option(_PATH_IS_PATTERN, "false").saveAsTable(name, "parquet", path=path)
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
