@@ -160,7 +160,7 @@ class _HashTable:
         self._items = item[windows].astype(np.int32)
         self._shifts = (tape.starts - items.offsets[item] - 1)[windows].astype(np.int32)
         # Nearly all windows are turned away by the leading bits of their hash, which spares them the search.
-        self._spare_bits = 64 - (32 * len(windows) + 1).bit_length()
+        self._spare_bits = 64 - max(8 * len(windows), 2**17).bit_length()
         self._occupied = np.zeros(2 ** (64 - self._spare_bits), dtype=bool)
         self._occupied[self._hashes >> self._spare_bits] = True
 
