@@ -30,6 +30,7 @@ from rxtally.storage.scratch import materialize
 # Tokens of up to 2**5 documents are indexed singly, those of up to 2**10 in pairs, and the others in triples.
 CLASS_BANDS = (5, 10)
 
+_SKETCH_WORDS = 8
 _ENTRIES_SCHEMA = "signature long, reach int, doc_id long, size int, centrality float"
 
 
@@ -165,7 +166,8 @@ def _spanning_links(sets: DataFrame, percent: int, space: Workspace) -> DataFram
             return roots
         # More pivots are tried for as long as they thin out what remains to be compared in full.
         if pairs <= affordable or pairs > 0.75 * pairs_before:
-            return roots.union(_verified(_with_all_members(unsettled, percent), sets, percent, space))
+            sketched = space.save(unsettled.join(sets.select("doc_id", _sketch().alias("sketch")), "doc_id"))
+            return roots.union(_verified(_with_all_members(sketched, percent), sets, percent, space))
         pairs_before = pairs
 
 
@@ -216,11 +218,38 @@ def _with_best_pivot(unsettled: DataFrame, percent: int) -> DataFrame:
     return candidates.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("other_id"))
 
 
+def _sketch() -> Column:
+    """A bitmap in which each of a set's ``tokens`` has flipped one bit, followed by the number of those tokens."""
+
+    def sketch(sets: pa.Array) -> pa.Array:
+        tokens, counts = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+        words = np.column_stack([np.zeros((len(sets), _SKETCH_WORDS), np.int64), counts])
+        rows = np.repeat(np.arange(len(sets)), counts)
+        np.bitwise_xor.at(words, (rows, (tokens >> 6) % _SKETCH_WORDS), np.int64(1) << (tokens & 63))
+        return pa.FixedSizeListArray.from_arrays(words.ravel(), _SKETCH_WORDS + 1).cast(pa.list_(pa.int64()))
+
+    return F.arrow_udf(sketch, "array<long>")("tokens")
+
+
+def _greatest_overlap(one: Column, other: Column) -> Column:
+    """Each bit in which two sketches differ stands for a token that only one set has (Sandes et al., 2020)."""
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(_SKETCH_WORDS))
+    return F.shiftright(one[_SKETCH_WORDS] + other[_SKETCH_WORDS] - differing, 1)
+
+
 def _with_all_members(unsettled: DataFrame, percent: int) -> DataFrame:
-    """Every candidate pair across components. At least one of the two is outside its bucket's largest."""
-    members = unsettled.select("signature", _member(F.lit(0)).alias("other"))
-    pairs = _outsiders(unsettled).join(members, "signature")
-    pairs = pairs.where((F.col("component") != F.col("other.component")) & _may_link("other", percent))
+    """Every candidate pair across components. At least one of the two is outside its bucket's largest.
+
+    Documents that only have a passage in common are told apart by their ``sketch``, so their pairs are not emitted.
+    """
+    members = unsettled.select("signature", _member(F.lit(0)).alias("other"), F.col("sketch").alias("other_sketch"))
+    overlap = _greatest_overlap(F.col("sketch"), F.col("other_sketch"))
+    pairs = (
+        _outsiders(unsettled)
+        .join(members, "signature")
+        .where((F.col("component") != F.col("other.component")) & _may_link("other", percent))
+        .where(_similar(overlap, F.col("size"), F.col("other.size"), percent))
+    )
     ids = ("doc_id", "other.doc_id")
     return pairs.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id")).distinct()
 

@@ -99,6 +99,18 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 2 * 3000
 
 
+def test_sketches_never_understate_an_overlap_and_are_close_for_short_texts(spark):
+    tokens = np.random.default_rng(0).integers(-(2**63), 2**63, size=4000).tolist()
+    sizes = [(size, shared) for size in (1, 40, 2000) for shared in (0, size // 2, size)]
+    sets = [(tokens[:size],) for size, _ in sizes] + [(tokens[size - shared :][:size],) for size, shared in sizes]
+    sketches = [row[0] for row in table(spark, sets, "tokens array<long>").select(jaccard._sketch()).collect()]
+    pairs = table(spark, zip(sketches, sketches[len(sizes) :]), "one array<long>, other array<long>")
+
+    bounds = [row[0] for row in pairs.select(jaccard._greatest_overlap(pairs.one, pairs.other)).collect()]
+
+    assert all(shared <= bound <= (size if size > 40 else shared + 8) for (size, shared), bound in zip(sizes, bounds))
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b\tC", "a  B\nc ", "É", "é", "a b c d e f g h", "a b c d e f g", "a b c d e f"]
     texts += [prose(1, 100_000), prose(1, 99_000) + " " + prose(2, 1000), "a" * 299_999 + "b"]
