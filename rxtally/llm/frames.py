@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from rxtally.storage import filesystem
 from rxtally.storage.scratch import scratch_folder
 
-# Shuffle files go as soon as the table that they led to is written, and Python gets texts in small batches.
-_WORKSPACE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOTS = 2**40
 
 
@@ -33,19 +30,27 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
-    """A workspace that is removed at the end. Until then, the session is set to spare disk and memory."""
+    """A workspace that is removed at the end. Meanwhile, shuffle files go as soon as their table is written."""
+    use_small_batches(spark)
     folder = scratch_folder(spark, label)
-    unset = [key for key in _WORKSPACE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _WORKSPACE_SETTINGS[key])
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield Workspace(folder)
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
         filesystem.remove(spark, folder)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Python tasks get their rows 4 MB at a time, unless the session has a limit of its own.
+
+    A batch exists several times over outside the heap, so Spark's 64 MB cost each core hundreds of megabytes.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A variant of ``name`` that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

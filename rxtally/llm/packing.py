@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, ranges, to_binaries
+from rxtally.llm.frames import use_small_batches
 from rxtally.llm.texts import slices, whole_text
 from rxtally.llm.tokenizing import BatchTokenizer
 
@@ -21,7 +22,7 @@ SEQUENCE_LENGTH = 2048
 OPEN_BINS = 1024
 DOCUMENTS_PER_SHARD = 12_000
 
-_TOKENIZER_BYTES = 2**22
+_TOKENIZER_BYTES = 2_500_000
 
 
 class BestFit:
@@ -73,6 +74,7 @@ def cut_into_pieces(
     All pieces of a document but the first fill a sequence. A null or empty text is one piece with just ``end_id``.
     Every row is cut by itself, those with a repeated or null id too. Nothing is shuffled.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     cut = partial(_cut, tokenizer, end_id, sequence_length)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, tokens binary")

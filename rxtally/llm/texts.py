@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rxtally.llm.arrays import offsets_of, run_offsets
+from rxtally.llm.frames import use_small_batches
 
 SLICE_BYTES = 2**19
 
@@ -28,6 +29,8 @@ def whole_text(column: Column | str = "text") -> Column:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between rows, into parts of about ``size`` bytes. A longer text stays whole."""
+    # Workers outlive their tasks, and Arrow would otherwise keep the most memory that any batch has needed.
+    pa.default_memory_pool().release_unused()
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW)[:-1]
     return (slice(first, last) for first, last in pairwise(run_offsets(starts // size).tolist()))
 
@@ -42,6 +45,7 @@ def map_texts(
             for part in slices(texts, size):
                 yield compute(texts[part])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(whole_text(column))
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rxtally.llm.arrays import flat_bytes, offsets_of, ranges, to_binaries
@@ -51,11 +52,8 @@ class BatchTokenizer:
         cuts = np.flatnonzero(is_cut)
         if self._words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget_words()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, to_binaries(data, cuts)]).dictionary_encode()
-        self._learn_words(numbered.dictionary)
-
-        numbers = numbered.indices.to_numpy()[known:]
+        words = to_binaries(data, cuts).dictionary_encode()
+        numbers = self._number_words(words.dictionary)[words.indices.to_numpy()]
         lengths = np.diff(self._id_offsets)[numbers]
         ids = self._ids[ranges(self._id_offsets[numbers], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
@@ -64,15 +62,26 @@ class BatchTokenizer:
         self._words = pa.array([], pa.binary())
         self._ids, self._id_offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _number_words(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, to which the new ones are added."""
+        # Looking the many known words up among these few needs a far smaller hash table than the reverse.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn_words(distinct.take(new))
+        return numbers
+
     def _learn_words(self, words: pa.Array) -> None:
-        """Encode the new ones among ``words``, which begin with those already known."""
-        data, word_offsets = flat_bytes(words[len(self._words) :])
+        data, word_offsets = flat_bytes(words)
         # Words that bring their own space can be joined into longer strings without changing their tokens.
         apart = ~_begins_word(data, word_offsets)[word_offsets]
         apart[::_WORDS_PER_STRING] = True
         ids, _ = self._encode(to_binaries(data, word_offsets[apart]).cast(pa.string()))
         ends = len(self._ids) + np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets[1:])
-        self._words, self._ids, self._id_offsets = words, np.append(self._ids, ids), np.append(self._id_offsets, ends)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._id_offsets = np.append(self._ids, ids), np.append(self._id_offsets, ends)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
