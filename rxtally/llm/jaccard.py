@@ -9,7 +9,6 @@ therefore first compared with one central member of their buckets. Only pairs th
 components are compared after that: no other link can change the result.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -30,8 +29,9 @@ from rxtally.storage.scratch import materialize
 # Tokens of up to 2**5 documents are indexed singly, those of up to 2**10 in pairs, and the others in triples.
 CLASS_BANDS = (5, 10)
 
-_SKETCH_WORDS = 8
-_ENTRIES_SCHEMA = "signature long, reach int, doc_id long, size int, centrality float"
+_SKETCH_WORDS = 4
+_WORTHWHILE_SHARE = 0.05
+_ENTRIES_SCHEMA = "signature long, reach int, doc_id long, size int, centrality float, sketch array<long>"
 
 
 def near_duplicate_classes(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -140,6 +140,7 @@ def _index_entries(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "doc_id": np.repeat(sets["doc_id"].to_numpy(), entries),
                 "size": np.repeat(sizes.astype(np.int32), entries),
                 "centrality": np.repeat(centrality.astype(np.float32), entries),
+                "sketch": _sketches(sets["tokens"]).take(np.repeat(np.arange(len(sets)), entries)),
             }
         )
 
@@ -154,21 +155,27 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 def _spanning_links(sets: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """Links that connect the same documents as all links do."""
     entries = space.save(sets.mapInArrow(partial(_index_entries, percent), _ENTRIES_SCHEMA))
-    affordable, pairs_before = entries.count(), math.inf
+    affordable = entries.count()
     unsettled = space.save(_with_central_members(entries))
-    roots = None
+    links = _verified(_with_best_pivot(unsettled, percent).drop("at_stake"), sets, percent, space)
     for attempt in count():
-        links = _verified(_with_best_pivot(unsettled, percent), sets, percent, space)
-        roots = connected_components(links if roots is None else links.union(roots), space)
+        roots = connected_components(links, space)
         unsettled = space.save(_across_components(unsettled.select(*entries.columns), roots, attempt))
-        pairs = _outsiders(unsettled).agg(F.zeroifnull(F.sum("members"))).first()[0]
+        pairs = _total(_outsiders(unsettled), "members")
         if pairs == 0:
             return roots
+        if pairs <= affordable:
+            break
         # More pivots are tried for as long as they thin out what remains to be compared in full.
-        if pairs <= affordable or pairs > 0.75 * pairs_before:
-            sketched = space.save(unsettled.join(sets.select("doc_id", _sketch().alias("sketch")), "doc_id"))
-            return roots.union(_verified(_with_all_members(sketched, percent), sets, percent, space))
-        pairs_before = pairs
+        links = space.save(_verified(_with_best_pivot(unsettled, percent), sets, percent, space))
+        if _total(links, "at_stake") < _WORTHWHILE_SHARE * pairs:
+            break
+        links = links.drop("at_stake").union(roots)
+    return roots.union(_verified(_with_all_members(unsettled, percent), sets, percent, space))
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.zeroifnull(F.sum(column))).first()[0]
 
 
 def _member(priority: Column) -> Column:
@@ -213,22 +220,19 @@ def _similar(overlap: Column, size: Column, other_size: Column, percent: int) ->
 
 
 def _with_best_pivot(unsettled: DataFrame, percent: int) -> DataFrame:
-    """At most one candidate pair for each document."""
+    """At most one candidate pair for each document, with the comparisons ``at_stake`` that a link would spare."""
     candidates = _outsiders(unsettled).where(_may_link("pivot", percent))
-    return candidates.groupBy("doc_id").agg(F.max("pivot")["doc_id"].alias("other_id"))
-
-
-def _sketch() -> Column:
-    """A bitmap in which each of a set's ``tokens`` has flipped one bit, followed by the number of those tokens."""
+    best = F.max("pivot")["doc_id"]
+    return candidates.groupBy("doc_id").agg(best.alias("other_id"), F.sum("members").alias("at_stake"))
 
-    def sketch(sets: pa.Array) -> pa.Array:
-        tokens, counts = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
-        words = np.column_stack([np.zeros((len(sets), _SKETCH_WORDS), np.int64), counts])
-        rows = np.repeat(np.arange(len(sets)), counts)
-        np.bitwise_xor.at(words, (rows, (tokens >> 6) % _SKETCH_WORDS), np.int64(1) << (tokens & 63))
-        return pa.FixedSizeListArray.from_arrays(words.ravel(), _SKETCH_WORDS + 1).cast(pa.list_(pa.int64()))
 
-    return F.arrow_udf(sketch, "array<long>")("tokens")
+def _sketches(sets: pa.Array) -> pa.Array:
+    """For each list of tokens, a bitmap in which each has flipped one bit, followed by their number."""
+    tokens, counts = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+    words = np.column_stack([np.zeros((len(sets), _SKETCH_WORDS), np.int64), counts])
+    rows = np.repeat(np.arange(len(sets)), counts)
+    np.bitwise_xor.at(words, (rows, (tokens >> 6) % _SKETCH_WORDS), np.int64(1) << (tokens & 63))
+    return pa.FixedSizeListArray.from_arrays(words.ravel(), _SKETCH_WORDS + 1).cast(pa.list_(pa.int64()))
 
 
 def _greatest_overlap(one: Column, other: Column) -> Column:
@@ -259,4 +263,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     sets = sets.select("doc_id", "size", "tokens")
     both = space.save(pairs).join(sets, "doc_id").join(sets.toDF("other_id", "other_size", "other_tokens"), "other_id")
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
-    return both.where(_similar(overlap, F.col("size"), F.col("other_size"), percent)).select("doc_id", "other_id")
+    return both.where(_similar(overlap, F.col("size"), F.col("other_size"), percent)).select(*pairs.columns)

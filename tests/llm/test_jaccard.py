@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,14 +102,14 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_sketches_never_understate_an_overlap_and_are_close_for_short_texts(spark):
     tokens = np.random.default_rng(0).integers(-(2**63), 2**63, size=4000).tolist()
-    sizes = [(size, shared) for size in (1, 40, 2000) for shared in (0, size // 2, size)]
-    sets = [(tokens[:size],) for size, _ in sizes] + [(tokens[size - shared :][:size],) for size, shared in sizes]
-    sketches = [row[0] for row in table(spark, sets, "tokens array<long>").select(jaccard._sketch()).collect()]
+    sizes = [(size, shared) for size in (1, 20, 2000) for shared in (0, size // 2, size)]
+    sets = [tokens[:size] for size, _ in sizes] + [tokens[size - shared :][:size] for size, shared in sizes]
+    sketches = jaccard._sketches(pa.array(sets)).to_pylist()
     pairs = table(spark, zip(sketches, sketches[len(sizes) :]), "one array<long>, other array<long>")
 
     bounds = [row[0] for row in pairs.select(jaccard._greatest_overlap(pairs.one, pairs.other)).collect()]
 
-    assert all(shared <= bound <= (size if size > 40 else shared + 8) for (size, shared), bound in zip(sizes, bounds))
+    assert all(shared <= bound <= (size if size > 20 else shared + 4) for (size, shared), bound in zip(sizes, bounds))
 
 
 def test_odd_texts_and_the_exact_threshold(spark):
