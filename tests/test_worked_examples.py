@@ -179,3 +179,217 @@ def test_young_claims_are_expected_to_develop_like_old_ones(check):
 
     check("outstanding_at_close", expected, claims=old + young, reverts=reverts)
     check("outstanding_at_close", [])
+
+
+def test_the_profile_tells_missing_values_from_doubtful_ones(check):
+    claims = [claim("a", price=math.nan), claim("a ", price=0.0), claim(None, npi="", ts=day(1), received_at=day(0))]
+    expected = [
+        *[("claims", "id", 3, 1, 2, 1), ("claims", "npi", 3, 0, 2, 1), ("claims", "ndc", 3, 0, 1, 0)],
+        *[("claims", "price", 3, 1, 2, 1), ("claims", "quantity", 3, 0, 1, 0), ("claims", "ts", 3, 0, 2, 1)],
+        *[("reverts", column, 0, 0, 0, 0) for column in ("id", "claim_id", "ts")],
+        *[("pharmacies", column, 3, 0, 3, 0) for column in ("chain", "npi")],
+    ]
+
+    check("field_profile", expected, claims=claims)
+
+
+def test_a_redelivery_is_no_new_version(check):
+    claims = [claim("again"), claim("again", received_at=day(9)), claim("amended"), claim("amended", ts=day(2))]
+    claims += [claim("once"), claim("once", price=None)]
+    expected = [("claims", "again", 2, 1, NEW_YEAR, NEW_YEAR), ("claims", "amended", 2, 2, NEW_YEAR, day(2))]
+
+    check("repeated_event_ids", expected, claims=claims, reverts=[revert("once", "again")])
+
+
+def test_a_revert_at_the_moment_of_its_claim_is_not_before_it(check):
+    claims = [claim("a", ts=day(1)), claim("a", ts=day(5)), claim("broken", quantity=None)]
+    reverts = [revert("at", "a", day(1)), revert("early", "a", day(1) - TICK), revert("upper", "A")]
+    reverts += [revert("invalid", "broken")] * 2
+    expected = [("at", 2, "matched"), ("early", 2, "before_claim"), ("upper", 0, "no_claim")]
+    expected += [("invalid", 0, "invalid_claim")]
+
+    check("revert_audit", expected, "id", "claim_rows", "status", claims=claims, reverts=reverts)
+
+
+def test_a_pharmacy_gets_the_first_status_that_applies(check):
+    pharmacies = [*CHAINS, ("alpha", "02"), ("gamma", "03"), ("delta", "04")]
+    expected = [
+        ("01", 1, ["alpha"], 2, 20.0, "ok"),
+        ("02", 2, ["alpha", "beta"], 0, 0.0, "conflicting"),
+        ("03", 2, ["gamma"], 0, 0.0, "repeated"),
+        ("04", 1, ["delta"], 0, 0.0, "idle"),
+        ("1", 0, [], 1, 10.0, "unlisted"),
+    ]
+
+    check("pharmacy_list_audit", expected, claims=[claim("a"), claim("a"), claim("b", "1")], pharmacies=pharmacies)
+
+
+def test_lags_are_rounded_down_on_both_sides_of_zero(check):
+    claims = [claim("a", received_at=moment) for moment in (day(0) - TICK, day(0), day(1) - TICK, day(1))]
+    expected = [("claims", -1, 1, 0.25), ("claims", 0, 2, 0.75), ("claims", 1, 1, 1.0), ("reverts", 0, 1, 1.0)]
+
+    check("late_arrivals", expected, claims=claims, reverts=[revert("r", "a")])
+
+
+def test_the_commonest_spelling_of_a_code_is_the_usual_one(check):
+    claims = [claim("a", ndc=ndc) for ndc in ("001", "001", "1", "00-1", " 001", "010")]
+    expected = [("ndc", spelling, 1, "001", 2) for spelling in ("1", "00-1", " 001")]
+
+    check("code_spellings", expected, claims=claims)
+
+
+def test_only_a_revert_without_a_claim_can_be_mistyped(check):
+    claims = [claim("ab"), claim("ab"), claim("Ab")]
+    reverts = [revert("exact", "ab"), revert("padded", " AB "), revert("other", "a b")]
+
+    check("mistyped_reverts", [("padded", " AB ", NEW_YEAR, "Ab", 2)], claims=claims, reverts=reverts)
+
+
+def test_a_copy_names_the_file_that_landed_first(check):
+    body = json.dumps([claim_record()])
+    landed = [("z", 0, body), ("a", 1, body), ("spaced", 2, f"{body} "), ("empty", 3, ""), ("empty too", 4, "")]
+    files = [(f"input/claims/{name}.json", day(number), text) for name, number, text in landed]
+
+    check("copied_files", [("input/claims/a.json", "input/claims/z.json")], "file_path", "copy_of", claim_files=files)
+
+
+def test_the_first_valid_version_of_an_event_is_kept_whole(check):
+    claims = [claim("a", "02", price=1.0, ts=day(1)), claim("a", "01", price=9.0, ts=day(1), received_at=day(50))]
+    claims += [claim("a", price=math.nan)]
+    reverts = [revert("r", "a", day(2)), revert("r", "c", day(1)), revert("r", "b", day(1)), revert("r", None)]
+
+    check("dedupe_claims", [("a", "01", "001", 9.0, 1.0, day(1), 2)], claims=claims)
+    check("dedupe_reverts", [("r", "b", day(1), 3)], reverts=reverts)
+
+
+def test_listings_multiply_a_claim_and_reverts_do_not(check):
+    tables = {
+        "claims": [claim("a", quantity=4.0), claim("b", "99", quantity=0.0)],
+        "reverts": [revert("r1", "a", day(2)), revert("r2", "a", day(1))],
+        "pharmacies": [*CHAINS, ("beta", "01")],
+    }
+    expected = [("a", "alpha", 2.5, 2, day(1)), ("a", "beta", 2.5, 2, day(1)), ("b", None, None, 0, None)]
+
+    check("claim_details", expected, "id", "chain", "unit_price", "reverted", "first_revert_ts", **tables)
+    check("known_pharmacy_claims", [("a",)], "id", **tables)
+    check("active_claims", [("b",)], "id", **tables)
+
+
+def test_tied_quantities_go_by_size_and_the_fifth_ends_the_list(check):
+    claims = [claim("a", quantity=size) for size in (9.0, 9.0, 9.0, 3.0, 2.0, 0.5, 0.0, -1.0)]
+    ranked = [(9.0, 1, 3 / 8), (-1.0, 2, 4 / 8), (0.0, 3, 5 / 8), (0.5, 4, 6 / 8), (2.0, 5, 7 / 8), (3.0, 6, 1.0)]
+
+    check("quantity_frequency", ranked, "quantity", "frequency_rank", "cumulative_share", claims=claims)
+    check("top_five_quantities", [("001", [9.0, -1.0, 0.0, 0.5, 2.0])], claims=claims)
+
+
+def test_a_fraction_of_a_cent_decides_the_ranking_and_no_price_comes_last(check):
+    claims = [claim("a", "01", quantity=0.0), claim("b", "02", price=1.004), claim("c", "03", price=1.001)]
+    expected = [("001", "gamma", 1, 1.0, 1), ("001", "beta", 1, 1.0, 2), ("001", "alpha", 1, None, 3)]
+
+    check("chain_price_ranking", expected, claims=claims)
+
+
+def test_one_wrong_price_does_not_overturn_the_median(check):
+    claims = [claim("a", price=price) for price in (1.0, 2.0, 900.0)]
+    claims += [claim("b", "02", price=2.0), claim("c", "02", price=3.0), claim("d", "03", price=2.51)]
+
+    check("median_top_chains", [("001", 1, "alpha", 3, 2.0), ("001", 2, "beta", 2, 2.5)], claims=claims)
+
+
+def test_five_listed_pharmacies_are_named_however_often_they_are_listed(check):
+    claims = [claim("a", str(npi)) for npi in range(1, 7)] + [claim("b", "6", price=2.0), claim("c", "99", price=1.0)]
+    pharmacies = [("alpha", str(npi)) for npi in range(1, 7)] * 2
+    expected = [("001", 1, "6", 2, 6.0), *[("001", npi + 1, str(npi), 1, 10.0) for npi in range(1, 5)]]
+
+    check("cheapest_pharmacies", expected, claims=claims, pharmacies=pharmacies)
+
+
+def test_unlisted_claims_help_to_choose_the_common_quantity(check):
+    claims = [claim("a", quantity=90.0)] * 2
+    claims += [claim("b", "02", price=45.0, quantity=30.0), claim("c", "99", quantity=30.0)]
+
+    check("top_chains_at_common_quantity", [("001", 1, 30.0, "beta", 1, 45.0)], claims=claims)
+
+
+def test_a_recommendation_changes_with_its_order_but_not_with_its_prices(check):
+    october = day(273)
+    claims = [claim("a", price=1.0), claim("b", "02", price=2.0, received_at=october - TICK), claim("c", ndc="002")]
+    claims += [claim("later", ndc=ndc, price=5.0, received_at=october) for ndc in ("001", "002", "003")]
+    expected = [("001", ["alpha", "beta"], ["beta", "alpha"]), ("003", [], ["alpha"])]
+
+    check("recommendation_changes", expected, claims=claims)
+
+
+def test_a_claim_below_the_cheapest_mean_saves_nothing(check):
+    claims = [claim("a", price=1.0), claim("b", price=3.0), claim("c", "02", price=10.0, quantity=2.0)]
+    claims += [claim("unlisted", "99", price=2.5)]
+
+    check("savings_at_cheapest_chain", [("001", "alpha", 4, 16.5, 0 + 1 + 6 + 0.5)], claims=claims)
+
+
+def test_quartiles_lie_between_their_neighbours(check):
+    claims = [claim("a", price=price) for price in (1.0, 2.0, 4.0, 8.0, 0.0, -3.0)]
+
+    check("drug_price_spread", [("001", 4, 1.0, 1.75, 3.0, 5.0, 8.0)], claims=claims)
+
+
+def test_a_price_changes_only_by_a_cent_or_more(check):
+    claims = [claim("a", price=1.0), claim("b", price=1.005, ts=day(1)), claim("c", price=1.015, ts=day(1))]
+    claims += [claim("a", price=7.0, ts=day(2)), claim("elsewhere", "02", price=5.0, ts=day(3))]
+
+    check("price_changes", [("c", "01", "001", day(1), 1.02, 1.0, day(1))], claims=claims)
+
+
+def test_a_trend_does_not_reach_across_a_month_without_claims(check):
+    claims = [claim("a", price=4.0), claim("b", price=6.0, ts=day(31)), claim("c", quantity=0.0, ts=day(31))]
+    claims += [claim("d", price=9.0, ts=day(90))] * 2
+    expected = [
+        ("001", JANUARY, 1, 4.0, 4.0, None, 0),
+        ("001", FEBRUARY, 2, 16.0, 6.0, 2.0, 0),
+        ("001", APRIL, 2, 18.0, 9.0, None, 4),
+    ]
+
+    check("monthly_drug_trends", expected, claims=claims, reverts=[revert("r", "d")] * 2)
+
+
+def test_a_flat_fee_halves_the_unit_price_with_each_doubling(check):
+    claims = [claim("fee", quantity=size) for size in (1.0, 2.0, 2.0, 8.0)] + [claim("one size", ndc="003")] * 2
+    claims += [claim("per unit", ndc="002", price=3 * size, quantity=size) for size in (10.0, 30.0)]
+
+    check("quantity_discounts", [("001", 4, 3, 0.5), ("002", 2, 2, 1.0)], claims=claims)
+
+
+def test_binary_noise_does_not_break_a_tie_in_spending(check):
+    claims = [claim("a", price=0.3), claim("b", ndc="002", price=0.1), claim("c", "02", "002", price=0.2)]
+    claims += [claim("d", ndc="003", price=0.4), claim("undone", ndc="002")]
+    expected = [("003", 1.0, 1, 1, 0.4, 1, 0.4), ("001", 1.0, 1, 1, 0.3, 2, 0.7), ("002", 1.0, 2, 2, 0.3, 3, 1.0)]
+
+    check("negotiation_targets", expected, claims=claims, reverts=[revert("r", "undone")])
+
+
+def test_a_pharmacy_is_compared_with_the_market_for_its_own_fills(check):
+    claims = [claim("a", price=2.0, quantity=2.0), claim("b", "99", price=3.0), claim("c", "99", "002", price=8.0)]
+    expected = [("01", 1, 0.0, 2 / (2 * 2)), ("99", 2, 0.5, (3 + 8) / (2 + 8))]
+
+    check("pharmacy_scorecard", expected, claims=claims, reverts=[revert("r1", "b"), revert("r2", "b")])
+
+
+def test_a_delay_of_exactly_one_day_is_within_a_day(check):
+    undone = {"early": day(-1), "a day": day(1), "two weeks": day(14), "longer": day(14) + TICK}
+    claims = [claim(id) for id in (*undone, "stands")]
+    reverts = [revert("r", id, moment) for id, moment in undone.items()] + [revert("again", "a day", day(99))]
+
+    check("revert_delays", [("alpha", JANUARY, 5, 4, 2, 3, (24 + 336) / 2)], claims=claims, reverts=reverts)
+
+
+def test_a_claim_is_reversed_once_and_never_before_it_is_billed(check):
+    claims = [claim("a", price=100.0), claim("b", price=20.0, ts=day(1)), claim("c", price=3.0, ts=day(1))]
+    reverts = [revert("r1", "a", day(4)), revert("r2", "a", day(8)), revert("early", "b"), revert("orphan", "x")]
+    expected = [
+        ("01", date(2025, 1, 1), 100.0, 0.0, 100.0),
+        ("01", date(2025, 1, 2), 23.0, 20.0, 103.0),
+        ("01", date(2025, 1, 5), 0.0, 100.0, 3.0),
+    ]
+
+    check("daily_net_ledger", expected, claims=claims, reverts=reverts)
