@@ -54,7 +54,20 @@ class Network(NamedTuple):
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
     def chances(self, windows: np.ndarray) -> np.ndarray:
-        return self.classify((self.patches(windows) @ self.filters).max(axis=1))[1]
+        """The chance of each language, for each window.
+
+        There are only 256 bytes, so what each adds to a filter at each of its taps is worked out beforehand. The
+        convolution is then a sum of lookups, and a narrow filter pays only for the taps that it has.
+        """
+        by_tap = self.embedding @ self.filters.reshape(_WIDEST, _EMBEDDING_SIZE, -1)
+        by_width = np.split(by_tap, len(FILTER_WIDTHS), axis=2)
+        tables = [np.ascontiguousarray(taps[:width]) for width, taps in zip(FILTER_WIDTHS, by_width)]
+        strongest = np.empty((len(windows), len(self.filter_bias)), by_tap.dtype)
+        for first in range(0, len(windows), _BATCH_WINDOWS):
+            batch = slice(first, first + _BATCH_WINDOWS)
+            by_place = np.ascontiguousarray(_padded(windows[batch]).T, dtype=np.intp)
+            strongest[batch] = np.hstack([_strongest_responses(taps, by_place) for taps in tables])
+        return self.classify(strongest)[1]
 
     def gradient(self, windows: np.ndarray, languages: np.ndarray) -> "Network":
         """The gradient of the mean cross entropy. Only the place where a filter responded most has a part in it."""
@@ -86,9 +99,7 @@ class LanguageModel:
         """The likeliest language of each text, and its chance."""
         windows, rows, lengths = cut_windows(texts)
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(windows), _BATCH_WINDOWS):
-            batch = slice(first, first + _BATCH_WINDOWS)
-            np.add.at(totals, rows[batch], self.network.chances(windows[batch]) * lengths[batch, None])
+        np.add.at(totals, rows, self.network.chances(windows) * lengths[:, None])
         has_letter = pc.match_substring_regex(texts, r"\pL")
         language = pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED)
         chance = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
@@ -175,6 +186,15 @@ def _padded(windows: np.ndarray) -> np.ndarray:
     return np.concatenate([windows, np.zeros((len(windows), _WIDEST - 1), windows.dtype)], axis=1)
 
 
+def _strongest_responses(taps: np.ndarray, by_place: np.ndarray) -> np.ndarray:
+    """Convolve and pool. ``taps`` goes by tap, byte and filter, and ``by_place`` has a padded window per column."""
+    places = len(by_place) - _WIDEST + 1
+    responses = taps[0].take(by_place[:places], axis=0)
+    for tap in range(1, len(taps)):
+        responses += taps[tap].take(by_place[tap : tap + places], axis=0)
+    return responses.max(axis=0)
+
+
 def _train(
     network: Network, windows: np.ndarray, languages: np.ndarray, steps: int, rng: np.random.Generator
 ) -> Network:

@@ -42,6 +42,16 @@ def test_gradient_equals_finite_differences():
         assert (loss(name, change) - loss(name, -change)) / 2 == pytest.approx((gradient * change).sum(), rel=1e-4)
 
 
+def test_lookups_equal_the_plain_convolution():
+    rng = np.random.default_rng(0)
+    network, windows = new_network(3, rng), rng.integers(256, size=(250, 96), dtype=np.uint8)
+
+    _, expected = network.classify((network.patches(windows) @ network.filters).max(axis=1))
+
+    assert network.chances(windows) == pytest.approx(expected, abs=1e-5)
+    assert network.chances(windows[:0]).shape == (0, 3)
+
+
 def test_windows_hold_every_byte_once():
     texts = ["", "é" * 48, prose(1, 500), "x"]
 
