@@ -23,7 +23,7 @@ ORDERS_PER_SWEEP = 32
 
 
 def similar_pharmacies(claims: DataFrame, peers: int = 5, tolerance: float = 0.02) -> DataFrame:
-    """Up to ``peers`` other pharmacies for each, with their exact ``similarity`` and ``peer_rank``.
+    """Up to ``peers`` other pharmacies that share a drug with each, with their exact ``similarity`` and ``peer_rank``.
 
     Sweeps are repeated until one raises the sum of all similarities by no more than the share ``tolerance``. The
     choice of peers is approximate, but repeatable.
@@ -81,12 +81,13 @@ def _compared(pairs: DataFrame, assortments: DataFrame) -> DataFrame:
 
 
 def _best_of(compared: DataFrame, peers: int) -> DataFrame:
+    """A peer's peer may share no drug. Such pairs rank last and go then; earlier, each would be compared twice."""
     both_ways = F.explode(F.create_map("npi", "peer_npi", "peer_npi", "npi")).alias("npi", "peer_npi")
     most_similar_first = Window.partitionBy("npi").orderBy(F.desc("similarity"), "peer_npi")
     return (
         compared.select(both_ways, "similarity")
         .select("npi", "peer_npi", F.row_number().over(most_similar_first).alias("peer_rank"), "similarity")
-        .where(F.col("peer_rank") <= peers)
+        .where((F.col("peer_rank") <= peers) & (F.col("similarity") > 0))
     )
 
 

@@ -32,6 +32,13 @@ def test_peers_are_close_to_the_best(spark, data_dir):
     assert_close_to_the_best(found, select(data_dir, "SELECT * FROM valid_claims"))
 
 
+def test_the_peer_of_a_peer_is_none_without_a_common_drug(spark):
+    claims = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "2")], "npi string, ndc string")
+    expected = [("a", "b", 1, 0.5), ("b", "a", 1, 0.5), ("b", "c", 2, 0.5), ("c", "b", 1, 0.5)]
+
+    assert_same_rows(similar_pharmacies(claims).collect(), expected)
+
+
 @pytest.mark.parametrize(("second_drug", "similarity"), [("string(id)", 1 / 3), ("'also common'", 1.0)])
 def test_a_drug_that_everybody_fills_does_not_pair_everybody(spark, second_drug, similarity):
     claims = spark.range(60_000).selectExpr("string(id) AS npi", f"explode(array('common', {second_drug})) AS ndc")
