@@ -3,6 +3,7 @@
 import json
 import logging
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -55,7 +56,7 @@ def test_repeating_the_last_batch_after_every_run_changes_nothing(spark, awkward
 
     settings(DEFAULTS)
     monkeypatch.setattr(StreamJob, "drain", drain_and_lose_commit)
-    monkeypatch.setattr(streams, "replay", lambda job, *tables: replay(job, *tables, waves=4))
+    monkeypatch.setattr(streams, "replay", partial(replay, waves=4))
 
     assert_matches_sql(catalog()[name](spark, awkward_dir), selects()[name], awkward_dir)
 
