@@ -42,9 +42,11 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar "
     "social sponsor sponsored".split()
 )
+# Those of them that wrappers have too, as in "content-sidebar-wrap" or "nav-open".
+_LAYOUT_NAMES = frozenset("footer menu nav navbar navigation sidebar".split())
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -52,6 +54,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Classes such as "has-sidebar" describe the layout or the topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# Python refuses to read a number of thousands of digits, and eight are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BLOCKS_TYPE = "array<struct<region:string,heading:int,words:int,linked_words:int,text:string>>"
 
 
@@ -64,13 +68,17 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it means for the text inside it."""
+    """An open element, with what it means for the text inside it.
+
+    Furniture is ``doubtful`` if it may be a wrapper of the whole page: a form, or a name of the layout.
+    """
 
     tag: str = ""
     block_tag: str = ""
     region: str = UNMARKED
     linked: bool = False
     unread: bool = False
+    doubtful: bool = False
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree) -> DataFrame:
@@ -122,20 +130,30 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The runs of visible text between block-level tags."""
+    """The runs of visible text between block-level tags.
+
+    If a page seems all furniture and links, an article inside a form or a wrapper of the layout counts after all.
+    """
+    blocks = _flatten(html, wrapped=False)
+    if all(block.region == FURNITURE or block.linked_words == block.words for block in blocks):
+        blocks = _flatten(html, wrapped=True)
+    if any(block.region == ARTICLE for block in blocks):
+        return [block._replace(region=BESIDE) if block.region == UNMARKED else block for block in blocks]
+    return blocks
+
+
+def _flatten(html: str, wrapped: bool) -> list[Block]:
     blocks = []
-    for _, pieces in groupby(_visible_pieces(html), key=lambda piece: piece[0]):
+    for _, pieces in groupby(_visible_pieces(html, wrapped), key=lambda piece: piece[0]):
         _, elements, texts = zip(*pieces)
         if words := "".join(texts).split():
             linked = sum(len(text.split()) for element, text in zip(elements, texts) if element.linked)
             heading = elements[0].block_tag in ("h1", "h2", "h3", "h4", "h5", "h6")
             blocks.append(Block(elements[0].region, int(heading), len(words), min(linked, len(words)), " ".join(words)))
-    if any(block.region == ARTICLE for block in blocks):
-        return [block._replace(region=BESIDE) if block.region == UNMARKED else block for block in blocks]
     return blocks
 
 
-def _visible_pieces(html: str) -> Iterator[tuple[int, _Element, str]]:
+def _visible_pieces(html: str, wrapped: bool) -> Iterator[tuple[int, _Element, str]]:
     """Each text between two tags, after the number of its block and the element that it is in."""
     stack, open_tags, block, position = [_Element()], Counter(), 0, 0
 
@@ -148,7 +166,7 @@ def _visible_pieces(html: str) -> Iterator[tuple[int, _Element, str]]:
 
     for markup in _MARKUP.finditer(html):
         if markup.start() > position and not stack[-1].unread:
-            yield block, stack[-1], unescape(html[position : markup.start()])
+            yield block, stack[-1], _decoded(html[position : markup.start()])
         position = markup.end()
         if not (tag := (markup["tag"] or "").lower()):
             continue
@@ -161,13 +179,17 @@ def _visible_pieces(html: str) -> Iterator[tuple[int, _Element, str]]:
                 close("p")
             if tag in _ITEM_TAGS and stack[-1].block_tag in _ITEM_TAGS:
                 close(stack[-1].block_tag)
-            stack.append(_open(stack[-1], tag, markup["attributes"]))
+            stack.append(_open(stack[-1], tag, markup["attributes"], wrapped))
             open_tags[tag] += 1
     if not stack[-1].unread:
-        yield block, stack[-1], unescape(html[position:])
+        yield block, stack[-1], _decoded(html[position:])
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _open(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _open(parent: _Element, tag: str, attribute_text: str, wrapped: bool) -> _Element:
     names, hidden, link = (), False, False
     if attribute_text:
         attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
@@ -176,18 +198,19 @@ def _open(parent: _Element, tag: str, attribute_text: str) -> _Element:
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         link = tag == "a" and "href" in attributes
 
-    region = parent.region
-    furniture = not _FURNITURE_NAMES.isdisjoint(names)
+    region, doubtful = parent.region, parent.doubtful
+    furniture = _FURNITURE_NAMES.intersection(names)
     if tag not in _BLOCK_TAGS:
-        unread = parent.unread or hidden or furniture or tag in _UNREAD_TAGS
-        return _Element(tag, parent.block_tag, region, parent.linked or link, unread)
+        unread = parent.unread or hidden or bool(furniture) or tag in _UNREAD_TAGS
+        return _Element(tag, parent.block_tag, region, parent.linked or link, unread, doubtful)
     if tag == "main":
         region = ARTICLE
     elif furniture or tag in _FURNITURE_TAGS or (tag == "header" and region != ARTICLE):
-        region = FURNITURE
-    elif tag == "article" and region != FURNITURE:
+        may_wrap = tag in ("div", "form") and furniture <= _LAYOUT_NAMES
+        region, doubtful = FURNITURE, may_wrap and (doubtful or region != FURNITURE)
+    elif tag == "article" and (region != FURNITURE or (wrapped and doubtful)):
         region = ARTICLE
-    return _Element(tag, tag, region, parent.linked, parent.unread or hidden)
+    return _Element(tag, tag, region, parent.linked, parent.unread or hidden, doubtful)
 
 
 def _features(pages: Sequence[Sequence[Block]]) -> np.ndarray:

@@ -64,6 +64,23 @@ def test_odd_pages(extract):
     assert extract() == []
 
 
+def test_rare_spellings_of_markup_lose_no_text(extract):
+    between = ["<!-->", "<!--->", "<!-- x --!>", "<script>x</script\ndefer>", "<style>x</styles></style/>"]
+    references = ["&#" + "1" * 5000 + ";", "&#" + "0" * 5000 + "65;", "&#x" + "f" * 5000 + ";"]
+
+    assert extract(*[f"<article><p>one{markup}<p>two" for markup in between]) == ["one\ntwo"] * len(between)
+    assert extract(*[f"<article>{reference}b" for reference in references]) == ["\ufffdb", "Ab", "\ufffdb"]
+
+
+def test_an_article_stays_if_a_form_or_the_layout_wraps_the_whole_page(extract):
+    others = f"<aside><article>{prose(1)}</article></aside><div id=comments><form><article>{prose(2)}"
+    wrappers = ["<form id=page>", "<a href=#top>Skip</a><div class=content-sidebar-wrap>", "<form><div class=nav-open>"]
+    pages = [f"{wrapper}<nav>{MENU}</nav><article>The story.</article>{others}" for wrapper in wrappers]
+    teaser = f"<div>{prose(3, 90)}</div><div class=sidebar><article>{prose(4)}"
+
+    assert extract(*pages, others, teaser) == ["The story."] * 3 + ["", prose(3, 90)]
+
+
 def test_blocks_count_words_and_links():
     [block] = text_blocks("<h2>see <a href=x>these two</a> <a name=y>words</a></h2>")
 
