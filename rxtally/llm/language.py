@@ -118,7 +118,12 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, that get a language with at least ``min_score``."""
+    """The rows, unchanged, that get a language with at least ``min_score``.
+
+    A model that had nothing to learn from has no grounds to reject a text, and keeps all that have a letter.
+    """
+    if model.languages == (UNDETERMINED,):
+        return documents.where(_has_letter())
     guess = _guess(model)
     return documents.where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
 
@@ -131,7 +136,7 @@ def train_language_model(
     Up to ``TRAINING_WINDOWS_PER_DOCUMENT`` windows, spread over each text, are collected. Rows without a language
     or without letters teach nothing; if there are no others, the model answers ``und`` to everything.
     """
-    sample = labelled_sample(documents, documents, "lang", max_documents).where(F.col("text").rlike(r"\p{L}"))
+    sample = labelled_sample(documents, documents, "lang", max_documents).where(_has_letter())
     sample = sample.withColumn("text", whole_text().cast("binary"))
     stride = F.greatest(F.ceil(F.length("text") / TRAINING_WINDOWS_PER_DOCUMENT), F.lit(WINDOW_BYTES)).cast("int")
     starts = F.sequence(F.lit(1), F.length("text"), stride)
@@ -176,6 +181,10 @@ def _guess(model: LanguageModel) -> Column:
     return map_texts(model, "struct<language:string,score:double>")
 
 
+def _has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
 def _taps() -> np.ndarray:
     """Which entries of the filter matrix lie within their filter's width."""
     return np.repeat(np.arange(_WIDEST), _EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)

@@ -88,6 +88,12 @@ def test_nothing_to_learn_from(spark):
     assert identify_language(documents(spark, []), untrained).isEmpty()
 
 
+def test_a_corpus_without_any_language_label_keeps_its_texts(spark):
+    rows = table(spark, [(0, "some text", None), (1, "123", None), (2, None, None), (3, "東京", None)], LABELLED)
+
+    assert sorted(row.doc_id for row in keep_identified(rows, train_language_model(rows)).collect()) == [0, 3]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     guesses = document_languages(spark, sample_dir).where("held_out")
 
