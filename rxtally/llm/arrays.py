@@ -82,3 +82,16 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
             waiting, count = [], 0
     if count:
         yield pa.concat_batches(waiting)
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of exactly ``rows`` rows, wherever the given ones end. The last may be smaller, but none is empty."""
+    waiting, missing = [], rows
+    for batch in batches:
+        while len(batch) >= missing:
+            yield pa.concat_batches([*waiting, batch[:missing]])
+            batch, waiting, missing = batch[missing:], [], rows
+        waiting.append(batch)
+        missing -= len(batch)
+    if missing < rows:
+        yield pa.concat_batches(waiting)

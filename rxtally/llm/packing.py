@@ -7,19 +7,21 @@ numbers, which ``numpy.frombuffer(tokens, "<u4")`` reads.
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import offsets_of, ranges, to_binaries
+from rxtally.llm.arrays import offsets_of, ranges, rebatched, run_offsets, to_binaries
 from rxtally.llm.frames import use_small_batches
 from rxtally.llm.texts import slices, whole_text
 from rxtally.llm.tokenizing import BatchTokenizer
 
 SEQUENCE_LENGTH = 2048
 OPEN_BINS = 1024
+LOOKAHEAD = 1024
 DOCUMENTS_PER_SHARD = 12_000
 
 _TOKENIZER_BYTES = 2_500_000
@@ -86,21 +88,28 @@ def shards_for(documents: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SH
 
 
 def pack_pieces(
-    pieces: DataFrame, shards: int, sequence_length: int = SEQUENCE_LENGTH, open_bins: int = OPEN_BINS
+    pieces: DataFrame,
+    shards: int,
+    sequence_length: int = SEQUENCE_LENGTH,
+    open_bins: int = OPEN_BINS,
+    lookahead: int = LOOKAHEAD,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``.
 
     The pieces of a sequence lie end to end from offset 0. They are dealt to ``shards`` independent packers by a
     hash, and reach them in its order. So the result does not depend on how the input is partitioned, and a
     repeated task packs as the lost one did.
+
+    A packer is handed ``lookahead`` pieces at a time, the longest first, so that the short ones fill the gaps. With
+    1, each piece is placed before the next is seen.
     """
-    if open_bins < 1:
-        raise ValueError("open_bins must be 1 or more")
+    if min(shards, open_bins, lookahead) < 1:
+        raise ValueError("shards, open_bins and lookahead must be 1 or more")
     turn = F.xxhash64("doc_id", "piece", "length")
     # Until a piece is placed, the two new columns hold its shard and its turn.
     queued = pieces.withColumns({"sequence_id": F.pmod(turn, shards), "offset": turn})
     queued = queued.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset", "length")
-    return queued.mapInArrow(partial(_place, sequence_length, open_bins), queued.schema)
+    return queued.mapInArrow(partial(_place, sequence_length, open_bins, lookahead), queued.schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -135,16 +144,21 @@ def _cut(
         )
 
 
-def _place(sequence_length: int, open_bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, packer = None, None
-    for batch in batches:
-        placed = {"sequence_id": [], "offset": []}
-        for shard, length in zip(batch["sequence_id"].to_pylist(), batch["length"].to_pylist()):
-            if shard != current:
-                current, packer = shard, BestFit(sequence_length, open_bins)
-            number, offset = packer.place(length)
-            placed["sequence_id"].append(shard << 32 | number)
-            placed["offset"].append(offset)
-        for name, values in placed.items():
-            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, pa.int64()))
-        yield batch
+def _place(
+    sequence_length: int, open_bins: int, lookahead: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    runs = (
+        batch[first:last]
+        for batch in batches
+        for first, last in pairwise(run_offsets(batch["sequence_id"].to_numpy()).tolist())
+    )
+    for shard, own in groupby(runs, key=lambda run: run["sequence_id"][0].as_py()):
+        packer = BestFit(sequence_length, open_bins)
+        for pieces in rebatched(own, lookahead):
+            lengths = pieces["length"].to_numpy()
+            longest_first = np.argsort(-lengths, kind="stable")
+            places = np.empty((len(pieces), 2), np.int64)
+            places[longest_first] = [packer.place(length) for length in lengths[longest_first].tolist()]
+            for name, values in {"sequence_id": shard << 32 | places[:, 0], "offset": places[:, 1]}.items():
+                pieces = pieces.set_column(pieces.schema.get_field_index(name), name, pa.array(values))
+            yield pieces

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rxtally.llm import packing
 from rxtally.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
 from rxtally.llm.queries import TOKENIZER_FILE, load_tokenizer, packed_pieces, read_table
 from rxtally.llm.tokenizing import BatchTokenizer
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
 
 BLANKS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
 FRAGMENTS = [*BLANKS, "a", "the", "'s", "7", "!", "é", "東", "<|endoftext|>"]
@@ -96,6 +97,25 @@ def test_packing_does_not_depend_on_partitions_and_takes_odd_rows(spark):
     assert pack([], 1) == []
 
 
+@pytest.mark.parametrize(("lookahead", "sequences"), [(1, 3), (4, 2)])
+def test_looking_ahead_keeps_short_pieces_for_the_gaps(lookahead, sequences):
+    queue = pa.record_batch({"length": [4, 4, 6, 6], "sequence_id": [0] * 4, "offset": [0] * 4})
+
+    placed = pa.concat_batches(list(packing._place(10, 2, lookahead, [queue[:1], queue[1:1], queue[1:]])))
+
+    assert len(placed["sequence_id"].unique()) == sequences
+
+
+def test_packing_does_not_depend_on_where_batches_end(spark, settings):
+    pieces = table(spark, [(n, 0, 1 + n * 37 % 64) for n in range(500)], "doc_id long, piece int, length long")
+
+    def pack(rows_per_batch: int) -> list[tuple]:
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+        return rows_of(pack_pieces(pieces, shards=9, sequence_length=64, open_bins=8, lookahead=16))
+
+    assert pack(7) == pack(10_000)
+
+
 def test_sample_is_packed_tightly_with_the_right_ids(spark, sample_dir, plain_ids):
     ids = {
         doc_id: plain_ids(text) for doc_id, text in by_id(read_table(spark, sample_dir, "documents"), "text").items()
@@ -108,4 +128,4 @@ def test_sample_is_packed_tightly_with_the_right_ids(spark, sample_dir, plain_id
             np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         )
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
-    assert len({piece.sequence_id for piece in pieces}) < 1.02 * sum(map(len, ids.values())) / 2048
+    assert len({piece.sequence_id for piece in pieces}) < 1.005 * sum(map(len, ids.values())) / 2048
