@@ -6,7 +6,8 @@ in pairs or triples, which far fewer documents share, and the prefix is extended
 
 A group of near copies shares its signatures, and comparing all its pairs would be quadratic. Documents are
 therefore first compared with one central member of their buckets. Only pairs that this leaves in different
-components are compared after that: no other link can change the result.
+components are compared after that: no other link can change the result. Those pairs are joined on their sizes as
+well as a signature, so that pages filled in from one template seldom meet unless they can link.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from rxtally.storage.scratch import materialize
 CLASS_BANDS = (5, 10)
 
 _SKETCH_WORDS = 4
+_SIZE_CLASSES_PER_DOUBLING = 8
 _WORTHWHILE_SHARE = 0.05
 _ENTRIES_SCHEMA = "signature long, reach int, doc_id long, size int, centrality float, sketch array<long>"
 
@@ -160,7 +162,7 @@ def _spanning_links(sets: DataFrame, percent: int, space: Workspace) -> DataFram
     links = _verified(_with_best_pivot(unsettled, percent).drop("at_stake"), sets, percent, space)
     for attempt in count():
         roots = connected_components(links, space)
-        unsettled = space.save(_across_components(unsettled.select(*entries.columns), roots, attempt))
+        unsettled = space.save(_across_components(unsettled.select(*entries.columns), roots, percent, attempt))
         pairs = _total(_outsiders(unsettled), "members")
         if pairs == 0:
             return roots
@@ -191,23 +193,39 @@ def _with_central_members(entries: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where("members > 1"), "signature")
 
 
-def _across_components(entries: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
-    """The entries whose signature spans several components, with a member of the largest there as ``pivot``."""
+def _across_components(entries: DataFrame, roots: DataFrame, percent: int, attempt: int) -> DataFrame:
+    """The entries whose signature spans several components, with a member of the largest there as ``pivot``.
+
+    An entry goes if even the smallest set with its signature is too large for it.
+    """
     entries = entries.join(roots.toDF("doc_id", "component"), "doc_id", "left")
     entries = entries.withColumn("component", F.coalesce("component", "doc_id"))
     parts = entries.groupBy("signature", "component").agg(
-        F.count("*").alias("members"), F.max(_member(F.xxhash64("doc_id", F.lit(attempt)))).alias("pivot")
+        F.count("*").alias("members"),
+        F.max(_member(F.xxhash64("doc_id", F.lit(attempt)))).alias("pivot"),
+        F.min("size").alias("smallest"),
     )
     buckets = parts.groupBy("signature").agg(
         F.max(F.struct("members", "pivot"))["pivot"].alias("pivot"),
         F.sum("members").alias("members"),
         F.count("*").alias("components"),
+        F.min("smallest").alias("smallest"),
     )
-    return lookup(entries, buckets.where("components > 1").drop("components"), "signature")
+    spanning = lookup(entries, buckets.where("components > 1").drop("components"), "signature")
+    return spanning.where(_largest_partner(percent) >= F.col("smallest")).drop("smallest")
+
+
+def _is_outsider() -> Column:
+    return F.col("component") != F.col("pivot.component")
 
 
 def _outsiders(unsettled: DataFrame) -> DataFrame:
-    return unsettled.where(F.col("component") != F.col("pivot.component"))
+    return unsettled.where(_is_outsider())
+
+
+def _largest_partner(percent: int) -> Column:
+    """The size of the largest set that an entry can link with, if they share nothing rarer."""
+    return F.floor(F.col("reach").cast("long") * (100 + percent) / percent) - F.col("size")
 
 
 def _may_link(other: str, percent: int) -> Column:
@@ -241,16 +259,37 @@ def _greatest_overlap(one: Column, other: Column) -> Column:
     return F.shiftright(one[_SKETCH_WORDS] + other[_SKETCH_WORDS] - differing, 1)
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size) * _SIZE_CLASSES_PER_DOUBLING).cast("int")
+
+
+def _meetings(unsettled: DataFrame, percent: int) -> DataFrame:
+    """Each entry beside every ``other`` that may be its smaller partner. At least one of the two is an outsider.
+
+    The smaller of two linked sets could also link with one of its own size, which only the front of its prefix
+    allows. The larger looks for it in just the size classes that its own reach leaves open.
+    """
+    size, largest = F.col("size"), _largest_partner(percent)
+    smaller = unsettled.where(largest >= size).select(
+        "signature",
+        _size_class(size).alias("size_class"),
+        F.explode(F.when(_is_outsider(), F.lit([True, False])).otherwise(F.lit([True]))).alias("seeker_is_outsider"),
+        _member(F.lit(0)).alias("other"),
+        F.col("sketch").alias("other_sketch"),
+    )
+    sought = F.sequence(_size_class(F.ceil(size.cast("long") * percent / 100)), _size_class(F.least(size, largest)))
+    seekers = unsettled.select("*", F.explode(sought).alias("size_class"), _is_outsider().alias("seeker_is_outsider"))
+    return seekers.join(smaller, ["signature", "size_class", "seeker_is_outsider"])
+
+
 def _with_all_members(unsettled: DataFrame, percent: int) -> DataFrame:
     """Every candidate pair across components. At least one of the two is outside its bucket's largest.
 
     Documents that only have a passage in common are told apart by their ``sketch``, so their pairs are not emitted.
     """
-    members = unsettled.select("signature", _member(F.lit(0)).alias("other"), F.col("sketch").alias("other_sketch"))
     overlap = _greatest_overlap(F.col("sketch"), F.col("other_sketch"))
     pairs = (
-        _outsiders(unsettled)
-        .join(members, "signature")
+        _meetings(unsettled, percent)
         .where((F.col("component") != F.col("other.component")) & _may_link("other", percent))
         .where(_similar(overlap, F.col("size"), F.col("other.size"), percent))
     )

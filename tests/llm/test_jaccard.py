@@ -100,6 +100,38 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 2 * 3000
 
 
+def test_pages_from_one_template_are_not_screened_pair_by_pair(spark, monkeypatch):
+    meet, met = jaccard._meetings, []
+    monkeypatch.setattr(jaccard, "_meetings", lambda *given: met.append(meet(*given).count()) or meet(*given))
+    # The template has 120 shingles, so two pages link if they have at most 40 of their own between them.
+    own = [15 + number % 25 for number in range(3000)]
+    texts = [" ".join([prose(1, 124), *[f"{page}x{n}" for n in range(count)]]) for page, count in enumerate(own)]
+
+    classes = by_id(near_duplicate_classes(documents(spark, texts)), "component_id")
+
+    assert classes == {page: 0 if count <= 25 else page for page, count in enumerate(own)}
+    assert sum(met) < len(texts)
+
+
+@pytest.mark.parametrize("percent", [30, 75, 100])
+def test_all_entries_that_can_link_meet_and_few_others(spark, percent):
+    rng = random.Random(percent)
+    sizes = [rng.choice([1, 2, 3, 64, rng.randint(1, 130)]) for _ in range(300)]
+    reaches = [rng.randint(-(-size * percent // 100), size) for size in sizes]
+    rows = [(0, reaches[n], n, sizes[n], [], n % 2 * n, {"component": 0}) for n in range(len(sizes))]
+    columns = "signature long, reach int, doc_id long, size int, sketch array<long>, component long"
+
+    meetings = jaccard._meetings(table(spark, rows, f"{columns}, pivot struct<component:long>"), percent)
+
+    met = {tuple(sorted(pair)) for pair in meetings.select("doc_id", "other.doc_id").collect()}
+    can_link = {
+        (a, b)
+        for a, b in combinations(range(len(sizes)), 2)
+        if (a % 2 or b % 2) and min(reaches[a], reaches[b]) * (100 + percent) >= (sizes[a] + sizes[b]) * percent
+    }
+    assert can_link <= met and len(met) < 1.3 * len(can_link)
+
+
 def test_sketches_never_understate_an_overlap_and_are_close_for_short_texts(spark):
     tokens = np.random.default_rng(0).integers(-(2**63), 2**63, size=4000).tolist()
     sizes = [(size, shared) for size in (1, 20, 2000) for shared in (0, size // 2, size)]
