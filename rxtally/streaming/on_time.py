@@ -1,8 +1,8 @@
-"""Streaming jobs that wait a limited time for late rows, so that their state stays bounded.
+"""Streaming jobs that wait a limited time for late rows.
 
 A row is *on time* if it was received at or after its ``ts``, by no more than the allowed lateness. Other
 rows go to a ``set_aside`` table. Deciding this from the row itself rather than from the watermark makes the
-results independent of batch boundaries, provided that rows land in ``received_at`` order.
+results independent of batch boundaries.
 """
 
 from dataclasses import dataclass
@@ -20,8 +20,8 @@ from rxtally.functions.times import as_instant
 from rxtally.operators.joins import lookup, with_every_salt, with_one_salt
 from rxtally.operators.pharmacies import primary_chains
 from rxtally.operators.validation import is_valid
-from rxtally.storage.tables import UpsertTable
-from rxtally.streaming.job import StreamJob, upserting, validated
+from rxtally.storage.tables import AppendTable, TotalsTable
+from rxtally.streaming.job import StreamJob, validated
 
 ALLOWED_LATENESS = timedelta(days=7)
 
@@ -52,17 +52,15 @@ class Spread:
 
 
 class _OnTimeJob(StreamJob):
-    needs_arrival_order = True
-
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta):
         super().__init__(spark, path)
         self._lateness = lateness
+        fields = {field.name: field for dataset in self.inputs for field in dataset.event_schema}
+        self._set_aside_schema = StructType(list(fields.values())).add("dataset", TEXT).add("reason", TEXT)
 
     def set_aside(self) -> DataFrame:
         """The rows that were not used, with their ``dataset`` and the ``reason``: invalid, early or late."""
-        fields = {field.name: field for dataset in self.inputs for field in dataset.event_schema}
-        schema = StructType(list(fields.values())).add("dataset", TEXT).add("reason", TEXT)
-        return self._appended("set_aside", schema)
+        return self._appended("set_aside", self._set_aside_schema)
 
     def _reason_to_set_aside(self, dataset: Dataset) -> Column:
         return (
@@ -71,24 +69,21 @@ class _OnTimeJob(StreamJob):
             .when(F.col("received_at") > F.col("ts") + self._lateness, "late")
         )
 
-    def _setting_aside(self, *streams: DataFrame) -> DataStreamWriter:
+    def _judged(self, *streams: DataFrame) -> DataFrame:
+        """The rows of all streams, with their ``dataset`` and, unless they are on time, a ``reason``."""
         judged = {
             dataset.name: rows.select(*dataset.event_schema.names, self._reason_to_set_aside(dataset).alias("reason"))
             for dataset, rows in zip(self.inputs, streams)
         }
+        return stack(judged)
+
+    def _setting_aside(self, *streams: DataFrame) -> DataStreamWriter:
         counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in ("invalid", "early", "late")]
-        unused = stack(judged).where(F.col("reason").isNotNull()).observe("set_aside", *counts)
+        unused = self._judged(*streams).where(F.col("reason").isNotNull()).observe("set_aside", *counts)
         return self._appending(unused, "set_aside")
 
-    def _on_time(self, rows: DataFrame, dataset: Dataset, event_time: str) -> DataFrame:
-        # The extra second keeps a row that is exactly as late as allowed ahead of the watermark.
-        delay = self._lateness + timedelta(seconds=1)
-        return (
-            validated(rows, dataset)
-            .where(self._reason_to_set_aside(dataset).isNull())
-            .withColumn(event_time, as_instant(F.col("ts")))
-            .withWatermark(event_time, f"{delay.total_seconds()} seconds")
-        )
+    def _on_time(self, rows: DataFrame, dataset: Dataset) -> DataFrame:
+        return validated(rows, dataset).where(self._reason_to_set_aside(dataset).isNull())
 
 
 class RevertMatchesStream(_OnTimeJob):
@@ -96,9 +91,12 @@ class RevertMatchesStream(_OnTimeJob):
 
     Rows leave the state once the watermark shows that they cannot match any more. Both the claims and the reverts
     of one id are salted. The spreads are part of the state and must not change between runs.
+
+    Rows must land in ``received_at`` order, give or take the lateness. Those that do not are listed by ``set_aside``.
     """
 
     inputs = (CLAIMS, REVERTS)
+    needs_arrival_order = True
 
     def __init__(
         self,
@@ -113,6 +111,12 @@ class RevertMatchesStream(_OnTimeJob):
         self._max_delay = max_delay
         self._claim_salts = claim_spread.of("claim_id")
         self._revert_salts = revert_spread.of("claim_id")
+        self._stragglers = AppendTable(spark, f"{path}/stragglers", self._set_aside_schema)
+        self._progress = AppendTable(spark, f"{path}/progress", "dataset string, latest timestamp_ntz")
+
+    def set_aside(self) -> DataFrame:
+        """Also has, as ``out_of_order``, the on-time rows that came too far behind to be sure of their matches."""
+        return super().set_aside().unionByName(self._stragglers.read())
 
     def read(self) -> DataFrame:
         return self._appended(
@@ -123,13 +127,13 @@ class RevertMatchesStream(_OnTimeJob):
 
     def _writers(self, claims: DataFrame, reverts: DataFrame) -> dict[str, DataStreamWriter]:
         filled = (
-            self._on_time(claims, CLAIMS, "filled_at")
+            self._watermarked(claims, CLAIMS, "filled_at")
             .withColumnsRenamed({"id": "claim_id", "ts": "claim_ts"})
             .transform(with_one_salt, self._claim_salts, "claim_salt")
             .transform(with_every_salt, self._revert_salts, "revert_salt")
         )
         cancelled = (
-            self._on_time(reverts, REVERTS, "reverted_at")
+            self._watermarked(reverts, REVERTS, "reverted_at")
             .transform(with_one_salt, self._revert_salts, "revert_salt")
             .transform(with_every_salt, self._claim_salts, "claim_salt")
             .withColumnsRenamed({"id": "revert_id", "ts": "revert_ts"})
@@ -142,13 +146,32 @@ class RevertMatchesStream(_OnTimeJob):
         matches = filled.join(cancelled, [*same_claim, follows, may_follow]).select(
             filled["claim_id"], "revert_id", "npi", "ndc", "price", "claim_ts", "revert_ts"
         )
-        return {"matches": self._appending(matches, "matches"), "set_aside": self._setting_aside(claims, reverts)}
+        on_time = self._judged(claims, reverts).where(F.col("reason").isNull())
+        return {
+            "matches": self._appending(matches, "matches"),
+            "set_aside": self._setting_aside(claims, reverts),
+            "stragglers": on_time.writeStream.foreachBatch(self._note_stragglers),
+        }
+
+    def _watermarked(self, rows: DataFrame, dataset: Dataset, event_time: str) -> DataFrame:
+        # The extra second keeps a row that is exactly as late as allowed ahead of the watermark.
+        delay = self._lateness + timedelta(seconds=1)
+        timed = self._on_time(rows, dataset).withColumn(event_time, as_instant(F.col("ts")))
+        return timed.withWatermark(event_time, f"{delay.total_seconds()} seconds")
+
+    def _note_stragglers(self, on_time: DataFrame, batch_id: int) -> None:
+        """Spark only counts the rows behind its watermark, so the latest times are also tracked here to name them."""
+        reached = self._progress.read(before=batch_id).groupBy("dataset").agg(F.max("latest").alias("latest"))
+        # One row per dataset is broadcast.
+        behind = on_time.join(F.broadcast(reached), "dataset").where(F.col("ts") < F.col("latest") - self._lateness)
+        self._stragglers.merge(behind.withColumn("reason", F.lit("out_of_order")), batch_id)
+        self._progress.merge(on_time.groupBy("dataset").agg(F.max("ts").alias("latest")), batch_id)
 
 
 class DailyChainTotalsStream(_OnTimeJob):
     """Each chain's fills and billed total per day, from on-time claims and a fixed pharmacy list.
 
-    A day's row is upserted whenever it changes, and leaves the state when no more claims can be on time.
+    Each batch adds its sums to a stored table. There is no state to expire, so claims count in any order.
     """
 
     inputs = (CLAIMS,)
@@ -158,24 +181,20 @@ class DailyChainTotalsStream(_OnTimeJob):
     ):
         super().__init__(spark, path, lateness)
         self._pharmacies = pharmacies
-        self._table = UpsertTable(
+        self._table = TotalsTable(
             spark,
-            f"{path}/totals",
+            f"{path}/daily_sums",
             "chain string, fill_date date, fills long, total_price double",
             keys=["chain", "fill_date"],
         )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().withColumn("total_price", to_cents(F.col("total_price")))
 
     def _writers(self, claims: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
-            lookup(self._on_time(claims, CLAIMS, "filled_at"), primary_chains(self._pharmacies), "npi")
-            .groupBy("chain", F.window("filled_at", "1 day"))
-            .agg(
-                F.min("ts").cast("date").alias("fill_date"),
-                F.count("*").alias("fills"),
-                to_cents(money_sum("price")).alias("total_price"),
-            )
-        )
-        return {"totals": upserting(totals, self._table), "set_aside": self._setting_aside(claims)}
+        listed = lookup(self._on_time(claims, CLAIMS), primary_chains(self._pharmacies), "npi")
+        return {"daily_sums": listed.writeStream.foreachBatch(self._add), "set_aside": self._setting_aside(claims)}
+
+    def _add(self, claims: DataFrame, batch_id: int) -> None:
+        days = claims.groupBy("chain", F.col("ts").cast("date").alias("fill_date"))
+        self._table.merge(days.agg(F.count("*").alias("fills"), money_sum("price").alias("total_price")), batch_id)

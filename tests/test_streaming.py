@@ -155,14 +155,26 @@ def test_small_batches_give_the_same_matches_with_little_state(spark, tmp_path,
     assert len(held) >= 5 and max(held) < 80
 
 
-def test_closed_days_leave_the_state_and_stragglers_are_reported(spark, tmp_path, caplog):
+def test_daily_totals_keep_no_state_and_count_claims_in_any_order(spark, tmp_path):
     job = DailyChainTotalsStream(spark, str(tmp_path), frame(spark, "pharmacies", [("alpha", "01")]))
 
-    open_days = rows_in_state(job.drain(*land(job, claims=[claim("c", ts=day(n + 0.5)) for n in range(60)])))
+    held = rows_in_state(job.drain(*land(job, claims=[claim("c", price=0.004, ts=day(n + 0.5)) for n in range(60)])))
+    job.drain(*land(job, claims=[claim("delivered out of order", price=0.004, ts=day(1))]))
+
+    assert (job.read().count(), held) == (60, 0)
+    assert rows_of(job.read().where("fills > 1")) == [("alpha", day(1).date(), 2, 0.01)]
+
+
+def test_matching_names_the_rows_that_land_behind_its_watermark(spark, tmp_path, caplog):
+    job = RevertMatchesStream(spark, str(tmp_path))
+    earlier = [claim("old", ts=day(1)), claim("edge", ts=day(53))]
+
+    job.drain(*land(job, claims=[claim("new", ts=day(60))], reverts=[revert("r", "edge", day(60))]))
     with caplog.at_level(logging.ERROR, "rxtally"):
-        job.drain(*land(job, claims=[claim("delivered out of order", ts=day(1))]))
+        job.drain(*land(job, claims=earlier, reverts=[revert("s", "old", day(2))]))
 
-    assert (job.read().count(), open_days) == (60, 8)
+    assert rows_of(job.read().select("claim_id")) == [("edge",)]
+    assert rows_of(job.set_aside().select("id", "reason")) == [("old", "out_of_order"), ("s", "out_of_order")]
     assert "out of received_at order" in caplog.text
 
 
