@@ -150,9 +150,7 @@ class Folders:
     def _read_hidden(self, folder: str, paths: Sequence[str], dataset: Dataset) -> DataFrame:
         """Spark never reads a name that starts with ``_``, so such files are read from copies named by their time."""
         copies = filesystem.qualified(self.spark, scratch_folder(self.spark, "renamed"))
-        for path in paths:
-            name = f"{filesystem.modified_millis(self.spark, path)}{path.rpartition('/')[2]}"
-            filesystem.copy(self.spark, path, f"{copies}/{name}")
+        filesystem.for_each(self.spark, _copy_named_by_time, dict.fromkeys(paths, copies))
         millis, name = (F.regexp_extract("file_path", r"/(-?\d+)(_[^/]*)\z", group) for group in (1, 2))
         original = {
             "file_path": F.concat(F.lit(f"{folder}/"), name),
@@ -172,6 +170,10 @@ def spread_over_cores(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
 
+def _copy_named_by_time(spark: SparkSession, path: str, folder: str) -> None:
+    filesystem.copy(spark, path, f"{folder}/{filesystem.modified_millis(spark, path)}{path.rpartition('/')[2]}")
+
+
 def _scan_options(dataset: Dataset) -> dict[str, str]:
     """The recursive lookup keeps a subfolder named ``key=value`` from being taken for a partition."""
     return {

@@ -1,10 +1,15 @@
 """The few file operations that DataFrames lack, on whatever file system Spark itself is set up for."""
 
 import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_REQUESTS_AT_ONCE = 16
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from being read as a pattern."""
@@ -61,6 +66,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def for_each(
+    spark: SparkSession, transfer: Callable[[SparkSession, str, str], None], targets: Mapping[str, str]
+) -> None:
+    """``copy`` or ``move`` each source to its target, several at once: on an object store most of that is waiting."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        list(pool.map(partial(transfer, spark), targets.keys(), targets.values()))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for folders that the caller itself has created in this run."""
     system, location = _resolve(spark, path)

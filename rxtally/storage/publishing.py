@@ -33,8 +33,9 @@ def publish_json(
     ranges = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
     with replacing(spark, output_dir, name) as staging:
         _array_lines(ranges.sortWithinPartitions(*order)).write.text(staging)
-        for number, part in enumerate(filesystem.find_files(spark, staging, "part-*")):
-            filesystem.move(spark, part, f"{staging}/part-{number:05}.json")
+        written = filesystem.find_files(spark, staging, "part-*")
+        numbered = {part: f"{staging}/part-{number:05}.json" for number, part in enumerate(written)}
+        filesystem.for_each(spark, filesystem.move, numbered)
     return spark.read.json(filesystem.escape_glob(f"{output_dir}/{name}"), rows.schema, multiLine=True)
 
 
