@@ -8,7 +8,7 @@ are found with the wanted recall, and each window that collides with an item is
 
 As in EmbedJoin (Zhang and Zhang, 2017), walks are truncated and an item is also hashed from each of its later
 words. One walk then serves items of all sizes, every part of an item is sampled, and an edit at its start does no
-more harm than any other.
+more harm than any other. An item that shares a prompt with many others is looked for by the rest of its text.
 """
 
 import logging
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.frames import union_all
-from rxtally.llm.arrays import GOLDEN, ranges
+from rxtally.llm.arrays import GOLDEN, ranges, run_offsets
 from rxtally.llm.edit_distance import closest_substring
 from rxtally.llm.frames import spare_name
 from rxtally.llm.texts import CharacterTable, Words, map_texts, whole_text
@@ -38,6 +38,7 @@ _MAX_WALKS = 100
 # A walk passes three characters between samples, so with this many for each a short item still has several windows.
 _CHARACTERS_PER_SAMPLE = 5
 _CALIBRATION_COPIES = 2000
+_FEW_ITEMS = 8
 # Scripts from Thai on are often written without spaces, so each of their characters starts a window.
 _UNSPACED_SCRIPTS = 0x0E00
 _SLICE_BYTES = 2**18
@@ -145,7 +146,10 @@ class Walk(NamedTuple):
 
 
 class _HashTable:
-    """The windows of all items under one walk. A short item uses only the first samples."""
+    """The windows of all items under one walk. A short item uses only the first samples.
+
+    The windows of an item that hash alike, as in a row of zeros, are one entry with their least and greatest shift.
+    """
 
     def __init__(self, walk: Walk, items: Words, tape: Tape):
         hashes, places = map(np.array, zip(*[(hashes.copy(), places.copy()) for hashes, places in walk.hashes(tape)]))
@@ -153,20 +157,25 @@ class _HashTable:
         affordable = -(-np.diff(items.offsets)[item] // _CHARACTERS_PER_SAMPLE)
         samples = np.minimum((places < items.offsets[item + 1]).sum(axis=0), affordable)
         windows = np.flatnonzero((samples == samples[np.searchsorted(item, item)]) & (samples > 0))
-        windows = windows[np.argsort(hashes[samples[windows] - 1, windows])]
+        windows = windows[np.argsort(hashes[samples[windows] - 1, windows], kind="stable")]
+        hashes, item = hashes[samples[windows] - 1, windows], item[windows]
+        shifts = (tape.starts[windows] - items.offsets[item] - 1).astype(np.int32)
+        alike = np.union1d(run_offsets(hashes), run_offsets(item))
+        telling = _is_telling(hashes[alike[:-1]], item[alike[:-1]])
+        firsts, lasts = alike[:-1][telling], alike[1:][telling] - 1
         self._walk = walk
         self._sample_counts = set(samples[windows].tolist())
-        self._hashes = hashes[samples[windows] - 1, windows]
-        self._items = item[windows].astype(np.int32)
-        self._shifts = (tape.starts - items.offsets[item] - 1)[windows].astype(np.int32)
+        self._hashes = hashes[firsts]
+        self._items = item[firsts].astype(np.int32)
+        self._shifts = np.column_stack([shifts[firsts], shifts[lasts]])
         # Nearly all windows are turned away by the leading bits of their hash, which spares them the search.
         self._spare_bits = 64 - max(8 * len(windows), 2**17).bit_length()
         self._occupied = np.zeros(2 ** (64 - self._spare_bits), dtype=bool)
         self._occupied[self._hashes >> self._spare_bits] = True
 
     def collisions(self, tape: Tape) -> np.ndarray:
-        """Rows of an item, the start of a window that collides with it, and how far into the item that is."""
-        found = [np.empty((0, 3), np.int64)]
+        """Rows of an item, the start of a window that collides with it, and the range of its places in the item."""
+        found = [np.empty((0, 4), np.int64)]
         for samples, (hashes, _) in enumerate(self._walk.hashes(tape), 1):
             if samples in self._sample_counts:
                 windows = np.flatnonzero(self._occupied.take((hashes >> self._spare_bits).view(np.int64)))
@@ -212,36 +221,49 @@ class ItemIndex:
                 log.warning("%d walks reach a recall of only %.3f at this many edits", _MAX_WALKS, found.mean())
                 break
             self.tables.append(_HashTable(Walk.random(rng), items, item_tape))
-            item, start, _ = self.tables[-1].collisions(copy_tape).T
+            item, start, *_ = self.tables[-1].collisions(copy_tape).T
             copy = copies.rows_at(start)
             found[copy[originals[copy] == item]] = True
         self.recall = float(found.mean())
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For each text and item that collide, the places where the item would begin."""
+    def _candidates(self, words: Words) -> dict[tuple[int, int], set[tuple[int, int]]]:
+        """For each text and item that collide, the ranges of places where the item would begin."""
         tape = Tape.of(words)
         candidates = defaultdict(set)
         for table in self.tables:
-            items, starts, shifts = table.collisions(tape).T
-            for row, item, start in np.column_stack([words.rows_at(starts), items, starts - shifts]).tolist():
-                candidates[row, item].add(start)
+            items, starts, least, greatest = table.collisions(tape).T
+            found = np.column_stack([words.rows_at(starts), items, starts - greatest, starts - least])
+            for row, item, earliest, latest in found.tolist():
+                candidates[row, item].add((earliest, latest))
         return candidates
 
-    def _matches(self, words: Words, row: int, item: int, starts: set[int]) -> Iterator[tuple[int, int, int]]:
+    def _matches(
+        self, words: Words, row: int, item: int, starts: set[tuple[int, int]]
+    ) -> Iterator[tuple[int, int, int]]:
         """Verify the item-sized windows at ``starts``, widened by the edits allowed and joined where they overlap."""
         text, max_edits = self._texts[item], self._max_edits[item]
         windows = []
-        for start in sorted(starts):
-            first = max(start - max_edits, words.offsets[row] + 1)
-            last = min(start + len(text) + max_edits, words.offsets[row + 1] - 1)
+        for earliest, latest in sorted(starts):
+            first = max(earliest - max_edits, words.offsets[row] + 1)
+            last = min(latest + len(text) + max_edits, words.offsets[row + 1] - 1)
             if windows and first <= windows[-1][1]:
-                first = windows.pop()[0]
-            windows.append((first, last))
+                windows[-1][1] = max(windows[-1][1], last)
+            else:
+                windows.append([first, last])
         for first, last in windows:
             if match := closest_substring(text, words.joined[first:last], max_edits):
                 yield match[0], first + match[1], first + match[2]
 
 
+def _is_telling(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """For sorted hashes: whether few items have each, or else it is in the rarer half of its own item's."""
+    sharers = np.diff(run_offsets(hashes))
+    sharers = np.repeat(sharers, sharers)
+    order = np.lexsort((sharers, items))
+    first, last = (np.searchsorted(items[order], items, side) for side in ("left", "right"))
+    return sharers <= np.maximum(sharers[order][(first + last) // 2], _FEW_ITEMS)
+
+
 def _leaks(index: ItemIndex) -> Column:
     return map_texts(index, _LEAKS_TYPE, size=_SLICE_BYTES)
 

@@ -1,10 +1,16 @@
 """Exact edit distance between a pattern and the closest part of a text."""
 
+_PIECE_LENGTH = 4
+
 
 def closest_substring(pattern: str, text: str, max_edits: int) -> tuple[int, int, int] | None:
     """Edits, start and end of the first part of ``text`` that is closest to ``pattern``; None beyond ``max_edits``."""
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
+    # Each piece of the pattern that the text lacks takes an edit of its own, and counting those is far cheaper.
+    pieces = (pattern[at : at + _PIECE_LENGTH] for at in range(0, len(pattern), _PIECE_LENGTH))
+    if sum(piece not in text for piece in pieces) > max_edits:
+        return None
     edits, end = _best_end(pattern, text)
     if edits > max_edits:
         return None

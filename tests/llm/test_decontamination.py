@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table
 
 ITEMS = "item_id long, text string"
+PROMPT = "the following are multiple choice questions with answers about the subject "
 
 
 def last_row(pattern: str, text: str, free_start: bool) -> list[int]:
@@ -34,6 +36,7 @@ def test_closest_substring_equals_the_edit_matrix(pattern, text):
     edits, start, end = closest_substring(pattern, text, len(pattern))
 
     assert edits == min(last_row(pattern, text, True)) == last_row(pattern, text[start:end], False)[-1]
+    assert closest_substring(pattern, text, edits) == (edits, start, end)
     assert edits == 0 or closest_substring(pattern, text, edits - 1) is None
 
 
@@ -49,9 +52,10 @@ def test_strides_equal_a_walk_step_by_step():
     assert np.array_equal(reached, np.array(trail)[sampled])
 
 
-def test_recall_on_copies_with_all_edits_allowed():
+@pytest.mark.parametrize("prompt", ["", PROMPT])
+def test_recall_on_copies_with_all_edits_allowed(prompt):
     rng = random.Random(5)
-    items = [prose(seed, rng.randint(12, 70)) for seed in range(400)]
+    items = [prompt + prose(seed, rng.randint(12, 70)) for seed in range(400)]
     copies = []
     for seed, item in enumerate(items):
         for _ in range(len(item) // 10):
@@ -67,6 +71,30 @@ def test_recall_on_copies_with_all_edits_allowed():
     assert len(ItemIndex(list(enumerate(items)), Tolerance(recall=0.6)).tables) < len(index.tables)
 
 
+def collisions_per_table(index: ItemIndex, text: str) -> int:
+    tape = Tape.of(Words.of([text], lambda points: points))
+    return max(len(table.collisions(tape)) for table in index.tables)
+
+
+def test_a_prompt_that_all_items_share_makes_few_candidates():
+    items = [PROMPT + prose(seed, 40) for seed in range(500)]
+
+    index = ItemIndex(list(enumerate(items)), Tolerance())
+
+    assert collisions_per_table(index, PROMPT + prose(999)) < 25
+    assert [[leak["item_id"] for leak in leaks] for leaks in index(pa.array(items)).to_pylist()] == [
+        [number] for number in range(len(items))
+    ]
+
+
+def test_a_repetitive_item_collides_once_with_each_window():
+    index = ItemIndex([(1, "rank of " + "0 " * 200)], Tolerance())
+    text = "0 " * 50_000 + "rank of " + "0 " * 200
+
+    assert collisions_per_table(index, text) <= len(text.split())
+    assert index(pa.array([text])).to_pylist() == [[{"item_id": 1, "edits": 0, "start": 100_000, "end": len(text) - 1}]]
+
+
 def test_places_edits_and_the_limit_of_the_tolerance(spark):
     item, unspaced = "what is the tallest mountain on the moon", "東京は日本の首都であり世界で最も人口の多い都市の一つです"
     benchmark = table(
