@@ -4,27 +4,33 @@ Every word of a document starts a window of an item's size. The CGK embedding (C
 2016) reads a window by a random walk: each step writes the current character and tosses a coin, fixed by the step
 and the character, whether to move on. Walks over similar strings fall back into step after an edit, so few edits
 mean few differing steps. A hash samples some steps of one walk. Walks are added until edited copies of the items
-are found with the wanted recall, and each window that collides with an item is verified by exact edit distance.
+are found with the wanted recall, and each window that collides with an item and resembles it there is verified by
+exact edit distance.
 
 As in EmbedJoin (Zhang and Zhang, 2017), walks are truncated and an item is also hashed from each of its later
 words. One walk then serves items of all sizes, every part of an item is sampled, and an edit at its start does no
 more harm than any other. An item that shares a prompt with many others is looked for by the rest of its text.
+
+A document may hold only part of an item, for example after its repeated lines were removed. So where the whole item
+is not found, its passages around each collision are verified in the same way.
 """
 
 import logging
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.frames import union_all
-from rxtally.llm.arrays import GOLDEN, ranges, run_offsets
-from rxtally.llm.edit_distance import closest_substring
+from rxtally.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
+from rxtally.llm.edit_distance import closest_substring, least_edits
 from rxtally.llm.frames import spare_name
 from rxtally.llm.texts import CharacterTable, Words, map_texts, whole_text
 from rxtally.storage.scratch import materialize
@@ -33,12 +39,17 @@ log = logging.getLogger(__name__)
 
 BLOCK_CHARACTERS = 1_000_000
 SAMPLES_PER_HASH = 10
+# A passage has room for few full windows, and an edit spoils most of them, so the walks for passages are shorter.
+SAMPLES_PER_PASSAGE_HASH = 7
 
 _MAX_WALKS = 100
 # A walk passes three characters between samples, so with this many for each a short item still has several windows.
 _CHARACTERS_PER_SAMPLE = 5
 _CALIBRATION_COPIES = 2000
 _FEW_ITEMS = 8
+_SCREEN_LENGTH = 50
+# Prompts are recognised in stretches as long as a walk for passages.
+_PROMPT_LENGTH = 3 * SAMPLES_PER_PASSAGE_HASH
 # Scripts from Thai on are often written without spaces, so each of their characters starts a window.
 _UNSPACED_SCRIPTS = 0x0E00
 _SLICE_BYTES = 2**18
@@ -46,6 +57,11 @@ _LEAKS_TYPE = "array<struct<item_id:long,edits:long,start:long,end:long>>"
 
 _LOWER_CASE_WORDS = CharacterTable(lambda character: ord(character.lower()[0] if character.isalnum() else " "))
 
+# The start of a colliding window, and the least and greatest place in the item of the windows that it collides with.
+_Hit = tuple[int, int, int]
+# Edits, start and end.
+_Match = tuple[int, int, int]
+
 
 class Tolerance(NamedTuple):
     """What counts as a leak.
@@ -53,11 +69,17 @@ class Tolerance(NamedTuple):
     Texts are compared as lower-case words, without punctuation. An item leaks if part of a document is within
     ``edit_share`` times its length in edits. Items under ``min_length`` characters, such as "yes", prove nothing
     and are not looked for. ``recall`` is the share that is found of copies with as many random edits as allowed.
+
+    An item also leaks if one of its passages does, at the same ``edit_share`` and ``recall``. A passage may begin at
+    any word, and has at least ``passage_words`` different words and ``passage_length`` characters. A prompt, which
+    many items share as the lesser part of their text, counts towards neither.
     """
 
     edit_share: float = 0.1
     min_length: int = 20
     recall: float = 0.99
+    passage_words: int = 8
+    passage_length: int = 50
 
 
 def find_leaks(
@@ -71,6 +93,7 @@ def find_leaks(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Unedited copies that begin at a word are always found, and
     nothing beyond the tolerance is reported. Places are code points of the original text, the end exclusive.
+    Where only part of an item leaks, the row is of its closest passage, widened as far as both texts go on alike.
 
     Null and empty texts neither leak nor hold leaks. Every row of either table is taken by itself, those with a
     repeated or null id too. Documents are not shuffled: the benchmark is indexed in blocks of about
@@ -131,8 +154,8 @@ class Walk(NamedTuple):
         return cls(strides)
 
     @classmethod
-    def random(cls, rng: np.random.Generator) -> "Walk":
-        steps = np.cumsum(rng.integers(4, 9, SAMPLES_PER_HASH)) - 4
+    def random(cls, rng: np.random.Generator, samples: int = SAMPLES_PER_HASH) -> "Walk":
+        steps = np.cumsum(rng.integers(4, 9, samples)) - 4
         return cls.of(rng.integers(2, size=(steps[-1], 2)), steps)
 
     def hashes(self, tape: Tape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -185,6 +208,103 @@ class _HashTable:
         return np.concatenate(found)
 
 
+class _Screen:
+    """Tells chance collisions from copies, by the runs of four characters that text and item share around them.
+
+    An edit spoils at most four runs, and shifts the others by at most one place.
+    """
+
+    def __init__(self, items: Words, tape: Tape, tolerance: Tolerance):
+        sizes = np.minimum(np.diff(items.offsets) - 2, min(_SCREEN_LENGTH, tolerance.passage_length))
+        edits = (tolerance.edit_share * sizes).astype(int) + 1
+        self._needed = sizes - 3 - 4 * edits
+        self._drift = int(edits.max())
+        self._symbols, self._firsts = np.pad(tape.symbols, _SCREEN_LENGTH), items.offsets + 1
+
+    def __call__(self, tape: Tape, collisions: np.ndarray) -> np.ndarray:
+        """The collisions that are worth verifying. Those with several places in their item all are."""
+        item, start, least, greatest = collisions.T
+        width, margin = 2 * _SCREEN_LENGTH, _SCREEN_LENGTH + self._drift
+        wanted = sliding_window_view(self._symbols, width)[self._firsts[item] + least].T.copy()
+        found = sliding_window_view(np.pad(tape.symbols, margin), 2 * margin)[start].T.copy()
+        shared = np.zeros((width - 3, len(item)), dtype=bool)
+        for shift in range(2 * self._drift + 1):
+            equal = wanted == found[shift : shift + width]
+            pairs = equal[:-1] & equal[1:]
+            shared |= pairs[:-2] & pairs[2:]
+        counts = shared.cumsum(axis=0, dtype=np.uint8)
+        most = (counts[_SCREEN_LENGTH - 3 :] - counts[: 3 - _SCREEN_LENGTH]).max(axis=0)
+        return collisions[(most >= self._needed[item]) | (least != greatest)]
+
+
+class _Passages:
+    """The passages of one item, as rows of a start, an end and the edits allowed.
+
+    If a passage within the tolerance can be split into two, one of them is within it too. So only those that cannot
+    be split are listed: from each word, they end at a word from ``_earliest`` up to but excluding ``_latest``.
+    """
+
+    def __init__(self, text: str, own_words: np.ndarray, tolerance: Tolerance):
+        self._starts, self._ends, follows = own_words.T.copy()
+        self._before = offsets_of(follows - self._starts)[:-1]
+        self._through = self._before + self._ends - self._starts
+        self._edit_share = tolerance.edit_share
+        words = [text[start:end] for start, end, _ in own_words.tolist()]
+        long_enough = np.searchsorted(self._through, self._before + tolerance.passage_length).tolist()
+        earliest, uses = [], Counter()
+        for last, word in enumerate(words):
+            uses[word] += 1
+            while len(uses) >= max(tolerance.passage_words, 1) and last >= long_enough[len(earliest)]:
+                passed = words[len(earliest)]
+                earliest.append(last)
+                uses[passed] -= 1
+                if not uses[passed]:
+                    del uses[passed]
+        self._earliest = np.array(earliest, np.intp)
+        self._latest = np.append(self._earliest, len(words)).take(self._earliest + 1, mode="clip")
+        self._reach = self._ends[self._latest - 1]
+
+    def shortest(self) -> np.ndarray:
+        """The shortest passage from each word."""
+        return self._rows(np.arange(len(self._earliest)), self._earliest)
+
+    def around(self, least: int, greatest: int) -> np.ndarray:
+        """The passages from all words that begin one with a place from ``least`` to ``greatest`` in it."""
+        stop = min(self._starts.searchsorted(greatest, "right"), len(self._earliest))
+        firsts = np.arange(self._reach.searchsorted(least, "right"), stop)
+        counts = self._latest[firsts] - self._earliest[firsts]
+        return self._rows(firsts.repeat(counts), ranges(self._earliest[firsts], counts))
+
+    def _rows(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        allowed = (self._edit_share * (self._through[lasts] - self._before[firsts])).astype(np.int64)
+        return np.array([self._starts[firsts], self._ends[lasts], allowed]).T
+
+
+class _Trial:
+    """Copies with all edits allowed, drawn from each item's ``parts``: rows of a start, an end and those edits."""
+
+    def __init__(self, texts: list[str], parts: list[np.ndarray], rng: np.random.Generator):
+        items = np.repeat(np.arange(len(texts)), list(map(len, parts)))
+        drawn = np.resize(rng.permutation(len(items)), _CALIBRATION_COPIES)
+        self._originals = np.column_stack([items, np.concatenate(parts)])[drawn]
+        self._copies = _words(
+            [_edited(texts[item][first:last], edits, rng) for item, first, last, edits in self._originals.tolist()]
+        )
+        self._tape = Tape.of(self._copies)
+        self.found = np.zeros(len(drawn), dtype=bool)
+
+    def search(self, table: _HashTable, screen: _Screen) -> None:
+        """Mark the copies that the table would have verified against their originals."""
+        item, start, least, greatest = screen(self._tape, table.collisions(self._tape)).T
+        copy = self._copies.rows_at(start)
+        original, first, last, _ = self._originals[copy].T
+        self.found[copy[(original == item) & (first <= greatest) & (least < last)]] = True
+
+    def assured_recall(self) -> float:
+        """Two standard errors keep a lucky draw of copies from ending the search early."""
+        return self.found.mean() - 2 * self.found.std() / math.sqrt(len(self.found))
+
+
 class ItemIndex:
     """The hash tables of one block of benchmark items. ``recall`` is what they reached on edited copies."""
 
@@ -197,49 +317,84 @@ class ItemIndex:
         self._max_edits = [int(tolerance.edit_share * len(text)) for text in self._texts]
         self.tables, self.recall = [], 1.0
         if self._texts:
-            self._add_tables(tolerance.recall, np.random.default_rng(seed))
+            indexed = _words(self._texts)
+            tape = Tape.of(indexed)
+            self._passages = [
+                _Passages(text, own, tolerance) for text, own in zip(self._texts, _own_words(indexed, tape.starts))
+            ]
+            self._screen = _Screen(indexed, tape, tolerance)
+            self._add_tables(indexed, tape, tolerance.recall, np.random.default_rng(seed))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The leaks in each text."""
         words = _words(texts.to_pylist())
         leaks = [[] for _ in range(len(texts))]
-        for (row, item), starts in self._candidates(words).items():
-            if match := min(self._matches(words, row, item, starts), default=None):
+        for (row, item), hits in self._candidates(words).items():
+            if match := self._whole_copy(words, row, item, hits) or self._partial_copy(words, row, item, hits):
                 edits, first, last = match
                 span = (words.origin(row, first), words.origin(row, last - 1) + 1)
                 leaks[row] += [(item_id, edits, *span) for item_id in self._ids[item]]
         return pa.array(leaks, pa.list_(pa.struct(dict.fromkeys(["item_id", "edits", "start", "end"], pa.int64()))))
 
-    def _add_tables(self, recall: float, rng: np.random.Generator) -> None:
-        items = _words(self._texts)
-        originals = np.resize(rng.permutation(len(self._texts)), _CALIBRATION_COPIES)
-        copies = _words([_edited(self._texts[item], self._max_edits[item], rng) for item in originals])
-        item_tape, copy_tape, found = Tape.of(items), Tape.of(copies), np.zeros(len(originals), dtype=bool)
-        # Two standard errors keep a lucky draw of copies from ending the search early.
-        while not self.tables or found.mean() - 2 * found.std() / math.sqrt(len(found)) < recall:
-            if len(self.tables) == _MAX_WALKS:
-                log.warning("%d walks reach a recall of only %.3f at this many edits", _MAX_WALKS, found.mean())
-                break
-            self.tables.append(_HashTable(Walk.random(rng), items, item_tape))
-            item, start, *_ = self.tables[-1].collisions(copy_tape).T
-            copy = copies.rows_at(start)
-            found[copy[originals[copy] == item]] = True
-        self.recall = float(found.mean())
-
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[tuple[int, int]]]:
-        """For each text and item that collide, the ranges of places where the item would begin."""
+    def _add_tables(self, items: Words, tape: Tape, recall: float, rng: np.random.Generator) -> None:
+        wholes = [np.array([[0, len(text), edits]]) for text, edits in zip(self._texts, self._max_edits)]
+        parts = {SAMPLES_PER_PASSAGE_HASH: [item.shortest() for item in self._passages], SAMPLES_PER_HASH: wholes}
+        trials = {samples: _Trial(self._texts, rows, rng) for samples, rows in parts.items() if any(map(len, rows))}
+        for samples, wanted in trials.items():
+            while not self.tables or wanted.assured_recall() < recall:
+                if len(self.tables) == _MAX_WALKS:
+                    log.warning("%d walks reach a recall of only %.3f at this many edits", _MAX_WALKS, self.recall)
+                    return
+                self.tables.append(_HashTable(Walk.random(rng, samples), items, tape))
+                for trial in trials.values():
+                    trial.search(self.tables[-1], self._screen)
+                self.recall = min(float(trial.found.mean()) for trial in trials.values())
+
+    def _candidates(self, words: Words) -> dict[tuple[int, int], set[_Hit]]:
+        """The hits of each text and item that collide."""
         tape = Tape.of(words)
         candidates = defaultdict(set)
         for table in self.tables:
-            items, starts, least, greatest = table.collisions(tape).T
-            found = np.column_stack([words.rows_at(starts), items, starts - greatest, starts - least])
-            for row, item, earliest, latest in found.tolist():
-                candidates[row, item].add((earliest, latest))
+            found = self._screen(tape, table.collisions(tape))
+            for row, (item, start, least, greatest) in zip(words.rows_at(found[:, 1]).tolist(), found.tolist()):
+                candidates[row, item].add((start, least, greatest))
         return candidates
 
-    def _matches(
-        self, words: Words, row: int, item: int, starts: set[tuple[int, int]]
-    ) -> Iterator[tuple[int, int, int]]:
+    def _whole_copy(self, words: Words, row: int, item: int, hits: set[_Hit]) -> _Match | None:
+        starts = {(start - greatest, start - least) for start, least, greatest in hits}
+        return min(self._matches(words, row, item, starts), default=None)
+
+    def _partial_copy(self, words: Words, row: int, item: int, hits: set[_Hit]) -> _Match | None:
+        if not (match := min(self._closer_passages(words, row, item, hits), default=None)):
+            return None
+        text, (edits, start, end, first, last) = self._texts[item], match
+        before = words.joined[max(start - first, words.offsets[row]) : start]
+        after = words.joined[end : min(end + len(text) - last, words.offsets[row + 1])]
+        return edits, start - _alike_length(text[:first][::-1], before[::-1]), end + _alike_length(text[last:], after)
+
+    def _closer_passages(self, words: Words, row: int, item: int, hits: set[_Hit]) -> Iterator[tuple[int, ...]]:
+        """Matches of the passages around the hits, each closer than the last, with their start and end in the item."""
+        text, fewest, seen = self._texts[item], math.inf, set()
+        for start, least, greatest in sorted(hits):
+            passages = self._passages[item].around(least, greatest)
+            firsts, lasts, allowed = passages.T
+            reach = (lasts - firsts + allowed).max(initial=0)
+            at = max(start - reach, words.offsets[row] + 1)
+            window = words.joined[at : min(start + reach, words.offsets[row + 1] - 1)]
+            if not window or (window, least, greatest) in seen:
+                continue
+            seen.add((window, least, greatest))
+            bounds = least_edits(text, window, firsts, lasts)
+            possible = np.column_stack([bounds, passages])[bounds <= allowed]
+            for bound, first, last, max_edits in sorted(possible.tolist()):
+                max_edits = min(max_edits, fewest - 1)
+                if bound <= max_edits and (match := closest_substring(text[first:last], window, max_edits)):
+                    fewest = match[0]
+                    yield fewest, at + match[1], at + match[2], first, last
+            if fewest == 0:
+                return
+
+    def _matches(self, words: Words, row: int, item: int, starts: set[tuple[int, int]]) -> Iterator[_Match]:
         """Verify the item-sized windows at ``starts``, widened by the edits allowed and joined where they overlap."""
         text, max_edits = self._texts[item], self._max_edits[item]
         windows = []
@@ -264,6 +419,33 @@ def _is_telling(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     return sharers <= np.maximum(sharers[order][(first + last) // 2], _FEW_ITEMS)
 
 
+def _in_prompt(items: Words, starts: np.ndarray) -> np.ndarray:
+    """Whether each word begins inside a stretch that is not telling."""
+    firsts = starts[starts + _PROMPT_LENGTH <= items.offsets[items.rows_at(starts) + 1]]
+    hashes = np.ones(len(firsts), np.uint64)
+    for step in range(_PROMPT_LENGTH):
+        hashes = (hashes + items.points[firsts + step]) * GOLDEN
+    pairs = np.column_stack([hashes.view(np.int64), items.rows_at(firsts)])
+    distinct, inverse = np.unique(pairs, axis=0, return_inverse=True)
+    shared = firsts[~_is_telling(*distinct.T)[inverse.ravel()]]
+    return np.searchsorted(shared, starts, "right") > np.searchsorted(shared, starts - _PROMPT_LENGTH, "right")
+
+
+def _own_words(items: Words, starts: np.ndarray) -> list[np.ndarray]:
+    """For each item, its words outside prompts: rows of a start, an end, and the end with any space that follows."""
+    item = items.rows_at(starts)
+    follows = np.minimum(np.append(starts[1:], len(items.points)), items.offsets[item + 1])
+    ends = follows - (items.points[follows - 1] == ord(" "))
+    places = np.column_stack([starts, ends, follows]) - items.offsets[item, None] - 1
+    own = ~_in_prompt(items, starts)
+    return np.split(places[own], np.searchsorted(starts[own], items.offsets[1:-1]))
+
+
+def _alike_length(one: str, other: str) -> int:
+    """How far two texts begin alike, without a final space."""
+    return len(commonprefix([one, other]).rstrip())
+
+
 def _leaks(index: ItemIndex) -> Column:
     return map_texts(index, _LEAKS_TYPE, size=_SLICE_BYTES)
 

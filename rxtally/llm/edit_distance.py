@@ -1,5 +1,7 @@
 """Exact edit distance between a pattern and the closest part of a text."""
 
+import numpy as np
+
 _PIECE_LENGTH = 4
 
 
@@ -18,6 +20,19 @@ def closest_substring(pattern: str, text: str, max_edits: int) -> tuple[int, int
     return edits, end - length, end
 
 
+def least_edits(pattern: str, text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For parts of ``pattern``, a lower bound on their edits: the number of separate pieces that ``text`` lacks."""
+    lacking, at, last = [], int(starts.min()), int(ends.max()) - _PIECE_LENGTH
+    while at <= last:
+        if pattern[at : at + _PIECE_LENGTH] in text:
+            at += 1
+        else:
+            lacking.append(at)
+            at += _PIECE_LENGTH
+    lacking = np.array(lacking, np.int64)
+    return np.maximum(lacking.searchsorted(ends - _PIECE_LENGTH, "right") - lacking.searchsorted(starts), 0)
+
+
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     """The fewest edits to any substring, and where the first such ends.
 

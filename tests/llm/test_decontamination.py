@@ -95,6 +95,49 @@ def test_a_repetitive_item_collides_once_with_each_window():
     assert index(pa.array([text])).to_pylist() == [[{"item_id": 1, "edits": 0, "start": 100_000, "end": len(text) - 1}]]
 
 
+@pytest.mark.parametrize("prompt", ["", PROMPT])
+def test_a_passage_is_found_wherever_it_lies_in_its_item(prompt):
+    index = ItemIndex([(seed, prompt + prose(seed, 80)) for seed in range(20)], Tolerance())
+    own = prose(7, 80).split()
+    passages = [" ".join(own[first : first + size]) for size in (13, 40) for first in range(len(own) - size + 1)]
+
+    leaks = index(pa.array([f"Quiz: {passage}, etc." for passage in passages])).to_pylist()
+
+    assert leaks == [[{"item_id": 7, "edits": 0, "start": 6, "end": 6 + len(passage)}] for passage in passages]
+
+
+def test_recall_on_passages_with_all_edits_allowed():
+    rng = random.Random(6)
+    items = [prose(seed, 60) for seed in range(400)]
+    copies = []
+    for seed, item in enumerate(items):
+        passage = " ".join(item.split()[20:33])
+        for _ in range(len(passage) // 10):
+            at = rng.randrange(len(passage))
+            passage = passage[:at] + rng.choice(["", "x", "x" + passage[at]]) + passage[at + 1 :]
+        copies.append(f"{prose(1000 + seed)} {passage} {prose(2000 + seed)}")
+
+    leaks = ItemIndex(list(enumerate(items)), Tolerance())(pa.array(copies)).to_pylist()
+
+    assert all(leak["item_id"] == number for number, found in enumerate(leaks) for leak in found)
+    assert sum(map(len, leaks)) >= 0.98 * len(items)
+
+
+def test_a_passage_without_spaces_is_found():
+    item = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+
+    leaks = ItemIndex([(1, item)], Tolerance())(pa.array([f"ところで{item[70:130]}ね"])).to_pylist()
+
+    assert leaks == [[{"item_id": 1, "edits": 0, "start": 4, "end": 64}]]
+
+
+def test_a_prompt_a_phrase_and_a_row_of_zeros_are_no_passages():
+    items = [PROMPT + prose(seed, 40) for seed in range(20)] + [f"{prose(20, 20)} {'0 ' * 100}"]
+    texts = [PROMPT + prose(999), f"{prose(998)} {prose(3, 6)} {prose(997)}", "0 " * 100]
+
+    assert ItemIndex(list(enumerate(items)), Tolerance())(pa.array(texts)).to_pylist() == [[], [], []]
+
+
 def test_places_edits_and_the_limit_of_the_tolerance(spark):
     item, unspaced = "what is the tallest mountain on the moon", "東京は日本の首都であり世界で最も人口の多い都市の一つです"
     benchmark = table(

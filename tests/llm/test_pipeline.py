@@ -10,12 +10,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long,
 NOTICE = "this notice is on very many pages"
 
 
-def write_tables(spark, folder, texts: list) -> str:
+def write_tables(spark, folder, texts: list, item: str = prose(9, 20)) -> str:
     rows = [
         (number, text, "xx" if number else None, None, len(text or ""), "mine") for number, text in enumerate(texts)
     ]
     table(spark, rows, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
-    table(spark, [(1, prose(9, 20))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, [(1, item)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -44,6 +44,21 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_a_run_can_be_resumed(spar
     assert by_id(pieces, "sequence_id") == {0: 0, 5: 0}
 
 
+def test_an_item_that_lost_its_inner_line_to_line_dedup_still_leaks(spark, tmp_path, monkeypatch):
+    lines = [prose(10, 30), prose(11, 15), prose(12, 3)]
+    item = "\n".join(lines)
+    texts = [prose(0), *[f"{prose(seed)} {item} {prose(20 + seed)}" for seed in (1, 2, 3)]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:-1])
+
+    kept = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, item), str(tmp_path / "out"))
+
+    checked = by_id(spark.read.parquet(str(tmp_path / "out" / "ngram_jaccard_join")), "text")
+    assert [(lines[0] in checked[number], lines[1] in checked[number]) for number in (1, 2, 3)] == [
+        (True, False), (True, False), (True, True)
+    ]
+    assert by_id(kept, "text") == {0: texts[0]}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
 
