@@ -67,8 +67,9 @@ class Lexicon:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``toxic_terms``, the sorted terms that matched. Nothing is shuffled.
 
-    The score grows with the matched weight per word of the whole text; the n-th use of a term adds less than
-    the one before. Null and empty texts score 0. Every row is scored by itself, repeated ones too.
+    The score grows with the matched weight per word of the whole text. Every use of a term counts in full, so
+    length does not dilute a steady share of abuse. Null and empty texts score 0. Every row is scored by itself,
+    repeated ones too.
     """
     matches = _matches(lexicon)
     score = matches["density"] / (matches["density"] + lexicon.half_density)
@@ -157,7 +158,7 @@ class _Matcher:
         found = self._terms_by_place(words.joined) if len(self._automaton) else {}
         weight, terms = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for (row, term), uses in sorted(Counter(zip(words.rows_at(list(found)).tolist(), found.values())).items()):
-            weight[row] += self._lexicon.weights[term] * (1 + math.log(uses))
+            weight[row] += self._lexicon.weights[term] * uses
             terms[row].append(term)
         columns = [pa.array(weight / (words.counts() + _LENGTH_PRIOR)), pa.array(terms, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays(columns, ["density", "terms"])

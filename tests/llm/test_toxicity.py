@@ -43,6 +43,15 @@ def test_score_follows_weight_and_length(spark):
     assert 0 < scores[3] < 0.001
 
 
+def test_a_toxic_text_stays_toxic_however_often_it_is_repeated(spark):
+    text = "idiot" + " word" * 59 + "\n"
+
+    scores = by_id(score_toxicity(documents(spark, [text, text * 100, text * 2000]), LEXICON), "score")
+
+    assert 0.3 < scores[0] <= scores[1] <= scores[2]
+    assert scores[1] == pytest.approx(scores[2], abs=0.01)
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     rows = documents(spark, [*ODD_TEXTS, (None, "idiot"), (50, "idiot"), (50, "idiot")])
 
