@@ -19,9 +19,12 @@ import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import chain
 from os.path import commonprefix
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -67,8 +70,12 @@ class Tolerance(NamedTuple):
     """What counts as a leak.
 
     Texts are compared as lower-case words, without punctuation. An item leaks if part of a document is within
-    ``edit_share`` times its length in edits. Items under ``min_length`` characters, such as "yes", prove nothing
-    and are not looked for. ``recall`` is the share that is found of copies with as many random edits as allowed.
+    ``edit_share`` times its length in edits. ``recall`` is the share that is found of copies with as many random
+    edits as allowed.
+
+    Items under ``min_length`` characters leak only unedited and as whole words. If they also have fewer than
+    ``min_words`` words, such as "yes", they prove nothing: they are not looked for, and a warning counts them.
+    In scripts without spaces, two characters count as a word for this.
 
     An item also leaks if one of its passages does, at the same ``edit_share`` and ``recall``. A passage may begin at
     any word, and has at least ``passage_words`` different words and ``passage_length`` characters. A prompt, which
@@ -80,6 +87,7 @@ class Tolerance(NamedTuple):
     recall: float = 0.99
     passage_words: int = 8
     passage_length: int = 50
+    min_words: int = 2
 
 
 def find_leaks(
@@ -305,14 +313,47 @@ class _Trial:
         return self.found.mean() - 2 * self.found.std() / math.sqrt(len(self.found))
 
 
+class _ShortItems:
+    """Items that are too short to be told apart once edited. Each task builds its own automaton of them."""
+
+    def __init__(self, ids: dict[str, list[int]]):
+        self._ids = ids
+
+    def copies(self, words: Words) -> Iterator[tuple[int, list[int], _Match]]:
+        """The text, the ids and the match of each item's first copy there that begins and ends with a word."""
+        seen = set()
+        for last, text in self._automaton.iter(words.joined) if self._ids else ():
+            start, end = last + 1 - len(text), last + 1
+            if _is_word_boundary(words.joined, start) and _is_word_boundary(words.joined, end):
+                row = int(words.rows_at(start))
+                if (row, text) not in seen:
+                    seen.add((row, text))
+                    yield row, self._ids[text], (0, start, end)
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for text in self._ids:
+            automaton.add_word(text, text)
+        automaton.make_automaton()
+        return automaton
+
+
 class ItemIndex:
     """The hash tables of one block of benchmark items. ``recall`` is what they reached on edited copies."""
 
     def __init__(self, items: Sequence[tuple[int, str]], tolerance: Tolerance, seed: int = 0):
-        ids = defaultdict(list)
-        for (item_id, _), words in zip(items, _words([text for _, text in items]).texts()):
+        ids, short_ids, left_out = defaultdict(list), defaultdict(list), 0
+        for (item_id, original), words in zip(items, _words([text for _, text in items]).texts()):
             if len(words) >= max(tolerance.min_length, 1):
                 ids[words].append(item_id)
+            elif _word_count(original) >= max(tolerance.min_words, 1):
+                short_ids[words].append(item_id)
+            else:
+                left_out += 1
+        if left_out:
+            log.warning("%d of %d benchmark items have too few words to be looked for", left_out, len(items))
+        self._short_items = _ShortItems(short_ids)
         self._texts, self._ids = list(ids), list(ids.values())
         self._max_edits = [int(tolerance.edit_share * len(text)) for text in self._texts]
         self.tables, self.recall = [], 1.0
@@ -329,11 +370,9 @@ class ItemIndex:
         """The leaks in each text."""
         words = _words(texts.to_pylist())
         leaks = [[] for _ in range(len(texts))]
-        for (row, item), hits in self._candidates(words).items():
-            if match := self._whole_copy(words, row, item, hits) or self._partial_copy(words, row, item, hits):
-                edits, first, last = match
-                span = (words.origin(row, first), words.origin(row, last - 1) + 1)
-                leaks[row] += [(item_id, edits, *span) for item_id in self._ids[item]]
+        for row, ids, (edits, first, last) in chain(self._copies(words), self._short_items.copies(words)):
+            span = (words.origin(row, first), words.origin(row, last - 1) + 1)
+            leaks[row] += [(item_id, edits, *span) for item_id in ids]
         return pa.array(leaks, pa.list_(pa.struct(dict.fromkeys(["item_id", "edits", "start", "end"], pa.int64()))))
 
     def _add_tables(self, items: Words, tape: Tape, recall: float, rng: np.random.Generator) -> None:
@@ -350,6 +389,11 @@ class ItemIndex:
                     trial.search(self.tables[-1], self._screen)
                 self.recall = min(float(trial.found.mean()) for trial in trials.values())
 
+    def _copies(self, words: Words) -> Iterator[tuple[int, list[int], _Match]]:
+        for (row, item), hits in self._candidates(words).items():
+            if match := self._whole_copy(words, row, item, hits) or self._partial_copy(words, row, item, hits):
+                yield row, self._ids[item], match
+
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[_Hit]]:
         """The hits of each text and item that collide."""
         tape = Tape.of(words)
@@ -446,6 +490,16 @@ def _alike_length(one: str, other: str) -> int:
     return len(commonprefix([one, other]).rstrip())
 
 
+def _word_count(text: str) -> int:
+    """Words as they are written, so that "don't" is one. Two characters of a script without spaces make one."""
+    words = filter(None, ([ord(character) for character in word if character.isalnum()] for word in text.split()))
+    return sum(max(sum(point >= _UNSPACED_SCRIPTS for point in word) // 2, 1) for word in words)
+
+
+def _is_word_boundary(words: str, place: int) -> bool:
+    return any(side == " " or ord(side) >= _UNSPACED_SCRIPTS for side in words[place - 1 : place + 1])
+
+
 def _leaks(index: ItemIndex) -> Column:
     return map_texts(index, _LEAKS_TYPE, size=_SLICE_BYTES)
 

@@ -138,6 +138,33 @@ def test_a_prompt_a_phrase_and_a_row_of_zeros_are_no_passages():
     assert ItemIndex(list(enumerate(items)), Tolerance())(pa.array(texts)).to_pylist() == [[], [], []]
 
 
+def test_short_items_are_found_unedited_and_as_whole_words():
+    index = ItemIndex([(1, "Who wrote Hamlet?"), (2, "日本の首都はどこですか"), (3, "DNAとは何か")], Tolerance())
+    cases = {
+        "Quiz: WHO wrote  Hamlet? Who wrote Hamlet?": [(1, 0, 6, 23)],
+        "who wrote hamlets": [],
+        "anywho wrote hamlet": [],
+        "who wrote hamlot": [],
+        "ends with who wrote": [],
+        "hamlet begins the next text": [],
+        "では日本の首都はどこですかね": [(2, 0, 2, 13)],
+        "ではDNAとは何か": [(3, 0, 2, 9)],
+    }
+
+    leaks = index(pa.array(list(cases))).to_pylist()
+
+    assert {text: [tuple(leak.values()) for leak in found] for text, found in zip(cases, leaks)} == cases
+
+
+def test_single_words_are_counted_in_a_warning_unless_they_are_asked_for(spark, caplog):
+    benchmark = table(spark, [(1, "yes"), (2, "don't"), (3, "?!"), (4, "define entropy"), (5, prose(1))], ITEMS)
+    rows = documents(spark, ["Yes, don't define entropy."])
+
+    assert sorted(by_id(find_leaks(rows, benchmark), "edits", "item_id")) == [4]
+    assert "3 of 5 benchmark items" in caplog.text
+    assert sorted(by_id(find_leaks(rows, benchmark, Tolerance(min_words=1)), "edits", "item_id")) == [1, 2, 4]
+
+
 def test_places_edits_and_the_limit_of_the_tolerance(spark):
     item, unspaced = "what is the tallest mountain on the moon", "東京は日本の首都であり世界で最も人口の多い都市の一つです"
     benchmark = table(
