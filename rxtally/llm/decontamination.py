@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtally.frames import union_all
-from rxtally.llm.arrays import GOLDEN, offsets_of, ranges, run_offsets
+from rxtally.llm.arrays import GOLDEN, offsets_of, pick, ranges, run_offsets
 from rxtally.llm.edit_distance import closest_substring, least_edits
 from rxtally.llm.frames import spare_name
 from rxtally.llm.texts import CharacterTable, Words, map_texts, whole_text
@@ -46,6 +46,8 @@ SAMPLES_PER_HASH = 10
 SAMPLES_PER_PASSAGE_HASH = 7
 
 _MAX_WALKS = 100
+# After so many samples, few windows still hash like the beginning of an item's, and only those are walked on.
+_EARLY_SAMPLES = 5
 # A walk passes three characters between samples, so with this many for each a short item still has several windows.
 _CHARACTERS_PER_SAMPLE = 5
 _CALIBRATION_COPIES = 2000
@@ -170,9 +172,7 @@ class Walk(NamedTuple):
         """After each sample, the hash so far and the place reached, for all windows. Both arrays are reused."""
         places, hashes = tape.starts.copy(), np.ones(len(tape.starts), np.uint64)
         for stride in self.strides:
-            places += stride.take(tape.ahead.take(places))
-            hashes += tape.symbols.take(places)
-            hashes *= GOLDEN
+            _take_sample(tape, stride, hashes, places)
             yield hashes, places
 
 
@@ -189,6 +189,7 @@ class _HashTable:
         samples = np.minimum((places < items.offsets[item + 1]).sum(axis=0), affordable)
         windows = np.flatnonzero((samples == samples[np.searchsorted(item, item)]) & (samples > 0))
         windows = windows[np.argsort(hashes[samples[windows] - 1, windows], kind="stable")]
+        beginnings = hashes[:_EARLY_SAMPLES][-1, windows]
         hashes, item = hashes[samples[windows] - 1, windows], item[windows]
         shifts = (tape.starts[windows] - items.offsets[item] - 1).astype(np.int32)
         alike = np.union1d(run_offsets(hashes), run_offsets(item))
@@ -202,19 +203,27 @@ class _HashTable:
         # Nearly all windows are turned away by the leading bits of their hash, which spares them the search.
         self._spare_bits = 64 - max(8 * len(windows), 2**17).bit_length()
         self._occupied = np.zeros(2 ** (64 - self._spare_bits), dtype=bool)
-        self._occupied[self._hashes >> self._spare_bits] = True
+        self._occupied[np.append(self._hashes, beginnings) >> self._spare_bits] = True
 
     def collisions(self, tape: Tape) -> np.ndarray:
         """Rows of an item, the start of a window that collides with it, and the range of its places in the item."""
         found = [np.empty((0, 4), np.int64)]
-        for samples, (hashes, _) in enumerate(self._walk.hashes(tape), 1):
+        starts, places, hashes = tape.starts, tape.starts.copy(), np.ones(len(tape.starts), np.uint64)
+        for samples, stride in enumerate(self._walk.strides, 1):
+            _take_sample(tape, stride, hashes, places)
             if samples in self._sample_counts:
-                windows = np.flatnonzero(self._occupied.take((hashes >> self._spare_bits).view(np.int64)))
+                windows = self._maybe_indexed(hashes)
                 first, last = (np.searchsorted(self._hashes, hashes[windows], side) for side in ("left", "right"))
-                entries, starts = ranges(first, last - first), np.repeat(tape.starts[windows], last - first)
-                found.append(np.column_stack([self._items[entries], starts, self._shifts[entries]]))
+                entries, colliding = ranges(first, last - first), np.repeat(starts[windows], last - first)
+                found.append(np.column_stack([self._items[entries], colliding, self._shifts[entries]]))
+            if samples == _EARLY_SAMPLES:
+                windows = self._maybe_indexed(hashes)
+                starts, places, hashes = (pick(values, windows) for values in (starts, places, hashes))
         return np.concatenate(found)
 
+    def _maybe_indexed(self, hashes: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(pick(self._occupied, (hashes >> self._spare_bits).view(np.int64)))
+
 
 class _Screen:
     """Tells chance collisions from copies, by the runs of four characters that text and item share around them.
@@ -454,6 +463,13 @@ class ItemIndex:
                 yield match[0], first + match[1], first + match[2]
 
 
+def _take_sample(tape: Tape, stride: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> None:
+    """Move ``places`` on to the next sample, and add what is there to ``hashes``."""
+    places += pick(stride, pick(tape.ahead, places))
+    hashes += pick(tape.symbols, places)
+    hashes *= GOLDEN
+
+
 def _is_telling(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
     """For sorted hashes: whether few items have each, or else it is in the rarer half of its own item's."""
     sharers = np.diff(run_offsets(hashes))

@@ -6,6 +6,7 @@ its windows, weighted by their bytes.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import flat_bytes, ranges
+from rxtally.llm.arrays import flat_bytes, pick, ranges
 from rxtally.llm.frames import labelled_sample
 from rxtally.llm.texts import map_texts, whole_text
 
@@ -53,20 +54,27 @@ class Network(NamedTuple):
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
-    def chances(self, windows: np.ndarray) -> np.ndarray:
-        """The chance of each language, for each window.
+    def lookups(self) -> list[list[np.ndarray]]:
+        """For each width, what the bytes add to its filters: by pairs for the first two taps, then tap by tap.
 
-        There are only 256 bytes, so what each adds to a filter at each of its taps is worked out beforehand. The
-        convolution is then a sum of lookups, and a narrow filter pays only for the taps that it has.
+        There are only 256 bytes, so this can be worked out beforehand. The convolution is then a sum of lookups, and
+        a narrow filter pays only for the taps that it has.
         """
         by_tap = self.embedding @ self.filters.reshape(_WIDEST, _EMBEDDING_SIZE, -1)
-        by_width = np.split(by_tap, len(FILTER_WIDTHS), axis=2)
-        tables = [np.ascontiguousarray(taps[:width]) for width, taps in zip(FILTER_WIDTHS, by_width)]
-        strongest = np.empty((len(windows), len(self.filter_bias)), by_tap.dtype)
+        return [
+            [(taps[0, :, None] + taps[1]).reshape(256 * 256, -1), *np.ascontiguousarray(taps[2:width])]
+            for width, taps in zip(FILTER_WIDTHS, np.split(by_tap, len(FILTER_WIDTHS), axis=2))
+        ]
+
+    def chances(self, windows: np.ndarray, lookups: list[list[np.ndarray]] | None = None) -> np.ndarray:
+        """The chance of each language, for each window. Pass the network's ``lookups`` to use them again."""
+        lookups = lookups or self.lookups()
+        strongest = np.empty((len(windows), len(self.filter_bias)), self.filters.dtype)
         for first in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(first, first + _BATCH_WINDOWS)
             by_place = np.ascontiguousarray(_padded(windows[batch]).T, dtype=np.intp)
-            strongest[batch] = np.hstack([_strongest_responses(taps, by_place) for taps in tables])
+            pairs = (by_place[:-1] << 8 | by_place[1:])[: windows.shape[1]]
+            strongest[batch] = np.hstack([_strongest_responses(tables, pairs, by_place) for tables in lookups])
         return self.classify(strongest)[1]
 
     def gradient(self, windows: np.ndarray, languages: np.ndarray) -> "Network":
@@ -99,13 +107,17 @@ class LanguageModel:
         """The likeliest language of each text, and its chance."""
         windows, rows, lengths = cut_windows(texts)
         totals = np.zeros((len(texts), len(self.languages)))
-        np.add.at(totals, rows, self.network.chances(windows) * lengths[:, None])
+        np.add.at(totals, rows, self.network.chances(windows, self._lookups) * lengths[:, None])
         has_letter = pc.match_substring_regex(texts, r"\pL")
         language = pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED)
         chance = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
         score = pc.if_else(pc.equal(language, UNDETERMINED), 0.0, chance)
         return pa.StructArray.from_arrays([language, score], ["language", "score"])
 
+    @cached_property
+    def _lookups(self) -> list[list[np.ndarray]]:
+        return self.network.lookups()
+
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the model's confidence from 0 to 1. Nothing is shuffled.
@@ -195,12 +207,11 @@ def _padded(windows: np.ndarray) -> np.ndarray:
     return np.concatenate([windows, np.zeros((len(windows), _WIDEST - 1), windows.dtype)], axis=1)
 
 
-def _strongest_responses(taps: np.ndarray, by_place: np.ndarray) -> np.ndarray:
-    """Convolve and pool. ``taps`` goes by tap, byte and filter, and ``by_place`` has a padded window per column."""
-    places = len(by_place) - _WIDEST + 1
-    responses = taps[0].take(by_place[:places], axis=0)
-    for tap in range(1, len(taps)):
-        responses += taps[tap].take(by_place[tap : tap + places], axis=0)
+def _strongest_responses(tables: list[np.ndarray], pairs: np.ndarray, by_place: np.ndarray) -> np.ndarray:
+    """Convolve and pool. ``by_place`` has a padded window per column, and ``pairs`` each of its bytes with the next."""
+    responses = pick(tables[0], pairs)
+    for tap, table in enumerate(tables[1:], 2):
+        responses += pick(table, by_place[tap : tap + len(pairs)])
     return responses.max(axis=0)
 
 

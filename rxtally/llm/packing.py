@@ -25,6 +25,7 @@ LOOKAHEAD = 1024
 DOCUMENTS_PER_SHARD = 12_000
 
 _TOKENIZER_BYTES = 2_500_000
+_SHARDS_PER_TOKENIZER = 3
 
 
 class BestFit:
@@ -87,6 +88,15 @@ def shards_for(documents: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SH
     return max(1, round(documents.count() / documents_per_shard))
 
 
+def in_long_tasks(documents: DataFrame, shards: int) -> DataFrame:
+    """Join small partitions, without a shuffle, into a whole number of tasks for each core.
+
+    Each task loads the tokenizer and has to meet the common words anew, which is much of a short task's work.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.coalesce(cores * -(-shards // (cores * _SHARDS_PER_TOKENIZER)))
+
+
 def pack_pieces(
     pieces: DataFrame,
     shards: int,
@@ -108,7 +118,9 @@ def pack_pieces(
     turn = F.xxhash64("doc_id", "piece", "length")
     # Until a piece is placed, the two new columns hold its shard and its turn.
     queued = pieces.withColumns({"sequence_id": F.pmod(turn, shards), "offset": turn})
-    queued = queued.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset", "length")
+    # A task for each shard. Dealt by a hash, several would meet in one task, and more as the corpus grows.
+    queued = queued.repartitionById(shards, F.col("sequence_id").cast("int"))
+    queued = queued.sortWithinPartitions("sequence_id", "offset", "length")
     return queued.mapInArrow(partial(_place, sequence_length, open_bins, lookahead), queued.schema)
 
 

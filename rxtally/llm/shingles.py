@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import GOLDEN, flat_bytes, from_parcels, mix, offsets_of, ranges, to_parcels
+from rxtally.llm.arrays import GOLDEN, flat_bytes, from_parcels, mix, offsets_of, pick, ranges, to_parcels
 from rxtally.llm.frames import Workspace
 from rxtally.llm.texts import slices, whole_text
 
@@ -142,7 +142,18 @@ def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _hot_bands(tokens: np.ndarray, hot: Broadcast) -> np.ndarray:
     """The band of each token that is hot, and 0 for the others."""
     hot_tokens, bands = hot.value
-    return np.append(bands, np.uint8(0))[pc.index_in(tokens, pa.array(hot_tokens)).fill_null(-1).to_numpy()]
+    return np.append(bands, np.uint8(0))[_places_among(tokens, hot_tokens)]
+
+
+def _places_among(tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each token in ``wanted``, or -1. Most are turned away by their last bits, without a search."""
+    last_bits = (1 << (8 * len(wanted)).bit_length()) - 1
+    occupied = np.zeros(last_bits + 1, dtype=bool)
+    occupied[wanted & last_bits] = True
+    suspects = np.flatnonzero(pick(occupied, tokens & last_bits))
+    places = np.full(len(tokens), -1, np.int32)
+    places[suspects] = pc.index_in(tokens[suspects], pa.array(wanted)).fill_null(-1).to_numpy()
+    return places
 
 
 def _by_token(width: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +165,14 @@ def _by_token(width: int, buckets: int, hot: Broadcast, batches: Iterator[pa.Rec
 
 def _shared_by_document(parcels: pa.Table, buckets: int, hot: Broadcast) -> pa.Table:
     doc_ids, tokens = from_parcels(parcels["doc_id"], np.int64), from_parcels(parcels["token"], np.int64)
-    distinct, numbers, documents = np.unique(tokens, return_inverse=True, return_counts=True)
+    # Most tokens come once. Sorting them and looking up the others costs far less than ranking them all.
+    distinct, documents = np.unique(tokens, return_counts=True)
     hot_bands = _hot_bands(distinct, hot)
-    bands = np.where(hot_bands > 0, hot_bands, _band(documents))[numbers]
-    doc_ids, tokens, bands = doc_ids[bands > 0], tokens[bands > 0], bands[bands > 0]
+    shared = np.flatnonzero((documents > 1) | (hot_bands > 0))
+    bands = np.where(hot_bands[shared] > 0, hot_bands[shared], _band(documents[shared]))
+    numbers = _places_among(tokens, distinct[shared])
+    rows = np.flatnonzero(numbers >= 0)
+    doc_ids, tokens, bands = doc_ids[rows], tokens[rows], bands[numbers[rows]]
     return pa.table(to_parcels(doc_ids % buckets, doc_id=doc_ids, token=tokens, band=bands))
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rxtally.llm.arrays import offsets_of, run_offsets
+from rxtally.llm.arrays import offsets_of, pick, run_offsets
 from rxtally.llm.frames import use_small_batches
 
 SLICE_BYTES = 2**19
@@ -64,7 +64,7 @@ class CharacterTable:
         return type(self), (self._value_of,)
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        values = self._values.take(points)
+        values = pick(self._values, points)
         if values.max(initial=0) != _NOT_LOOKED_UP:
             return values
         new = np.unique(points[values == _NOT_LOOKED_UP])
@@ -94,7 +94,7 @@ class Words:
         points, origin_offsets = code_points([f" {text} " for text in texts])
         points = fold(points)
         origins = np.flatnonzero(points != 0)
-        points = points.take(origins)
+        points = pick(points, origins)
         in_word = points != _SPACE
         stays = in_word | np.roll(in_word, 1)
         stays[np.searchsorted(origins, origin_offsets[:-1])] = True

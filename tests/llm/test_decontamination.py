@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rxtally.llm import decontamination
 from rxtally.llm.decontamination import ItemIndex, Tape, Tolerance, Walk, drop_contaminated, find_leaks
 from rxtally.llm.edit_distance import closest_substring
 from rxtally.llm.queries import benchmark_leaks, read_table
@@ -76,6 +77,17 @@ def collisions_per_table(index: ItemIndex, text: str) -> int:
     return max(len(table.collisions(tape)) for table in index.tables)
 
 
+def test_giving_windows_up_early_loses_no_collision(monkeypatch):
+    items = [prose(n, 4 + n) for n in range(30)]
+    tables = ItemIndex(list(enumerate(items)), Tolerance()).tables
+    tape = Tape.of(Words.of([prose(99, 2000), *items], lambda points: points))
+
+    found = [table.collisions(tape).tolist() for table in tables]
+    monkeypatch.setattr(decontamination, "_EARLY_SAMPLES", 0)
+
+    assert any(found) and found == [table.collisions(tape).tolist() for table in tables]
+
+
 def test_a_prompt_that_all_items_share_makes_few_candidates():
     items = [PROMPT + prose(seed, 40) for seed in range(500)]
 

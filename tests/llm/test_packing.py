@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rxtally.llm import packing
-from rxtally.llm.packing import BestFit, assemble_sequences, cut_into_pieces, pack_pieces
+from rxtally.llm import packing, tokenizing
+from rxtally.llm.packing import BestFit, assemble_sequences, cut_into_pieces, in_long_tasks, pack_pieces
 from rxtally.llm.queries import TOKENIZER_FILE, load_tokenizer, packed_pieces, read_table
 from rxtally.llm.tokenizing import BatchTokenizer
 from tests.comparison import rows_of
@@ -49,6 +50,65 @@ def test_batches_get_the_ids_of_single_texts(both_tokenizers, texts):
     ]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *".,;?'×я\u0301", " a", " é", " да", " the"]), max_size=60).map("".join))
+def test_stops_and_letters_of_other_scripts_get_their_ids(both_tokenizers, text):
+    batched, plain = both_tokenizers
+
+    assert batched(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_words_of_letters_alone_are_not_split_again(monkeypatch, plain_ids):
+    encode, split, text = BatchTokenizer._encode, [], "It is déjà vu, да, in 2 ways."
+    monkeypatch.setattr(BatchTokenizer, "_encode", lambda own, texts: split.extend(texts) or encode(own, texts))
+
+    assert load_tokenizer()(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
+    assert sorted("".join(map(str, split))) == sorted("It, 2.")
+
+
+def test_a_merge_across_words_is_not_applied(tmp_path):
+    definition = json.loads(Tokenizer.from_file(tokenizer_path()).to_str())
+    definition["added_tokens"] = []
+    definition["model"] |= {"vocab": {"a": 0, "b": 1, "Ġ": 2, "aĠ": 3}, "merges": [["a", "Ġ"]]}
+    (tmp_path / "tiny.json").write_text(json.dumps(definition))
+
+    assert BatchTokenizer(tmp_path / "tiny.json")(pa.array([" a b"]))[0].tolist() == [2, 0, 2, 1]
+
+
+def test_a_common_word_is_encoded_once_whatever_follows_it_and_however_many_others_come(monkeypatch, plain_ids):
+    learn, learned = BatchTokenizer._learn_words, []
+
+    def note(tokenizer: BatchTokenizer, words: pa.Array, *more) -> None:
+        learned.extend(words.to_pylist())
+        learn(tokenizer, words, *more)
+
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(BatchTokenizer, "_learn_words", note)
+    tokenizer = load_tokenizer()
+
+    for batch in range(30):
+        text = "".join(f" rare{batch}x{n}" for n in range(20)) + " common common, common."
+        assert tokenizer(pa.array([text]))[0].tolist() == plain_ids(text)[:-1]
+        assert tokenizer._words.nbytes < 2500
+
+    assert [word for word in learned if b"common" in word] == [b" common"]
+
+
+def test_each_shard_is_packed_by_a_task_of_its_own(spark):
+    pieces = table(spark, [(n, 0, 1) for n in range(500)], "doc_id long, piece int, length long")
+
+    tasks = pack_pieces(pieces, shards=9).select(F.spark_partition_id(), F.shiftright("sequence_id", 32))
+
+    assert rows_of(tasks.distinct()) == [(shard, shard) for shard in range(9)]
+
+
+def test_tokenizing_tasks_fill_the_cores_and_grow_with_the_corpus(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=50 * cores)
+
+    assert [in_long_tasks(rows, shards).rdd.getNumPartitions() for shards in (1, 30 * cores)] == [cores, 10 * cores]
+
+
 @pytest.mark.parametrize("open_bins", [1, 2, 10])
 def test_best_fit_equals_a_search_through_the_open_bins(open_bins):
     packer, rng, spaces = BestFit(100, open_bins), random.Random(open_bins), []
